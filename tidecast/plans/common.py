@@ -30,9 +30,9 @@ cur AS (
 CLEAN_FORECASTS_SQL = """
 fc AS (
   SELECT DISTINCT training_date, model, store, item, ds,
-         CASE WHEN isnan(yhat) THEN NULL ELSE yhat END AS yhat,
-         CASE WHEN isnan(yhat_lower) THEN NULL ELSE yhat_lower END AS yhat_lower,
-         CASE WHEN isnan(yhat_upper) THEN NULL ELSE yhat_upper END AS yhat_upper
+         CASE WHEN CAST(yhat AS VARCHAR) ILIKE '%nan' THEN NULL ELSE yhat END AS yhat,
+         CASE WHEN CAST(yhat_lower AS VARCHAR) ILIKE '%nan' THEN NULL ELSE yhat_lower END AS yhat_lower,
+         CASE WHEN CAST(yhat_upper AS VARCHAR) ILIKE '%nan' THEN NULL ELSE yhat_upper END AS yhat_upper
   FROM forecast_log)"""
 
 # DuckDB training shares per (item, store).
