@@ -27,10 +27,19 @@ def sales_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     path = output_path(spark, "sales_current", out_dir)
     current = merge_current(None, raw_sales(spark, data_dir))
-    sinks.partitioned_sink(current, path, ["date"])
+    sinks.partitioned_sink(with_sale_month(current), path, ["sale_month"])
     return spark.read.parquet(path).select("date", "store", "item", "sales", "arrived_at")
 
 
+def with_sale_month(df: DataFrame) -> DataFrame:
+    """Adds the month partition column of the sales tables.
+
+    Months, not days: a day holds too few rows to be worth a directory, and a
+    month still lets a late row rewrite only the month it belongs to.
+    """
+    return df.withColumn("sale_month", F.date_format("date", "yyyy-MM"))
+
+
 def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Idempotent merge of a batch of records into a current table."""
     rows = batch.select("date", "store", "item", "sales", "arrived_at")
@@ -55,15 +64,16 @@ def sales_ingest_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     bad = raw.filter(F.col("date").isNull() | F.col("item").isNull()).withColumn(
         "reason", F.when(F.col("date").isNull(), "null_date").otherwise("null_item"))
     sinks.parquet_export(bad, output_path(spark, "sales_ingest_quarantine", out_dir))
-    current = current_records(raw)
+    # Materialized once in the checkpoint folder: both tables and the report
+    # come from the same current records without recomputing the merge.
+    current = current_records(raw).checkpoint()
     train_path = output_path(spark, "sales_train", out_dir)
     test_path = output_path(spark, "sales_test", out_dir)
     sinks.partitioned_sink(series.train_rows(current, "date", cutoff), train_path, ["date"])
     sinks.parquet_export(series.test_rows(current, "date", cutoff), test_path)
-    train = sinks.register_table(spark, "sales_train", train_path, partitioned=True)
-    test = sinks.register_table(spark, "sales_test", test_path)
-    both = train.select("date").unionByName(test.select("date"))
-    return profile.split_summary(both, "date", cutoff)
+    sinks.register_table(spark, "sales_train", train_path, partitioned=True)
+    sinks.register_table(spark, "sales_test", test_path)
+    return profile.split_summary(current, "date", cutoff)
 
 
 SALES_INGEST_SPLIT_SQL = with_views("""
@@ -85,7 +95,7 @@ def sales_quality_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     sinks.parquet_export(rejected, q_path)
     known = stores.select(F.col("store_id").alias("store"))
     clean = current_records(raw.join(known, "store", "left_semi"))
-    sinks.partitioned_sink(clean, output_path(spark, "sales_clean", out_dir), ["date"])
+    sinks.partitioned_sink(with_sale_month(clean), output_path(spark, "sales_clean", out_dir), ["sale_month"])
     return spark.read.parquet(q_path)
 
 

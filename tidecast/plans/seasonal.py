@@ -123,7 +123,10 @@ def seasonal_index_sql(fit: str, keys: Sequence[str], days: str) -> str:
     forecast days of each fitted series from ``coef`` (keys, ds).
     """
     k = ", ".join(keys)
-    on = lambda a, b: " AND ".join(f"{a}.{c} = {b}.{c}" for c in keys)
+
+    def on(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{c} = {b}.{c}" for c in keys)
+
     return f"""
 fit AS ({fit}),
 rows AS (SELECT {k}, date, CAST(y AS DOUBLE) AS y, CAST(date - DATE '1970-01-01' AS DOUBLE) AS t,
