@@ -35,6 +35,7 @@ def spark(scratch) -> SparkSession:
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
