@@ -87,3 +87,49 @@ def scoring_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     path = output_path(spark, "scoring_log", out_dir)
     sinks.table_sink(log, "scoring_log", path)
     return spark.read.parquet(path).select("request_id", "received_at", "method", "ok", "result", "error")
+
+
+def _request_parse_sql() -> str:
+    """DuckDB statement of the parsed request records, built from the declared schema."""
+    cols, typed, bad, missing = [], [], [], []
+    for name, kind in scoring.FEATURES:
+        key = scoring.CLIENT_KEYS.get(name, name)
+        path = f"'$.\"{key}\"'"
+        jt = f"json_type(x, {path})"
+        if kind == "bigint":
+            ok = f"{jt} IN ('BIGINT', 'UBIGINT')"
+            val = f"TRY_CAST(json_extract(x, {path}) AS BIGINT)"
+        elif kind == "double":
+            ok = f"{jt} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+            val = f"CAST(json_extract(x, {path}) AS DOUBLE)"
+        else:
+            ok = f"{jt} = 'VARCHAR'"
+            val = f"json_extract_string(x, {path})"
+        present = f"({jt} IS NOT NULL AND {jt} <> 'NULL')"
+        typed.append(f"CASE WHEN {ok} THEN {val} END AS {name}")
+        bad.append(f"({present} AND NOT ({ok}))")
+        missing.append(f"NOT {present}")
+        cols.append(name)
+    feature_cols = ", ".join(cols)
+    nulls = ", ".join(f"CAST(NULL AS {kind.upper() if kind != 'string' else 'VARCHAR'}) AS {name}"
+                      for name, kind in scoring.FEATURES)
+    return f"""
+WITH r AS (SELECT DISTINCT request_id, payload FROM scoring_requests),
+v AS (SELECT request_id, CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN CAST(payload AS JSON) END AS j FROM r),
+good AS (SELECT request_id, j FROM v WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'ARRAY'),
+recs AS (SELECT request_id, CAST(unnest(range(CAST(json_array_length(j, '$.data') AS BIGINT))) AS INTEGER) AS pos, j
+         FROM good),
+rec AS (SELECT request_id, pos, json_extract(j, '$.data[' || pos || ']') AS x FROM recs),
+obj AS (SELECT request_id, pos, {", ".join(typed)},
+               {" OR ".join(bad)} AS any_bad, {" OR ".join(missing)} AS any_missing
+        FROM rec WHERE json_type(x) = 'OBJECT')
+SELECT request_id, pos, {feature_cols},
+       CASE WHEN any_bad THEN 'bad_type' WHEN any_missing THEN 'missing_field' END AS problem FROM obj
+UNION ALL
+SELECT request_id, pos, {nulls}, 'bad_type' FROM rec WHERE json_type(x) <> 'OBJECT'
+UNION ALL
+SELECT request_id, CAST(NULL AS INTEGER), {nulls}, 'bad_json' FROM v
+WHERE request_id NOT IN (SELECT request_id FROM good)"""
+
+
+SCORING_REQUEST_PARSE_SQL = _request_parse_sql()
