@@ -116,3 +116,23 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str, training_days: Se
     keep = [F.lit(d).cast("date") for d in days]
     return (spark.read.parquet(path).filter(F.col("training_date").isin(*keep))
             .select("training_date", "store", "item", "ds", "yhat", "yhat_lower", "yhat_upper"))
+
+
+def forecast_model_selection(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
+                             horizon: int = 30) -> DataFrame:
+    """Fits both forecasters to every series' training rows, scores each against the
+    holdout actuals and keeps, per series, the model with the lowest RMSE (ties go
+    to the model name first in order), with its pair count, RMSE and coverage."""
+    from tidecast.operators import forecasting as fc_ops
+    from tidecast.operators import metrics
+
+    current = current_sales(raw_sales(spark, data_dir))
+    fit_rows = series.train_rows(current.filter(F.col("sales").isNotNull()), "date", cutoff)
+    actuals = series.test_rows(current, "date", cutoff).filter(F.col("sales").isNotNull())
+    scored = []
+    for model in fc_ops.MODELS:
+        fc = fc_ops.forecast(fit_rows, SERIES, "date", "sales", horizon, model)
+        pairs = metrics.attach_actuals(fc, actuals, SERIES)
+        scored.append(metrics.interval_metrics(pairs, SERIES, model, count_as="n"))
+    best = metrics.select_best_model(scored[0].unionByName(scored[1]), SERIES, "rmse")
+    return best.select("store", "item", "model", "n", "rmse", "mae", "accuracy")

@@ -123,6 +123,14 @@ def portfolio_var(spark: SparkSession, data_dir: str, confidence: float = 0.95)
     return risk.portfolio_var(port, confidence=confidence)
 
 
+def portfolio_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted simple return of each portfolio on every date all its priced holdings
+    have a return: the series behind the portfolio value at risk."""
+    holdings = read_table(spark, data_dir, "holdings")
+    return risk.portfolio_returns(returns(spark, data_dir), holdings).select(
+        "portfolio_id", "date", F.col("n_holdings").cast("bigint").alias("n_holdings"), "port_r")
+
+
 def monte_carlo_var(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Simulated final-price quantile, loss and mean per instrument of the risk parameters."""
     params = read_table(spark, data_dir, "risk_params")
@@ -226,7 +234,7 @@ SELECT ticker, count(*) AS n_returns, avg(r) AS mean, stddev_pop(r) AS sd,
        -(avg(r) - 1.6448536269514722 * stddev_pop(r)) AS loss
 FROM obs GROUP BY ticker"""
 
-PORTFOLIO_VAR_SQL = "WITH " + _OBS + """,
+_PORTFOLIO_DATES_SQL = """,
 h AS (SELECT DISTINCT portfolio_id, ticker, weight FROM holdings),
 u AS (SELECT * FROM h WHERE ticker IN (SELECT ticker FROM obs)),
 sz AS (SELECT portfolio_id, count(*) AS n_holdings, sum(weight) AS sw, bool_or(weight IS NULL) AS any_null
@@ -236,7 +244,12 @@ uw AS (SELECT u.portfolio_id, u.ticker, sz.n_holdings,
        FROM u JOIN sz USING (portfolio_id)),
 pd AS (SELECT uw.portfolio_id, o.date, any_value(uw.n_holdings) AS nh, count(*) AS n,
               sum(uw.w * (exp(o.r) - 1)) AS pr
-       FROM uw JOIN obs o USING (ticker) GROUP BY uw.portfolio_id, o.date)
+       FROM uw JOIN obs o USING (ticker) GROUP BY uw.portfolio_id, o.date)"""
+
+PORTFOLIO_VAR_SQL = "WITH " + _OBS + _PORTFOLIO_DATES_SQL + """
 SELECT portfolio_id, CAST(any_value(nh) AS BIGINT) AS n_holdings, count(*) AS n_dates,
        -quantile_cont(pr, 0.05) AS hist_loss, -(avg(pr) - 1.6448536269514722 * stddev_pop(pr)) AS param_loss
 FROM pd WHERE n = nh GROUP BY portfolio_id"""
+
+PORTFOLIO_DAILY_RETURNS_SQL = "WITH " + _OBS + _PORTFOLIO_DATES_SQL + """
+SELECT portfolio_id, date, CAST(nh AS BIGINT) AS n_holdings, pr AS port_r FROM pd WHERE n = nh"""
