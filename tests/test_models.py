@@ -107,7 +107,7 @@ def test_monte_carlo_zero_volatility_is_exact(spark):
     assert out[0].mean_final == pytest.approx(expect, rel=1e-12)
 
 
-def test_monte_carlo_matches_lognormal_reference(spark):
+def test_monte_carlo_matches_lognormal_approximation(spark):
     r = montecarlo.monte_carlo_var(_params(spark)).first()
     q = 10 * math.exp(364 * (0.05 / 365 - 0.04 ** 2 / 730) - 1.6448536269514722 * 0.04 * math.sqrt(364 / 365))
     assert r.mean_final == pytest.approx(10.511, rel=0.005)

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -100,7 +100,7 @@ def test_stream_scoring_logs_each_request_once(spark, data_dirs, scratch):
     model, _ = scoring_ops.train_classifier(contacts)
     rows = pa.array([i % 3 for i in range(requests.num_rows)])
     for i in range(3):
-        pq.write_table(requests.filter(pa.compute.equal(rows, i)), os.path.join(folder, f"req-{i}.parquet"))
+        pq.write_table(requests.filter(pc.equal(rows, i)), os.path.join(folder, f"req-{i}.parquet"))
         log = scoring.stream_scoring(spark, folder, model, w + "/log", w + "/ckpt", files_per_trigger=1)
     batch = scoring_ops.scoring_log(spark.read.parquet(data_dirs["odd"] + "/scoring_requests.parquet")
                                     .dropDuplicates(), model)

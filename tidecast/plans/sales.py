@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import utc_day
 from tidecast.operators import profile, series
+from tidecast.operators.features import feature_lookup as lookup_features
 from tidecast.plans.common import CUTOFF, SERIES, raw_sales, sales_now, with_views
 from tidecast.session import output_path
 from tidecast.sources import sinks
 from tidecast.sources.sales import SALES_KEY, current_records, quarantine_sales
-from tidecast.sources.tables import read_table
+from tidecast.sources.tables import read_table, timeseries_scan
 
 # ---------------------------------------------------------------- current table
 
@@ -171,7 +172,6 @@ def training_data_export(spark: SparkSession, data_dir: str, cutoff: str = CUTOF
                          out_dir: str | None = None) -> DataFrame:
     """Exports training rows as unpartitioned Parquet with a ``timestamp`` column at
     midnight of each day and registers it as a time-series dataset."""
-    from tidecast.sources.tables import timeseries_scan
     current = sales_now(spark, data_dir)
     rows = series.train_rows(current, "date", cutoff).select(
         F.col("date").cast("timestamp_ntz").alias("timestamp"), "store", "item", "sales")
@@ -328,12 +328,11 @@ FROM l GROUP BY 1, 2""")
 
 def feature_lookup(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Training rows with the store's region, format and size, and ``label = sales``."""
-    from tidecast.operators.features import feature_lookup as lookup
     current = sales_now(spark, data_dir)
     train = series.train_rows(current, "date", cutoff).select("date", "store", "item", "sales")
     stores = read_table(spark, data_dir, "stores").select(
         F.col("store_id"), "region", "format", "size_sqm")
-    out = lookup(train, stores, "store", "store_id", label="sales")
+    out = lookup_features(train, stores, "store", "store_id", label="sales")
     return out.select("date", "store", "item", "region", "format", "size_sqm", "label")
 
 
