@@ -135,3 +135,44 @@ def test_price_scenarios_law_and_final_step(spark):
     last = {r.trial: r.price for r in paths.filter("step = 49").collect()}
     finals = {r.trial: r.final_price for r in montecarlo.final_prices(p).collect()}
     assert all(finals[t] == pytest.approx(last[t], rel=1e-9) for t in finals)
+
+
+def test_forecast_series_interval_widens_with_level(planted_df):
+    from tidecast.operators import forecasting
+
+    df, _, _ = planted_df
+    narrow = {r.ds: r.yhat_upper - r.yhat_lower for r in forecasting.forecast_series(df, ["k"], "date", "y", 5, 0.8)
+              .filter("k = 1").collect()}
+    wide = {r.ds: r.yhat_upper - r.yhat_lower for r in forecasting.forecast_series(df, ["k"], "date", "y", 5, 0.99)
+            .filter("k = 1").collect()}
+    assert narrow.keys() == wide.keys() and all(wide[d] > narrow[d] for d in wide)
+
+
+def test_model_tables_have_one_row_per_fitted_series(planted_df):
+    from tidecast.operators import forecasting
+
+    df, _, _ = planted_df
+    for model in forecasting.MODELS:
+        table = forecasting.model_table(df, ["k"], "date", "y", model).collect()
+        assert [r.k for r in table] == [1]
+
+
+def test_model_selection_picks_lowest_rmse(spark, data_dirs):
+    from tidecast.operators import forecasting, metrics
+    from tidecast.plans import forecasting as jobs
+    from tidecast.plans.common import sales_now
+
+    d = data_dirs["sf0.001"]
+    chosen = {(r.store, r.item): (r.model, r.rmse) for r in jobs.forecast_model_selection(spark, d).collect()}
+    current = sales_now(spark, d)
+    train = current.filter("sales IS NOT NULL AND date < DATE'2025-12-01'")
+    actual = current.filter("sales IS NOT NULL AND date >= DATE'2025-12-01'")
+    scores = {}
+    for model in forecasting.MODELS:
+        fc = forecasting.forecast(train, ["store", "item"], "date", "sales", 30, model)
+        for r in metrics.point_metrics(metrics.attach_actuals(fc, actual, ["store", "item"]), ["store", "item"]).collect():
+            scores.setdefault((r.store, r.item), []).append((r.rmse, model))
+    assert chosen.keys() == scores.keys()
+    for key, cands in scores.items():
+        best = min(cands)
+        assert chosen[key][0] == best[1] and chosen[key][1] == pytest.approx(best[0])

@@ -55,3 +55,50 @@ def forecast_top_down(df: DataFrame, keys: Sequence[str], parent_keys: Sequence[
     shares = share_of_parent(rows, keys, parent_keys, value).select(*keys, "ratio")
     out = parent_fc.select(*parent_keys, "ds", F.col("yhat").alias("_parent")).join(shares, list(parent_keys))
     return out.select(*keys, "ds", (F.col("_parent") * F.col("ratio")).alias("yhat"))
+
+
+def _z(interval: float) -> float:
+    from statistics import NormalDist
+    return NormalDist().inv_cdf(0.5 + interval / 2.0)
+
+
+def forecast_series(df: DataFrame, keys: Sequence[str], time: str, value: str, horizon: int = 30,
+                    interval: float = 0.95) -> DataFrame:
+    """One trend-seasonality model per series: the ``horizon`` days after that series'
+    last row, with a central ``interval`` prediction interval."""
+    return ts.forecast_trend_seasonal(df, keys, time, value, horizon, z=_z(interval))
+
+
+def model_table(df: DataFrame, keys: Sequence[str], time: str, value: str,
+                model: str = "trend_seasonal") -> DataFrame:
+    """One row per series with its settings and fitted coefficients, enough to
+    forecast any day without refitting."""
+    if model == "seasonal_index":
+        return si.fit_seasonal_index(si.seasonal_cells(df, keys, time, value), keys)
+    if model == "trend_seasonal":
+        settings = F.create_map(*[x for k, v in ts.SETTINGS.items() for x in (F.lit(k), F.lit(str(v)))])
+        return ts.fit_trend_seasonal(df, keys, time, value).withColumn("settings", settings)
+    raise ValueError(f"unknown model {model!r}; choose one of {MODELS}")
+
+
+def training_lineage(df: DataFrame, keys: Sequence[str], time: str, origins: Sequence[str],
+                     version_col: str = "arrived_at", origin_col: str = "training_date") -> DataFrame:
+    """Per origin, what a refit on rows dated on or before it sees: rows, distinct
+    series and the latest version (load number or arrival time) among them.
+
+    Rows are bucketed by the first origin that sees them and aggregated per
+    bucket, then the buckets are summed cumulatively, so the history is read
+    once for any number of origins.
+    """
+    arr = F.array(*[F.lit(str(d)).cast("date") for d in sorted({str(o) for o in origins})])
+    bucketed = df.withColumn("_b", F.array_min(F.filter(arr, lambda o: o >= F.col(time)))) \
+        .filter(F.col("_b").isNotNull())
+    per_bucket = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.max(version_col).alias("_v"))
+    firsts = (bucketed.groupBy(*keys).agg(F.min("_b").alias("_b"))
+              .groupBy("_b").agg(F.count(F.lit(1)).alias("_s")))
+    both = per_bucket.join(firsts, "_b", "full").withColumn(
+        origin_col, F.explode(F.filter(arr, lambda o: o >= F.col("_b"))))
+    return both.groupBy(origin_col).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("n_series"),
+        F.max("_v").alias("data_as_of"))

@@ -79,6 +79,11 @@ def coverage(pairs: DataFrame, by: Sequence[str] = (), y: str = "y", yhat: str =
     return scored.groupBy(*by).agg(*aggs) if by else scored.agg(*aggs)
 
 
+def overall_coverage(pairs: DataFrame, y: str = "y") -> DataFrame:
+    """Pair count, accuracy and stocked shares over all pairs; both NULL without pairs."""
+    return coverage(pairs, (), y)
+
+
 def select_best_model(metrics: DataFrame, keys: Sequence[str], metric: str = "rmse",
                       model: str = "model") -> DataFrame:
     """Per group the candidate with the lowest metric; ties go by model name ascending.

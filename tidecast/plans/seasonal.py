@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.operators import forecasting as fc_ops
 from tidecast.operators import metrics, series
 from tidecast.operators import seasonal_index as si
 from tidecast.operators.hierarchy import aggregate_series
@@ -89,25 +90,10 @@ def holdout_forecast_accuracy(spark: SparkSession, data_dir: str, cutoff: str =
 
 def training_lineage(spark: SparkSession, data_dir: str, training_days: Sequence[str] = TRAINING_DAYS,
                      out_dir: str | None = None) -> DataFrame:
-    """What each daily refit saw: rows, series and the latest arrival among them.
-
-    Rows are bucketed by the first training day that sees them and aggregated
-    per bucket, so the history is read once for any number of training days.
-    The table is stored beside the forecast history with the model version.
-    """
+    """What each daily refit saw: rows, series and the latest arrival among them,
+    stored beside the forecast history with the model version."""
     rows = _fit_rows(spark, data_dir, None)
-    arr = F.array(*[F.lit(d).cast("date") for d in sorted(training_days)])
-    bucketed = rows.withColumn("_b", F.array_min(F.filter(arr, lambda o: o >= F.col("date")))) \
-                   .filter(F.col("_b").isNotNull())
-    per_bucket = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.max("arrived_at").alias("_as_of"))
-    firsts = (bucketed.groupBy(*SERIES).agg(F.min("_b").alias("_b"))
-              .groupBy("_b").agg(F.count(F.lit(1)).alias("_s")))
-    both = per_bucket.join(firsts, "_b", "full").withColumn(
-        "training_date", F.explode(F.filter(arr, lambda o: o >= F.col("_b"))))
-    lineage = both.groupBy("training_date").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("n_series"),
-        F.max("_as_of").alias("data_as_of"))
+    lineage = fc_ops.training_lineage(rows, SERIES, "date", training_days)
     path = output_path(spark, "seasonal_index_lineage", out_dir)
     sinks.parquet_export(lineage.withColumn("model_version", F.lit(MODEL_VERSION)), path)
     return spark.read.parquet(path).select("training_date", "n_rows", "n_series", "data_as_of")
