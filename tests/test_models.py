@@ -176,3 +176,10 @@ def test_model_selection_picks_lowest_rmse(spark, data_dirs):
     for key, cands in scores.items():
         best = min(cands)
         assert chosen[key][0] == best[1] and chosen[key][1] == pytest.approx(best[0])
+
+
+def test_two_rows_always_forecast_even_across_a_long_gap():
+    fit = ts.fit_arrays(np.array([0.0, 20000.0]), np.array([3.0, 5.0]))
+    assert fit is not None and fit["n_rows"] == 2
+    trimmed = ts.fit_arrays(np.array([0.0, 20000.0, 20001.0, 20002.0]), np.array([3.0, 5.0, 6.0, 7.0]))
+    assert trimmed["n_rows"] == 3

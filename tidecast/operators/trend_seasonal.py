@@ -67,7 +67,9 @@ def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS) -> di
     order = np.argsort(days, kind="stable")
     days, y = days[order].astype(float), y[order].astype(float)
     gaps = np.nonzero(np.diff(days) > settings["max_gap_days"])[0]
-    if len(gaps):
+    if len(gaps) and len(days) - (gaps[-1] + 1) >= 2:
+        # History before a gap longer than a year belongs to another regime
+        # (or is a misdated record); fit the recent stretch when it can carry a fit.
         start = gaps[-1] + 1
         days, y = days[start:], y[start:]
     n = len(y)
