@@ -97,11 +97,15 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str, training_days: Se
     """
     days = sorted(str(d) for d in training_days)
     history = output_path(spark, "daily_retrain_history", out_dir)
-    current = current_sales(raw_sales(spark, data_dir)).select("date", "store", "item", "sales")
-    base = current.filter(F.col("date") <= F.to_date(F.lit(days[0]))).withColumn("load_id", F.lit(0).cast("bigint"))
-    sinks.partitioned_sink(base, history, ["load_id"])
-    for load, day in enumerate(days[1:], start=1):
-        append_day(current, history, "date", day, load)
+    current = current_sales(raw_sales(spark, data_dir)).select("date", "store", "item", "sales").persist()
+    try:
+        base = current.filter(F.col("date") <= F.to_date(F.lit(days[0]))).withColumn(
+            "load_id", F.lit(0).cast("bigint"))
+        sinks.partitioned_sink(base, history, ["load_id"])
+        for load, day in enumerate(days[1:], start=1):
+            append_day(current, history, "date", day, load)
+    finally:
+        current.unpersist()
     stored = spark.read.parquet(history).filter(F.col("sales").isNotNull())
     model = ts.fit_trend_seasonal_origins(stored, SERIES, "date", "sales", days)
     fc = ts.forecast_from_trend_model(model, SERIES, 1, start=F.date_add(F.col("training_date"), 1),

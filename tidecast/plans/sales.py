@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,26 +135,32 @@ def append_sales_day(spark: SparkSession, data_dir: str, last_day: str = "2025-1
     """Resets a history table to the training rows (load 0), then appends the
     current rows of each day from ``cutoff`` to ``last_day`` as loads 1, 2, ...
 
-    Each append replaces only its own ``load_id`` partition, so earlier loads
-    are never rewritten and replaying a day does not duplicate it.
+    Appends replace only their own ``load_id`` partitions, so earlier loads are
+    never rewritten and replaying a day does not duplicate it. The current
+    records are computed once and kept for both writes.
     """
     path = output_path(spark, "sales_history", out_dir)
-    current = sales_now(spark, data_dir).select("date", "store", "item", "sales")
-    base = series.train_rows(current, "date", cutoff).withColumn("load_id", F.lit(0).cast("bigint"))
-    sinks.partitioned_sink(base, path, ["load_id"])
-    day = date.fromisoformat(cutoff)
-    end = date.fromisoformat(last_day)
-    load = 1
-    while day <= end:
-        append_day(current, path, "date", day.isoformat(), load)
-        day += timedelta(days=1)
-        load += 1
+    current = sales_now(spark, data_dir).select("date", "store", "item", "sales").persist()
+    try:
+        base = series.train_rows(current, "date", cutoff).withColumn("load_id", F.lit(0).cast("bigint"))
+        sinks.partitioned_sink(base, path, ["load_id"])
+        append_days(current, path, "date", cutoff, last_day, 1)
+    finally:
+        current.unpersist()
     return spark.read.parquet(path).select("date", "store", "item", "sales", "load_id")
 
 
 def append_day(df: DataFrame, path: str, time: str, day: str, load_id: int) -> None:
     """Appends the rows of one day to a history table as load ``load_id``."""
-    rows = df.filter(F.col(time) == F.to_date(F.lit(day))).withColumn("load_id", F.lit(load_id).cast("bigint"))
+    append_days(df, path, time, day, day, load_id)
+
+
+def append_days(df: DataFrame, path: str, time: str, first_day: str, last_day: str, first_load: int) -> None:
+    """Appends each day from ``first_day`` to ``last_day`` as its own load, numbered
+    from ``first_load``; only those loads' partitions are replaced."""
+    start = F.to_date(F.lit(first_day))
+    rows = df.filter((F.col(time) >= start) & (F.col(time) <= F.to_date(F.lit(last_day))))
+    rows = rows.withColumn("load_id", (F.lit(first_load) + F.datediff(F.col(time), start)).cast("bigint"))
     sinks.forecast_history_sink(rows, path, "load_id")
 
 
