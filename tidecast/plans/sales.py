@@ -63,16 +63,21 @@ def sales_ingest_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     bad = raw.filter(F.col("date").isNull() | F.col("item").isNull()).withColumn(
         "reason", F.when(F.col("date").isNull(), "null_date").otherwise("null_item"))
     sinks.parquet_export(bad, output_path(spark, "sales_ingest_quarantine", out_dir))
-    # Materialized once in the checkpoint folder: both tables and the report
-    # come from the same current records without recomputing the merge.
-    current = current_records(raw).checkpoint()
-    train_path = output_path(spark, "sales_train", out_dir)
-    test_path = output_path(spark, "sales_test", out_dir)
-    sinks.partitioned_sink(series.train_rows(current, "date", cutoff), train_path, ["date"])
-    sinks.parquet_export(series.test_rows(current, "date", cutoff), test_path)
-    sinks.register_table(spark, "sales_train", train_path, partitioned=True)
-    sinks.register_table(spark, "sales_test", test_path)
-    return profile.split_summary(current, "date", cutoff)
+    # Kept once: both tables and the report come from the same current records
+    # without recomputing the merge.
+    current = current_records(raw).persist()
+    try:
+        train_path = output_path(spark, "sales_train", out_dir)
+        test_path = output_path(spark, "sales_test", out_dir)
+        sinks.partitioned_sink(series.train_rows(current, "date", cutoff), train_path, ["date"])
+        sinks.parquet_export(series.test_rows(current, "date", cutoff), test_path)
+        sinks.register_table(spark, "sales_train", train_path, partitioned=True)
+        sinks.register_table(spark, "sales_test", test_path)
+        report = profile.split_summary(current, "date", cutoff).collect()
+    finally:
+        current.unpersist()
+    return spark.createDataFrame(report, "max_date date, total_rows bigint, train_rows bigint, "
+                                         "test_rows bigint, train_pct double")
 
 
 SALES_INGEST_SPLIT_SQL = with_views("""
