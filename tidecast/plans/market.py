@@ -11,6 +11,10 @@ from tidecast.sources import sinks
 from tidecast.sources.tables import read_table
 
 
+# Widest factor matrix built; the long form has no such limit.
+MAX_MATRIX_COLUMNS = 2000
+
+
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes with repeated identical rows counted once."""
     return read_table(spark, data_dir, "quotes").dropDuplicates()
@@ -64,7 +68,10 @@ def factor_returns(spark: SparkSession, data_dir: str, inverted: bool = False) -
 def factor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned closes, one row per calendar day and one column per held quoted ticker."""
     filled = held_filled_quotes(spark, data_dir)
-    names = [r["ticker"] for r in filled.select("ticker").distinct().orderBy("ticker").collect()]
+    tickers = filled.select("ticker").distinct().orderBy("ticker").limit(MAX_MATRIX_COLUMNS + 1)
+    names = [r["ticker"] for r in tickers.collect()]
+    if len(names) > MAX_MATRIX_COLUMNS:
+        raise ValueError(f"more than {MAX_MATRIX_COLUMNS} tickers: use the long form (factor_returns)")
     return market.factor_matrix(filled, names)
 
 
