@@ -106,3 +106,10 @@ def test_stream_scoring_logs_each_request_once(spark, data_dirs, scratch):
                                     .dropDuplicates(), model)
     assert log.count() == log.select("request_id").distinct().count()
     assert _same(log, batch)
+
+
+def test_stream_without_input_returns_empty_tables(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="empty-landing-", dir=scratch)
+    w = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    assert sales.stream_upsert(spark, folder, w + "/cur", w + "/ckpt").count() == 0
+    assert sales.stream_ingest(spark, folder, w + "/hist", w + "/ckpt2").count() == 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators import seasonal_index as si
-from tidecast.streaming.runner import run_available
+from tidecast.streaming.runner import read_output, run_available
 from tidecast.streaming.sales import _sales_stream, merge_batch_into_current
 
 
@@ -40,4 +40,7 @@ def stream_reforecast(spark: SparkSession, source: str, history: str, current: s
          .partitionBy("training_date").parquet(forecasts))
 
     run_available(_sales_stream(spark, source, files_per_trigger), checkpoint, batch, name="reforecast")
-    return spark.read.parquet(forecasts).select("training_date", *keys, "ds", "yhat", "yhat_lower", "yhat_upper")
+    schema = ("training_date date, " + ", ".join(f"{k} bigint" for k in keys) +
+              ", ds date, yhat double, yhat_lower double, yhat_upper double")
+    return read_output(spark, forecasts, schema).select("training_date", *keys, "ds", "yhat", "yhat_lower",
+                                                        "yhat_upper")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators import scoring
-from tidecast.streaming.runner import file_stream, landing, run_available
+from tidecast.streaming.runner import file_stream, landing, read_output, run_available
 from tidecast.streaming.sales import _exists
 
 REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, method STRING, payload STRING"
@@ -35,4 +35,6 @@ def stream_scoring(spark: SparkSession, source: str, model: PipelineModel, log:
 
     run_available(file_stream(spark, folder, REQUEST_SCHEMA, files_per_trigger, name), checkpoint, batch,
                   name="scoring")
-    return spark.read.parquet(log).select(*LOG_COLUMNS)
+    schema = ("request_id bigint, received_at timestamp, method string, ok boolean, result string, "
+              "error string")
+    return read_output(spark, log, schema).select(*LOG_COLUMNS)
