@@ -25,6 +25,7 @@ JOBS = [
     (sales.month_profile, sales.MONTH_PROFILE_SQL),
     (sales.late_arrival_audit, sales.LATE_ARRIVAL_AUDIT_SQL),
     (sales.feature_lookup, sales.FEATURE_LOOKUP_SQL),
+    (sales.region_format_monthly_totals, sales.REGION_FORMAT_MONTHLY_TOTALS_SQL),
 ]
 
 

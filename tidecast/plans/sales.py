@@ -349,3 +349,29 @@ FEATURE_LOOKUP_SQL = with_views("""
 WITH {cur}
 SELECT c.date, c.store, c.item, s.region, s.format, s.size_sqm, c.sales AS label
 FROM cur c LEFT JOIN stores s ON c.store = s.store_id WHERE c.date < DATE '2025-12-01'""")
+
+
+def region_format_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total units and active series per month, store region and store format.
+
+    Stores join on their id (a small dimension that Spark broadcasts when its
+    size allows); sales of stores missing from the store table fall under a
+    NULL region and format instead of being dropped.
+    """
+    current = sales_now(spark, data_dir)
+    stores = read_table(spark, data_dir, "stores").select(
+        F.col("store_id").alias("store"), F.lower(F.trim("region")).alias("region"),
+        F.lower(F.trim("format")).alias("format"))
+    rows = current.join(stores, "store", "left")
+    return rows.groupBy(F.trunc("date", "MM").alias("month"), "region", "format").agg(
+        F.sum("sales").cast("bigint").alias("total"),
+        F.countDistinct("store", "item").alias("n_series"))
+
+
+REGION_FORMAT_MONTHLY_TOTALS_SQL = with_views("""
+WITH {cur}
+SELECT CAST(date_trunc('month', c.date) AS DATE) AS month, lower(trim(s.region)) AS region,
+       lower(trim(s.format)) AS format, CAST(sum(c.sales) AS BIGINT) AS total,
+       count(DISTINCT (c.store, c.item)) AS n_series
+FROM cur c LEFT JOIN stores s ON c.store = s.store_id
+GROUP BY 1, 2, 3""")
