@@ -33,3 +33,21 @@ JOBS = [
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_matches_sql(spark, data_dirs, folder, job, sql):
     check_against_sql(spark, data_dirs[folder], job, sql)
+
+
+def test_jobs_can_read_a_kept_current_table(spark, data_dirs):
+    from tidecast.plans import forecasting
+    from tidecast.plans.common import CURRENT_TABLE_CONF
+    from tidecast.session import output_path
+
+    d = data_dirs["odd"]
+    merged = sales.sales_upsert_merge(spark, d)
+    assert merged.count() > 0
+    direct = sorted(map(tuple, sales.yearly_totals(spark, d).collect()))
+    direct_fc = forecasting.series_forecast_30d(spark, d).count()
+    spark.conf.set(CURRENT_TABLE_CONF, output_path(spark, "sales_current"))
+    try:
+        assert sorted(map(tuple, sales.yearly_totals(spark, d).collect())) == direct
+        assert forecasting.series_forecast_30d(spark, d).count() == direct_fc
+    finally:
+        spark.conf.unset(CURRENT_TABLE_CONF)

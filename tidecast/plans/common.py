@@ -50,9 +50,26 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_sales")
 
 
-def sales_now(spark: SparkSession, data_dir: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Current sales of the data folder (latest arrival per date, store and item)."""
-    return current_sales(raw_sales(spark, data_dir), partition_by=partition_by)
+# Session setting naming a maintained current-sales table (as written by the
+# upsert merge); when set, jobs read it instead of merging the raw records again.
+CURRENT_TABLE_CONF = "tidecast.sales.currentTable"
+
+
+def sales_now(spark: SparkSession, data_dir: str, partition_by: Sequence[str] | None = None,
+              num_partitions: int | None = None) -> DataFrame:
+    """Current sales (latest arrival per date, store and item).
+
+    Merged from the raw records of the data folder, or read from the table
+    named by the ``tidecast.sales.currentTable`` setting when a pipeline
+    keeps one, so the merge is not repeated by every job.
+    """
+    kept = spark.conf.get(CURRENT_TABLE_CONF, None)
+    if kept:
+        df = spark.read.parquet(kept).select("date", "store", "item", "sales", "arrived_at")
+        if partition_by:
+            df = df.repartition(num_partitions, *partition_by) if num_partitions else df.repartition(*partition_by)
+        return df
+    return current_sales(raw_sales(spark, data_dir), partition_by=partition_by, num_partitions=num_partitions)
 
 
 def stored_forecasts(spark: SparkSession, data_dir: str, model: str | None = None,

@@ -11,12 +11,11 @@ from tidecast.operators import forecasting as fc_ops
 from tidecast.operators import metrics, series
 from tidecast.operators import trend_seasonal as ts
 from tidecast.operators.hierarchy import aggregate_series
-from tidecast.plans.common import CUTOFF, SERIES, TRAINING_DAYS, raw_sales
+from tidecast.plans.common import CUTOFF, SERIES, TRAINING_DAYS, sales_now
 from tidecast.plans.evaluation import training_shares
 from tidecast.plans.sales import append_day
 from tidecast.session import output_path, shuffle_partitions
 from tidecast.sources import sinks
-from tidecast.sources.sales import current_sales
 
 MODEL_VERSION = "trend_seasonal-1"
 
@@ -24,8 +23,7 @@ MODEL_VERSION = "trend_seasonal-1"
 def _series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sales hash-partitioned by series once: the dedupe and the per-series
     fit run in the same stage, with a single shuffle of the raw rows."""
-    return current_sales(raw_sales(spark, data_dir), partition_by=SERIES,
-                         num_partitions=shuffle_partitions(spark))
+    return sales_now(spark, data_dir, partition_by=SERIES, num_partitions=shuffle_partitions(spark))
 
 
 def _training(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
@@ -55,7 +53,7 @@ def series_forecast_30d(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
 
 
 def _item_training(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
-    rows = current_sales(raw_sales(spark, data_dir)).filter(F.col("sales").isNotNull())
+    rows = sales_now(spark, data_dir).filter(F.col("sales").isNotNull())
     train = series.train_rows(rows, "date", cutoff)
     return train, aggregate_series(train, ["item"], "date", "sales", count_as=None)
 
@@ -97,7 +95,7 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str, training_days: Se
     """
     days = sorted(str(d) for d in training_days)
     history = output_path(spark, "daily_retrain_history", out_dir)
-    current = current_sales(raw_sales(spark, data_dir)).select("date", "store", "item", "sales").persist()
+    current = sales_now(spark, data_dir).select("date", "store", "item", "sales").persist()
     try:
         base = current.filter(F.col("date") <= F.to_date(F.lit(days[0]))).withColumn(
             "load_id", F.lit(0).cast("bigint"))
@@ -128,7 +126,7 @@ def forecast_model_selection(spark: SparkSession, data_dir: str, cutoff: str = C
     """Fits both forecasters to every series' training rows, scores each against the
     holdout actuals and keeps, per series, the model with the lowest RMSE (ties go
     to the model name first in order), with its pair count, RMSE and coverage."""
-    current = current_sales(raw_sales(spark, data_dir))
+    current = sales_now(spark, data_dir)
     fit_rows = series.train_rows(current.filter(F.col("sales").isNotNull()), "date", cutoff)
     actuals = series.test_rows(current, "date", cutoff).filter(F.col("sales").isNotNull())
     scored = []
