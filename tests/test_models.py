@@ -183,3 +183,10 @@ def test_two_rows_always_forecast_even_across_a_long_gap():
     assert fit is not None and fit["n_rows"] == 2
     trimmed = ts.fit_arrays(np.array([0.0, 20000.0, 20001.0, 20002.0]), np.array([3.0, 5.0, 6.0, 7.0]))
     assert trimmed["n_rows"] == 3
+
+
+def test_monte_carlo_approximate_quantile_is_close(spark):
+    exact = montecarlo.monte_carlo_var(_params(spark)).first()
+    approx = montecarlo.monte_carlo_var(_params(spark), approximate=True).first()
+    assert approx.price_quantile == pytest.approx(exact.price_quantile, rel=0.005)
+    assert approx.mean_final == exact.mean_final
