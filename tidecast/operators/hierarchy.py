@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,12 +22,15 @@ def share_of_parent(df: DataFrame, keys: Sequence[str], parent_keys: Sequence[st
                     ratio: str = "ratio") -> DataFrame:
     """Each child's share of its parent's total over the whole input.
 
-    The child totals are aggregated first (partial aggregation), so the window
-    that adds the parent total only sees one row per child.
+    Child totals and parent totals are both partial aggregates, and the parent
+    total is joined back on the parent key, so a parent with very many
+    children is never gathered into one task (a hot parent key is a skewed
+    join, which adaptive execution splits).
     """
     child = df.groupBy(*keys).agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(child_total))
-    w = Window.partitionBy(*parent_keys)
-    return (child.withColumn(parent_total, F.sum(child_total).over(w).cast("bigint"))
+    parent = child.groupBy(*parent_keys).agg(F.sum(child_total).cast("bigint").alias(parent_total))
+    return (child.join(parent, list(parent_keys), "inner")
+            .select(*keys, child_total, parent_total)
             .withColumn(ratio, F.try_divide(F.col(child_total).cast("double"), F.col(parent_total))))
 
 
