@@ -62,7 +62,7 @@ def classifier_pipeline(label: str = "y") -> Pipeline:
                       handleInvalid="keep"),
         Imputer(inputCols=nums, outputCols=[c + "_f" for c in nums], strategy="mean"),
         VectorAssembler(inputCols=[c + "_v" for c in cats] + [c + "_f" for c in nums], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=100, regParam=0.001,
+        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=30, regParam=0.001,
                            standardization=True),
     ])
 
