@@ -51,3 +51,10 @@ def test_jobs_can_read_a_kept_current_table(spark, data_dirs):
         assert forecasting.series_forecast_30d(spark, d).count() == direct_fc
     finally:
         spark.conf.unset(CURRENT_TABLE_CONF)
+
+
+def test_training_export_is_registered_with_its_time_column(spark, data_dirs):
+    out = sales.training_data_export(spark, data_dirs["sf0.001"])
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES training_export").collect()}
+    assert props.get("time_column") == "timestamp"
+    assert spark.table("training_export").count() == out.count()

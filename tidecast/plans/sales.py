@@ -187,6 +187,7 @@ def training_data_export(spark: SparkSession, data_dir: str, cutoff: str = CUTOF
     path = output_path(spark, "training_export", out_dir)
     sinks.parquet_export(rows, path)
     sinks.register_table(spark, "training_export", path)
+    spark.sql("ALTER TABLE training_export SET TBLPROPERTIES ('time_column' = 'timestamp')")
     return timeseries_scan(spark, path, "timestamp").select("timestamp", "store", "item", "sales")
 
 
