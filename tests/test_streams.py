@@ -69,9 +69,9 @@ def test_replayed_batch_changes_nothing(spark, data_dirs, scratch):
     w = tempfile.mkdtemp(prefix="replay-", dir=scratch)
     raw = spark.read.parquet(data_dirs["odd"] + "/daily_sales.parquet")
     batch = raw.filter(F.col("arrived_at") < F.lit("2023-01-01"))
-    sales.merge_batch_into_current(spark, batch, w + "/cur")
+    sales.merge_batch_into_current(spark, batch, w + "/cur", 3)
     first = spark.read.parquet(w + "/cur").collect()
-    sales.merge_batch_into_current(spark, batch, w + "/cur")
+    sales.merge_batch_into_current(spark, batch, w + "/cur", 3)
     assert sorted(map(tuple, spark.read.parquet(w + "/cur").collect())) == sorted(map(tuple, first))
 
 
@@ -113,3 +113,20 @@ def test_stream_without_input_returns_empty_tables(spark, scratch):
     w = tempfile.mkdtemp(prefix="empty-", dir=scratch)
     assert sales.stream_upsert(spark, folder, w + "/cur", w + "/ckpt").count() == 0
     assert sales.stream_ingest(spark, folder, w + "/hist", w + "/ckpt2").count() == 0
+
+
+def test_replay_repairs_a_damaged_month(spark, data_dirs, scratch):
+    w = tempfile.mkdtemp(prefix="repair-", dir=scratch)
+    raw = spark.read.parquet(data_dirs["odd"] + "/daily_sales.parquet")
+    batch = raw.filter(F.col("arrived_at") < F.lit("2022-01-01"))
+    sales.merge_batch_into_current(spark, batch, w + "/cur", 0)
+    good = sorted(map(tuple, spark.read.parquet(w + "/cur").collect()))
+    month = good[0][-1]
+    # Made-up damage for the test: the month's partition replaced by a single wrong row.
+    damaged = spark.read.parquet(w + "/cur").filter(F.col("sale_month") == month).limit(1).withColumn("sales", F.lit(-1))
+    damaged = spark.createDataFrame(damaged.collect(), damaged.schema)
+    (damaged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("sale_month").parquet(w + "/cur"))
+    assert sorted(map(tuple, spark.read.parquet(w + "/cur").collect())) != good
+    sales.merge_batch_into_current(spark, batch, w + "/cur", 0)
+    assert sorted(map(tuple, spark.read.parquet(w + "/cur").collect())) == good

@@ -16,8 +16,9 @@ from tidecast.streaming.sales import _sales_stream, merge_batch_into_current
 def stream_reforecast(spark: SparkSession, source: str, history: str, current: str, forecasts: str,
                       checkpoint: str, training_days: Sequence[str], keys: Sequence[str] = ("store", "item"),
                       files_per_trigger: int | None = None) -> DataFrame:
-    """For every micro-batch: store its rows under ``load_id`` = batch id (replacing
-    that load on replay), merge them into the current table, then refit every
+    """For every micro-batch: keep its rows in the history under ``load_id`` = batch id
+    (replacing that load on replay), rebuild the months it touches in the current
+    table, then refit every
     series for each training day on or after the batch's earliest sale day
     (a late row feeds every later fit) and replace those days' next-day
     forecasts in the history partitioned by training day.
@@ -25,9 +26,7 @@ def stream_reforecast(spark: SparkSession, source: str, history: str, current: s
     days = sorted(str(d) for d in training_days)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        (df.withColumn("load_id", F.lit(epoch).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(history))
-        merge_batch_into_current(spark, df, current)
+        merge_batch_into_current(spark, df, current, epoch, history)
         first = df.filter(F.col("date").isNotNull() & F.col("item").isNotNull()).agg(F.min("date")).first()[0]
         if first is None:
             return
