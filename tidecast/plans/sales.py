@@ -11,7 +11,7 @@ from tidecast.operators.features import feature_lookup as lookup_features
 from tidecast.plans.common import CUTOFF, SERIES, raw_sales, sales_now, with_views
 from tidecast.session import output_path
 from tidecast.sources import sinks
-from tidecast.sources.sales import SALES_KEY, current_records, quarantine_sales
+from tidecast.sources.sales import SALES_KEY, SALES_SCHEMA, current_records, quarantine_sales
 from tidecast.sources.tables import read_table, timeseries_scan
 
 # ---------------------------------------------------------------- current table
@@ -59,7 +59,7 @@ def sales_ingest_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     """Reads landed records, quarantines unusable rows, keeps current records,
     writes the train table (partitioned by date) and the test table, registers
     both by name and reports the split."""
-    raw = raw_sales(spark, data_dir).select("date", "store", "item", "sales", "arrived_at", "source_file")
+    raw = spark.read.schema(SALES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/daily_sales.parquet")
     bad = raw.filter(F.col("date").isNull() | F.col("item").isNull()).withColumn(
         "reason", F.when(F.col("date").isNull(), "null_date").otherwise("null_item"))
     sinks.parquet_export(bad, output_path(spark, "sales_ingest_quarantine", out_dir))
