@@ -8,20 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.operators import seasonal_index as si
+from tidecast.operators.forecasting import rolling_backtest
 from tidecast.streaming.runner import read_output, run_available
 from tidecast.streaming.sales import _sales_stream, merge_batch_into_current
 
 
 def stream_reforecast(spark: SparkSession, source: str, history: str, current: str, forecasts: str,
                       checkpoint: str, training_days: Sequence[str], keys: Sequence[str] = ("store", "item"),
-                      files_per_trigger: int | None = None) -> DataFrame:
+                      files_per_trigger: int | None = None, model: str = "seasonal_index") -> DataFrame:
     """For every micro-batch: keep its rows in the history under ``load_id`` = batch id
     (replacing that load on replay), rebuild the months it touches in the current
     table, then refit every
     series for each training day on or after the batch's earliest sale day
-    (a late row feeds every later fit) and replace those days' next-day
-    forecasts in the history partitioned by training day.
+    (a late row feeds every later fit) with ``model`` and replace those days'
+    next-day forecasts in the history partitioned by training day.
     """
     days = sorted(str(d) for d in training_days)
 
@@ -34,7 +34,7 @@ def stream_reforecast(spark: SparkSession, source: str, history: str, current: s
         if not refit:
             return
         cur = spark.read.parquet(current).filter(F.col("sales").isNotNull())
-        fc = si.seasonal_index_backtest(cur, keys, "date", "sales", refit)
+        fc = rolling_backtest(cur, keys, "date", "sales", refit, 1, model)
         (fc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("training_date").parquet(forecasts))
 
