@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidecast.operators.forecasting import rolling_backtest
 from tidecast.streaming.runner import read_output, run_available
-from tidecast.streaming.sales import _sales_stream, merge_batch_into_current
+from tidecast.streaming.sales import merge_batch_into_current, sales_stream
 
 
 def stream_reforecast(spark: SparkSession, source: str, history: str, current: str, forecasts: str,
@@ -38,7 +38,7 @@ def stream_reforecast(spark: SparkSession, source: str, history: str, current: s
         (fc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("training_date").parquet(forecasts))
 
-    run_available(_sales_stream(spark, source, files_per_trigger), checkpoint, batch, name="reforecast")
+    run_available(sales_stream(spark, source, files_per_trigger), checkpoint, batch, name="reforecast")
     schema = ("training_date date, " + ", ".join(f"{k} bigint" for k in keys) +
               ", ds date, yhat double, yhat_lower double, yhat_upper double")
     return read_output(spark, forecasts, schema).select("training_date", *keys, "ds", "yhat", "yhat_lower",

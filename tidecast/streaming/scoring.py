@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators import scoring
-from tidecast.streaming.runner import file_stream, landing, read_output, run_available
-from tidecast.streaming.sales import _exists
+from tidecast.streaming.runner import file_stream, landing, path_exists, read_output, run_available
 
 REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, method STRING, payload STRING"
 LOG_COLUMNS = ("request_id", "received_at", "method", "ok", "result", "error")
@@ -26,7 +25,7 @@ def stream_scoring(spark: SparkSession, source: str, model: PipelineModel, log:
 
     def batch(df: DataFrame, epoch: int) -> None:
         reqs = df.dropDuplicates(["request_id"])
-        if _exists(spark, log):
+        if path_exists(spark, log):
             done = spark.read.parquet(log).filter(F.col("epoch") != epoch).select("request_id")
             reqs = reqs.join(done, "request_id", "left_anti")
         answered = scoring.scoring_log(reqs, model).withColumn("epoch", F.lit(epoch).cast("bigint"))
