@@ -163,7 +163,8 @@ def monte_carlo_var_from_quotes(spark: SparkSession, data_dir: str, days: int =
         (F.stddev_pop("s") * F.lit(float(days) ** 0.5)).alias("sigma"), F.first("_last").alias("start_price"))
     params = est.filter(F.col("_n") >= 2).select(
         "ticker", "start_price", "mu", "sigma", F.lit(days).alias("days"), F.lit(trials).alias("trials"))
-    return montecarlo.monte_carlo_var(params, "ticker", seed=seed, extra=["start_price", "mu", "sigma"])
+    out = montecarlo.monte_carlo_var(params, "ticker", seed=seed, extra=["start_price", "mu", "sigma"])
+    return out.select("ticker", "start_price", "mu", "sigma", "price_quantile", "loss")
 
 
 # ------------------------------------------------------------------ DuckDB SQL

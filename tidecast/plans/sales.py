@@ -152,7 +152,8 @@ def append_sales_day(spark: SparkSession, data_dir: str, last_day: str = "2025-1
         append_days(current, path, "date", cutoff, last_day, 1)
     finally:
         current.unpersist()
-    return spark.read.parquet(path).select("date", "store", "item", "sales", "load_id")
+    # Partition values are read back as the narrowest type that fits: restore BIGINT.
+    return spark.read.parquet(path).select("date", "store", "item", "sales", F.col("load_id").cast("bigint"))
 
 
 def append_day(df: DataFrame, path: str, time: str, day: str, load_id: int) -> None:
