@@ -190,3 +190,28 @@ def test_monte_carlo_approximate_quantile_is_close(spark):
     approx = montecarlo.monte_carlo_var(_params(spark), approximate=True).first()
     assert approx.price_quantile == pytest.approx(exact.price_quantile, rel=0.005)
     assert approx.mean_final == exact.mean_final
+
+
+def test_monte_carlo_from_quotes_estimates(spark, data_dirs):
+    import pandas as pd
+
+    from tidecast.plans import market
+
+    d = data_dirs["sf0.001"]
+    got = {r.ticker: r for r in market.monte_carlo_var_from_quotes(spark, d).collect()}
+    q = pd.read_parquet(d + "/quotes.parquet").drop_duplicates()
+    q = q[q["close"].notna() & (q["close"] > 0)].sort_values(["ticker", "date"])
+    assert got
+    for ticker, g in q.groupby("ticker"):
+        s = (g["close"] / g["close"].shift(1) - 1).dropna()
+        if len(s) < 2:
+            assert ticker not in got
+            continue
+        r = got[ticker]
+        mu, sigma = s.mean() * 365, s.std(ddof=0) * math.sqrt(365)
+        assert r.mu == pytest.approx(mu, rel=1e-9) and r.sigma == pytest.approx(sigma, rel=1e-9)
+        assert r.start_price == pytest.approx(g["close"].iloc[-1], rel=1e-12)
+        ref = r.start_price * math.exp(364 * (mu / 365 - sigma ** 2 / 730)
+                                       - 1.6448536269514722 * sigma * math.sqrt(364 / 365))
+        assert r.price_quantile == pytest.approx(ref, rel=0.01 + 0.1 * sigma)
+        assert r.loss == pytest.approx(r.start_price - r.price_quantile)
