@@ -59,7 +59,8 @@ def test_scoring_log_answers_every_request(spark, model):
     fitted, _ = model
     body = json.dumps({"data": [RECORD, RECORD]})
     rows = [(1, "predict", body), (2, "predict_proba", body), (3, "PREDICT", body), (4, None, body),
-            (5, "predict", "{not json"), (6, "predict", json.dumps({"data": [dict(RECORD, age="x")]}))]
+            (5, "predict", "{not json"), (6, "predict", json.dumps({"data": [dict(RECORD, age="x")]})),
+            (7, "predict", json.dumps({"data": []}))]
     reqs = spark.createDataFrame([(i, None, m, p) for i, m, p in rows],
                                  "request_id long, received_at timestamp, method string, payload string")
     out = {r.request_id: r for r in scoring.scoring_log(reqs, fitted).collect()}
@@ -68,3 +69,4 @@ def test_scoring_log_answers_every_request(spark, model):
     assert len(probs) == 2 and abs(sum(probs[0]) - 1) < 1e-9
     assert not out[3].ok and out[3].error == "Invalid predict method argument received (PREDICT)"
     assert all(not out[i].ok and out[i].result is None and out[i].error for i in (4, 5, 6))
+    assert out[7].ok and json.loads(out[7].result) == {"result": []}

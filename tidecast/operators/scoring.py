@@ -196,7 +196,7 @@ def scoring_log(requests: DataFrame, model: PipelineModel, key: str = "request_i
         F.first(F.when(F.col("problem").isNotNull(), F.col("problem")), ignorenulls=True).alias("_problem"))
     judged = reqs.join(status, key, "left").withColumn(
         "ok", F.coalesce(F.col("method").isin(*METHODS) & (F.coalesce(F.col("_bad_records"), F.lit(0)) == 0)
-                         & F.col("_bad_json").isNotNull(), F.lit(False)))
+                         & (F.coalesce(F.col("_bad_json"), F.lit(0)) == 0), F.lit(False)))
     clean = parsed.join(judged.filter("ok").select(key, "method"), key, "inner")
     scored = _scored(clean, model, [key, "pos", "method"])
     labels = F.array(*[F.lit(c) for c in CLASSES])
