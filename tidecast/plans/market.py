@@ -96,14 +96,18 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, minimum, maximum and population deviation of each ticker's daily log returns."""
     return risk.distribution_summary(returns(spark, data_dir), ["ticker"], "r")
 
 
 def return_density_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Fifty-bin density histogram of each ticker's daily log returns, empty bins included."""
     return risk.density_histogram(returns(spark, data_dir), ["ticker"], "r", bins)
 
 
 def normal_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's fitted normal density of daily log returns on 101 points from
+    min to max, flagging points below the 95% VaR quantile."""
     summary = risk.distribution_summary(returns(spark, data_dir), ["ticker"], "r")
     return risk.normal_density(summary, ["ticker"])
 
@@ -112,19 +116,24 @@ def normal_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_var(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """One-day historical VaR per ticker: the loss at the 5% quantile (interpolated) of its daily log returns."""
     return risk.historical_var(returns(spark, data_dir), ["ticker"], "r", confidence)
 
 
 def approx_historical_var(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """One-day historical VaR per ticker from a bounded-memory quantile sketch, for tickers with very long histories."""
     return risk.historical_var(returns(spark, data_dir), ["ticker"], "r", confidence, approximate=True)
 
 
 def parametric_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-day variance-covariance VaR per ticker under normal log returns, with the
+    mean and population deviation used."""
     return risk.parametric_var(returns(spark, data_dir), ["ticker"], "r").select(
         "ticker", "n_returns", "mean", "sd", "loss")
 
 
 def portfolio_var(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Historical and parametric one-day VaR of each portfolio's weighted daily simple return."""
     holdings = read_table(spark, data_dir, "holdings")
     port = risk.portfolio_returns(returns(spark, data_dir), holdings)
     return risk.portfolio_var(port, confidence=confidence)
@@ -145,6 +154,7 @@ def monte_carlo_var(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
 
 def price_scenarios(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Simulated daily price paths: one row per valid instrument, trial and step."""
     params = read_table(spark, data_dir, "risk_params")
     return montecarlo.price_scenarios(params, "instrument_id", seed=seed)
 

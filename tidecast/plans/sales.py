@@ -212,6 +212,7 @@ FROM daily_sales WHERE date IS NOT NULL""")
 
 
 def distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct store-item series present in current sales."""
     return profile.distinct_series(sales_now(spark, data_dir), SERIES)
 
 
@@ -265,6 +266,7 @@ WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.store = days.store AND cur.item =
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per calendar year over all stores and items; misdated rows form their own year."""
     return profile.yearly_totals(sales_now(spark, data_dir), "date", "sales")
 
 
@@ -274,6 +276,7 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(sum(sales) AS BIGINT) AS total
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per calendar month (labelled by its first day) over all stores and items."""
     return profile.monthly_totals(sales_now(spark, data_dir), "date", "sales")
 
 
