@@ -72,3 +72,47 @@ def test_business_day_fill_matches_python(spark, quotes):
                 want[day] = quotes[max(d for d in quotes if d <= x)]
     got = {r.date: r.close for r in market.business_day_fill(df, values=["close"]).collect()}
     assert got == want
+
+
+@SLOW
+@given(closes=st.lists(st.one_of(st.none(), st.just(0.0), st.floats(0.5, 50)), min_size=0, max_size=20))
+def test_log_returns_match_python(spark, closes):
+    import math
+
+    rows = [("A", DAY0 + dt.timedelta(days=i), c) for i, c in enumerate(closes)]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    kept = [(DAY0 + dt.timedelta(days=i), c) for i, c in enumerate(closes) if c is not None]
+    want = {}
+    for n, (day, c) in enumerate(kept):
+        if n == 0:
+            want[day] = 0.0
+        else:
+            prev = kept[n - 1][1]
+            want[day] = math.log(c / prev) if prev != 0 and c / prev > 0 else None
+    got = {r.date: r["return"] for r in market.log_returns(df, ["ticker"], "date", "close").collect()}
+    assert got.keys() == want.keys()
+    for day, v in want.items():
+        assert (got[day] is None) == (v is None)
+        if v is not None:
+            assert abs(got[day] - v) <= 1e-12 * max(1.0, abs(v))
+
+
+@SLOW
+@given(values=st.lists(st.floats(-1, 1), min_size=1, max_size=40))
+def test_density_histogram_matches_python(spark, values):
+    import math
+
+    from tidecast.operators import risk
+
+    df = spark.createDataFrame([("A", v) for v in values], "k string, r double")
+    got = {r.bin: r.n for r in risk.density_histogram(df, ["k"], "r", bins=5).collect()}
+    lo, hi = min(values), max(values)
+    if lo == hi:
+        assert got == {}
+        return
+    w = (hi - lo) / 5
+    want = {b: 0 for b in range(1, 6)}
+    for v in values:
+        want[min(math.floor((v - lo) / w) + 1, 5)] += 1
+    assert sum(got.values()) == len(values)
+    assert got == want
