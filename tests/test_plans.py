@@ -42,6 +42,6 @@ def test_series_fit_shuffles_once(spark, data_dirs):
     from tidecast.operators import trend_seasonal as ts
     from tidecast.plans import forecasting
 
-    rows = forecasting._training(spark, data_dirs["sf0.001"], "2025-12-01")
+    rows = forecasting.training_rows(spark, data_dirs["sf0.001"], "2025-12-01")
     plan = _plan(ts.forecast_trend_seasonal(rows, ["store", "item"], "date", "sales", prepartitioned=True))
     assert plan.count("Exchange") == 1 and "FlatMapGroupsInPandas" in plan

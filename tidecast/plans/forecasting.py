@@ -26,7 +26,8 @@ def _series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_now(spark, data_dir, partition_by=SERIES, num_partitions=shuffle_partitions(spark))
 
 
-def _training(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+    """Current sales with a figure dated before the cutoff, partitioned by series."""
     rows = _series_rows(spark, data_dir).filter(F.col("sales").isNotNull())
     return series.train_rows(rows, "date", cutoff)
 
@@ -34,7 +35,7 @@ def _training(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
 def series_model_table(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                        out_dir: str | None = None) -> DataFrame:
     """Stores each series' fitted settings and coefficients for later forecasting."""
-    model = ts.fit_trend_seasonal(_training(spark, data_dir, cutoff), SERIES, "date", "sales",
+    model = ts.fit_trend_seasonal(training_rows(spark, data_dir, cutoff), SERIES, "date", "sales",
                                   prepartitioned=True)
     path = output_path(spark, "trend_seasonal_model", out_dir)
     sinks.parquet_export(model.withColumn("model_version", F.lit(MODEL_VERSION)), path)
@@ -45,7 +46,7 @@ def series_forecast_30d(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
                         out_dir: str | None = None) -> DataFrame:
     """Every store-item series forecast 30 days past its last training day with a
     95% interval; written as a named table that a rerun replaces."""
-    fc = ts.forecast_trend_seasonal(_training(spark, data_dir, cutoff), SERIES, "date", "sales", horizon,
+    fc = ts.forecast_trend_seasonal(training_rows(spark, data_dir, cutoff), SERIES, "date", "sales", horizon,
                                     prepartitioned=True)
     path = output_path(spark, "series_forecast", out_dir)
     sinks.table_sink(fc, "series_forecast", path)
