@@ -53,7 +53,8 @@ def series_forecast_30d(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
     return spark.read.parquet(path).select("store", "item", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
-def _item_training(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+def _item_training(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """(store-item training rows with a figure, their daily totals per item)."""
     rows = sales_now(spark, data_dir).filter(F.col("sales").isNotNull())
     train = series.train_rows(rows, "date", cutoff)
     return train, aggregate_series(train, ["item"], "date", "sales", count_as=None)
