@@ -46,3 +46,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_dirs, job):
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             assert u == pytest.approx(v, rel=1e-9) if isinstance(u, float) else u == v
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_holdout_accuracy_laws(spark, data_dirs, folder):
+    rows = seasonal.holdout_forecast_accuracy(spark, data_dirs[folder]).collect()
+    assert rows
+    for r in rows:
+        assert r.n > 0 and r.accuracy <= r.stocked and r.mae <= r.rmse + 1e-12
+        assert r.rmse == pytest.approx(r.mse ** 0.5)
+    for r in evaluation.holdout_model_comparison(spark, data_dirs[folder]).collect():
+        assert r.model in ("per_series", "top_down") and r.mae <= r.rmse + 1e-12
