@@ -37,7 +37,7 @@ SETTINGS = {
     "yearly_order": 10, "yearly_period": 365.25,
     "n_changepoints": 25, "changepoint_range": 0.8,
     "changepoint_ridge": 10.0, "seasonality_ridge": 1e-3,
-    "iterations": 8, "max_gap_days": 365,
+    "iterations": 8, "warm_iterations": 4, "max_gap_days": 365,
 }
 
 MODEL_FIELDS = ("n_rows long, first_date date, last_date date, span_days double, y_scale double, "
@@ -62,8 +62,13 @@ def _ridge(a: np.ndarray, b: np.ndarray, penalty: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(lhs, rhs, rcond=None)[0]
 
 
-def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS) -> dict | None:
-    """Fits one series given days since the epoch and values; None below two rows."""
+def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS,
+               warm: dict | None = None) -> dict | None:
+    """Fits one series given days since the epoch and values; None below two rows.
+
+    ``warm`` is an earlier fit of the same series on fewer rows: its
+    seasonality starts the alternation, which then needs fewer rounds.
+    """
     order = np.argsort(days, kind="stable")
     days, y = days[order].astype(float), y[order].astype(float)
     gaps = np.nonzero(np.diff(days) > settings["max_gap_days"])[0]
@@ -98,7 +103,12 @@ def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS) -> di
     s = np.zeros(n)
     gamma = np.zeros(s_mat.shape[1])
     beta = np.zeros(xg.shape[1])
-    for _ in range(settings["iterations"]):
+    rounds = settings["iterations"]
+    if warm is not None and len(warm["weekly"]) == 2 * w_order and len(warm["yearly"]) == 2 * y_order:
+        gamma = np.array(warm["weekly"] + warm["yearly"], dtype=float)
+        s = s_mat @ gamma if s_mat.shape[1] else s
+        rounds = settings["warm_iterations"]
+    for _ in range(rounds):
         beta = _ridge(xg * (1.0 + s)[:, None], ys, pen_g)
         g = xg @ beta
         if s_mat.shape[1] == 0:
@@ -182,11 +192,14 @@ def fit_trend_seasonal_origins(df: DataFrame, keys: Sequence[str], time: str, va
         day = pdf["_day"].to_numpy()
         y = pdf["_y"].to_numpy()
         out = []
+        previous = None
         for origin, cut in cuts:
             seen = day <= cut
-            fit = fit_arrays(day[seen], y[seen], settings)
+            # Origins ascend, so the previous fit saw only earlier rows: a warm start, not a leak.
+            fit = fit_arrays(day[seen], y[seen], settings, warm=previous)
             if fit is not None:
                 out.append(_model_row(tuple(zip(keys, key)), fit, {origin_col: origin}))
+                previous = fit
         return pd.DataFrame(out, columns=cols)
 
     return rows.groupBy(*keys).applyInPandas(fit_group, f"{origin_col} date, " + _schema(df, keys))
