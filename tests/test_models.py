@@ -215,3 +215,18 @@ def test_monte_carlo_from_quotes_estimates(spark, data_dirs):
                                        - 1.6448536269514722 * sigma * math.sqrt(364 / 365))
         assert r.price_quantile == pytest.approx(ref, rel=0.01 + 0.1 * sigma)
         assert r.loss == pytest.approx(r.start_price - r.price_quantile)
+
+
+def test_daily_retrain_sees_rows_between_training_days(spark, data_dirs, scratch):
+    import tempfile
+
+    from tidecast.plans import forecasting
+    from tidecast.plans.common import sales_now
+
+    d = data_dirs["sf0.001"]
+    out = tempfile.mkdtemp(prefix="retrain-", dir=scratch)
+    forecasting.daily_retrain_backtest(spark, d, training_days=["2025-11-30", "2025-12-02"], out_dir=out)
+    stored = spark.read.parquet(out + "/daily_retrain_history")
+    current = sales_now(spark, d).filter("date <= DATE'2025-12-02'")
+    assert stored.count() == current.count()
+    assert stored.filter("date = DATE'2025-12-01'").count() == current.filter("date = DATE'2025-12-01'").count()

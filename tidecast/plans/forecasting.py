@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tidecast.operators import trend_seasonal as ts
 from tidecast.operators.hierarchy import aggregate_series
 from tidecast.plans.common import CUTOFF, SERIES, TRAINING_DAYS, sales_now
 from tidecast.plans.evaluation import training_shares
-from tidecast.plans.sales import append_day
+from tidecast.plans.sales import append_days
 from tidecast.session import output_path, shuffle_partitions
 from tidecast.sources import sinks
 
@@ -102,8 +103,16 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str, training_days: Se
         base = current.filter(F.col("date") <= F.to_date(F.lit(days[0]))).withColumn(
             "load_id", F.lit(0).cast("bigint"))
         sinks.partitioned_sink(base, history, ["load_id"])
-        for load, day in enumerate(days[1:], start=1):
-            append_day(current, history, "date", day, load)
+        later = [date.fromisoformat(d) for d in days[1:]]
+        consecutive = all((b - a).days == 1 for a, b in zip([date.fromisoformat(days[0])] + later, later))
+        if later and consecutive:
+            append_days(current, history, "date", days[1], days[-1], 1)
+        else:
+            # Each load carries every row after the previous training day up to its own.
+            for load, (prev, day) in enumerate(zip(days, days[1:]), start=1):
+                after, upto = F.to_date(F.lit(prev)), F.to_date(F.lit(day))
+                rows = current.filter((F.col("date") > after) & (F.col("date") <= upto))
+                sinks.forecast_history_sink(rows.withColumn("load_id", F.lit(load).cast("bigint")), history, "load_id")
     finally:
         current.unpersist()
     stored = spark.read.parquet(history).filter(F.col("sales").isNotNull())
