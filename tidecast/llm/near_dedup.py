@@ -28,7 +28,7 @@ from tidecast.llm.vectors import hashed_words, mix, slices, windows
 SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 20, 4
-BLOCK = 2000
+BLOCK = 500
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -176,7 +176,8 @@ def _missed_links(checks: DataFrame, percent: int) -> DataFrame:
     probes = members.filter(~F.col("linked")).select(
         "hub", "id", "size", "apart", F.lit(True).alias("probe"), own("n_probes").alias("line"),
         spread("n").alias("column"))
-    return (others.unionByName(probes).groupBy("hub", "line", "column")
+    # Dealt by all three keys, since a bucket's blocks would otherwise follow it to one task.
+    return (others.unionByName(probes).repartition("hub", "line", "column").groupBy("hub", "line", "column")
             .applyInPandas(_block_links(percent), "a long, b long"))
 
 
