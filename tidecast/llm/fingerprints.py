@@ -13,7 +13,7 @@ from tidecast.llm.text import bound, window_hashes, words
 
 SHINGLE_WORDS = 5
 KEPT_PART = 8
-HASH_BITS = 32
+HASH_BITS = 31
 
 
 def _sampled(hashes: Column) -> Column:
@@ -24,12 +24,12 @@ def _sampled(hashes: Column) -> Column:
 
 
 def fingerprint(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Sorted 32-bit hashes of the kept word shingles; empty for a text without words or a missing one.
+    """Sorted 31-bit hashes of the kept word shingles; empty for a text without words or a missing one.
 
     A text with fewer than ``width`` words is one shingle. Every other text keeps at least one hash.
     """
     hashes = bound(words(text), lambda tokens: F.transform(
-        window_hashes(tokens, width), lambda h: F.shiftrightunsigned(h, 64 - HASH_BITS)))
+        window_hashes(tokens, width), lambda h: F.shiftrightunsigned(h, 64 - HASH_BITS).cast("int")))
     return bound(F.sort_array(F.array_distinct(hashes)), _sampled)
 
 

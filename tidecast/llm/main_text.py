@@ -169,6 +169,9 @@ def _blocks(node: Node) -> list[str]:
 def main_text(html: str) -> str:
     """The article of a page: its text blocks joined by an empty line; empty if the page has none."""
     tree = _Tree()
+    last = html.rfind("<")
+    if last >= 0 and ">" not in html[last:] and html[last + 1:last + 2].strip(" \t\n0123456789"):
+        html = html[:last]  # the page breaks off inside a tag
     tree.feed(html)
     tree.close()
     nodes = _ordered(tree.root)

@@ -20,28 +20,55 @@ END_ID = 1
 GROUP_PIECES = 20_000
 CACHED_WORDS = 400_000
 WORD_BATCH = 5_000
+END_MARKS = ".,;:!?*#$%&"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class WordIds:
+    """Token ids of single words, as little-endian bytes; frequent words are tokenised once.
+
+    The vocabulary never joins words across blanks, ignores case, and splits a letter from a symbol after
+    it, so a word's stem and the marks at its end are looked up apart.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    @staticmethod
+    def _split(word: str) -> tuple[str, str]:
+        stem = word.rstrip(END_MARKS)
+        if not stem[-1:].isalpha():
+            return word, ""
+        return (stem.lower() if stem.isascii() else stem), word[len(stem):]
+
+    def of(self, words: list[str]) -> bytes:
+        new = {w: self._split(w) for w in set(words) if w not in self.words}
+        missing = list({p for parts in new.values() for p in parts if p not in self.parts})
+        rare: dict[str, bytes] = {}
+        for at in range(0, len(missing), WORD_BATCH):
+            batch = missing[at:at + WORD_BATCH]
+            for part, code in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+                (self.parts if len(self.parts) < CACHED_WORDS else rare)[part] = np.array(code.ids, "<u4").tobytes()
+        for word, parts in new.items():
+            new[word] = b"".join([self.parts[p] if p in self.parts else rare[p] for p in parts])
+        if len(self.words) < CACHED_WORDS:
+            self.words.update(new)
+        known = self.words
+        return b"".join([known[w] if w in known else new[w] for w in words])
+
+
 def _tokenised(definition: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_str(definition)
-        known: dict[str, bytes] = {}
+        word_ids = WordIds(definition)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                # The vocabulary never joins words across blanks, so each word is tokenised once and looked up.
-                split = [w.decode() for w in (text.as_py() or "").encode().split()]
-                missing = list({w for w in split if w not in known})
-                rare: dict[str, bytes] = {}
-                for at in range(0, len(missing), WORD_BATCH):
-                    part = missing[at:at + WORD_BATCH]
-                    for word, code in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                        (known if len(known) < CACHED_WORDS else rare)[word] = np.array(code.ids, "<u4").tobytes()
-                ids = b"".join([known.get(w) or rare.get(w, b"") for w in split]) + end
+                ids = word_ids.of([w.decode() for w in (text.as_py() or "").encode().split()]) + end
                 rows += [(doc_id, k, at // 4, len(cut := ids[at:at + 4 * size]) // 4, zlib.crc32(cut))
                          for k, at in enumerate(range(0, len(ids), 4 * size))]
             columns = list(zip(*rows)) or [()] * 5
@@ -82,62 +109,59 @@ def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
     return bins
 
 
-def _exchange(item: int, lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, source: int) -> bool:
-    """Move ``item`` out of ``source``, or swap it for one or two shorter documents; False if nothing fits.
+def _exchange(item: int, lengths: np.ndarray, bins: np.ndarray, room: np.ndarray) -> bool:
+    """Move ``item`` to another underfull bin, or swap it for one or two shorter documents there.
 
-    Each step makes the fuller bin fuller still, so the sum of squared fills grows.
+    Only exchanges that raise the sum of squared fills count; the one that fills the other bin most is
+    made. False if there is none.
     """
-    need = int(lengths[item])
-    others = np.flatnonzero((room > 0) & (np.arange(len(room)) != source))
-    fitting = others[room[others] >= need]
-    if len(fitting):
-        target, back = int(fitting[np.argmin(room[fitting])]), []
+    source, need = bins[item], int(lengths[item])
+    usable = np.flatnonzero((room[bins] > 0) & (bins != source))
+
+    def best(gain: np.ndarray, target: np.ndarray) -> int:
+        fits = (gain > 0) & (gain <= room[target]) & (gain > room[target] - room[source])
+        found = np.flatnonzero(fits)
+        return int(found[np.argmin(room[target[found]] - gain[found])]) if len(found) else -1
+
+    back: list[int] = []
+    if (k := best(np.full(len(usable), need), bins[usable])) >= 0:
+        target = bins[usable[k]]
+    elif (k := best(need - lengths[usable], bins[usable])) >= 0:
+        target, back = bins[usable[k]], [int(usable[k])]
     else:
-        usable = np.flatnonzero((room[bins] > 0) & (bins != source) & (lengths < need))
-        gain = need - lengths[usable]
-        single = np.flatnonzero(gain <= room[bins[usable]])
-        if len(single):
-            best = usable[single[np.argmax(gain[single])]]
-            target, back = int(bins[best]), [int(best)]
+        order = usable[np.argsort(bins[usable], kind="stable")]
+        most = int(np.bincount(bins[order]).max()) if len(order) else 0
+        for gap in range(1, most):
+            left, right = order[:-gap], order[gap:]
+            together = bins[left] == bins[right]
+            left, right = left[together], right[together]
+            if (k := best(need - lengths[left] - lengths[right], bins[left])) >= 0:
+                target, back = bins[left[k]], [int(left[k]), int(right[k])]
+                break
         else:
-            order = usable[np.lexsort((lengths[usable], bins[usable]))]
-            target, back, most = -1, [], 0
-            for gap in range(1, int(np.bincount(bins[order]).max()) if len(order) else 0):
-                left, right = order[:-gap], order[gap:]
-                gain = need - lengths[left] - lengths[right]
-                found = np.flatnonzero((bins[left] == bins[right]) & (gain > most) & (gain <= room[bins[left]]))
-                if len(found):
-                    k = found[np.argmax(gain[found])]
-                    target, back, most = int(bins[left[k]]), [int(left[k]), int(right[k])], int(gain[k])
-            if target < 0:
-                return False
-    returned = int(lengths[back].sum()) if back else 0
+            return False
+    gain = need - int(lengths[back].sum())
     bins[item], bins[back] = target, source
-    room[target] -= need - returned
-    room[source] += need - returned
+    room[target] -= gain
+    room[source] += gain
     return True
 
 
 def local_search(lengths: np.ndarray, bins: np.ndarray, size: int) -> np.ndarray:
-    """Empty the least filled bin into the others by moves and swaps, again and again, while that works.
+    """Fill bins by exchanges between underfull ones, the emptiest first, until bins become empty.
 
-    Stops when no fewer bins can hold the total, or when no exchange is left for the least filled bin.
+    Stops when no fewer bins could hold all documents, or when no exchange is left.
     """
     bins = bins.copy()
-    room = size - np.bincount(bins, weights=lengths).astype(np.int64) if len(lengths) else np.empty(0, np.int64)
-    fewest = -(-int(lengths.sum()) // size)
+    if not len(lengths):
+        return bins
+    room = size - np.bincount(bins, weights=lengths).astype(np.int64)
+    fewest = max(-(-int(lengths.sum()) // size), int((2 * lengths > size).sum()))
     while np.count_nonzero(room < size) > fewest:
-        before = bins.copy()
-        source = int(np.argmax(np.where(room < size, room, -1)))
-        moved = True
-        while moved and room[source] < size:
-            own = np.flatnonzero(bins == source)
-            closed = np.where(room == size, 0, room)  # empty bins stay empty
-            closed[source] = room[source]
-            moved = any(_exchange(int(i), lengths, bins, closed, source) for i in own[np.argsort(-lengths[own])])
-            room = np.where(room == size, size, closed)
-        if room[source] < size:
-            return before
+        underfull = np.flatnonzero(room[bins] > 0)
+        by_fill = underfull[np.lexsort((-lengths[underfull], -room[bins[underfull]]))]
+        if not any(_exchange(int(item), lengths, bins, room) for item in by_fill):
+            break
     return bins
 
 
