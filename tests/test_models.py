@@ -178,11 +178,40 @@ def test_model_selection_picks_lowest_rmse(spark, data_dirs):
         assert chosen[key][0] == best[1] and chosen[key][1] == pytest.approx(best[0])
 
 
-def test_two_rows_always_forecast_even_across_a_long_gap():
-    fit = ts.fit_arrays(np.array([0.0, 20000.0]), np.array([3.0, 5.0]))
-    assert fit is not None and fit["n_rows"] == 2
-    trimmed = ts.fit_arrays(np.array([0.0, 20000.0, 20001.0, 20002.0]), np.array([3.0, 5.0, 6.0, 7.0]))
-    assert trimmed["n_rows"] == 3
+def test_every_row_counts_and_both_seasons_are_fitted():
+    fit = ts.fit_arrays(np.array([0.0, 20000.0, 20001.0, 20002.0]), np.array([3.0, 5.0, 6.0, 7.0]))
+    assert fit["n_rows"] == 4 and len(fit["weekly"]) == 6 and len(fit["yearly"]) == 20
+    assert ts.fit_arrays(np.array([0.0, 20000.0]), np.array([3.0, 5.0]))["n_rows"] == 2
+
+
+def test_one_misdated_row_barely_moves_the_forecast(spark):
+    t = np.arange(3 * 365)
+    rows = [(1, EPOCH, 60.0)] + [(1, EPOCH + dt.timedelta(days=int(18000 + i)), float(planted(i))) for i in t]
+    df = spark.createDataFrame(rows, "k long, date date, y double")
+    fc = ts.forecast_trend_seasonal(df, ["k"], "date", "y", 30).orderBy("ds").collect()
+    assert np.abs(np.array([r.yhat for r in fc]) / planted(np.arange(3 * 365, 3 * 365 + 30)) - 1).max() < 0.03
+
+
+def test_a_day_refitted_alone_equals_the_same_day_in_a_list(planted_df):
+    df, start, n = planted_df
+    days = [(EPOCH + dt.timedelta(days=start + n - k)).isoformat() for k in (3, 2, 1)]
+    listed = {r.training_date: r for r in ts.fit_trend_seasonal_origins(df, ["k"], "date", "y", days).collect() if r.k == 1}
+    alone = ts.fit_trend_seasonal_origins(df, ["k"], "date", "y", days[-1:]).filter("k = 1").first()
+    assert listed[alone.training_date] == alone
+
+
+def test_two_row_series_have_no_seasonal_index_deviation(spark):
+    draw = np.random.default_rng(4)
+    rows = [(k, EPOCH + dt.timedelta(days=int(d)), float(draw.integers(1, 200)))
+            for k in range(200) for d in draw.choice(np.arange(18600, 20400), 2, replace=False)]
+    df = spark.createDataFrame(rows, "k long, date date, y double")
+    model = si.fit_seasonal_index(si.seasonal_cells(df, ["k"], "date", "y"), ["k"]).collect()
+    assert len(model) == 200 and max(r.resid_sd for r in model) < 1e-7
+
+
+def test_a_steep_instrument_does_not_fail_the_others(spark):
+    steep = _params(spark).limit(1).union(spark.createDataFrame([(9, 1e6, 60.0, 0.5, 365, 500)], _params(spark).schema))
+    assert {r.instrument_id for r in montecarlo.monte_carlo_var(steep).collect()} == {1, 9}
 
 
 def test_monte_carlo_approximate_quantile_is_close(spark):

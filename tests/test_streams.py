@@ -85,8 +85,11 @@ def test_reforecast_equals_batch_backtest(spark, data_dirs, landing):
     got = forecast.stream_reforecast(spark, landing["folder"], w + "/h", w + "/c", w + "/f", w + "/ckpt", days,
                                      files_per_trigger=40)
     cur = current_sales(spark.read.parquet(data_dirs["odd"] + "/daily_sales.parquet")).filter("sales IS NOT NULL")
+    # Every sale day that arrived from the first training day on is refitted too.
+    arrived = spark.read.parquet(data_dirs["odd"] + "/daily_sales.parquet").select("date").distinct().collect()
+    every = sorted({*days, *(r.date.isoformat() for r in arrived if r.date and r.date.isoformat() >= min(days))})
     want = {(r.training_date, r.store, r.item): r.yhat for r in
-            si.seasonal_index_backtest(cur, ["store", "item"], "date", "sales", days).collect()}
+            si.seasonal_index_backtest(cur, ["store", "item"], "date", "sales", every).collect()}
     have = {(r.training_date, r.store, r.item): r.yhat for r in got.collect()}
     assert want.keys() == have.keys()
     assert all(have[k] == pytest.approx(want[k], rel=1e-9) for k in want)

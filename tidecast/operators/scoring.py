@@ -67,13 +67,17 @@ def classifier_pipeline(label: str = "y") -> Pipeline:
     ])
 
 
-def holdout_flag(key: str, percent: int = 20) -> F.Column:
+# Share of the contacts kept out of training to measure the classifier.
+HOLDOUT_PERCENT = 20
+
+
+def holdout_flag(key: str, percent: int = HOLDOUT_PERCENT) -> F.Column:
     """A stable holdout assignment from a hash of the key, independent of partitioning."""
     return F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(100)) < percent
 
 
 def train_classifier(contacts: DataFrame, key: str = "contact_id", label: str = "y",
-                     holdout_percent: int = 20) -> tuple[PipelineModel, float]:
+                     holdout_percent: int = HOLDOUT_PERCENT) -> tuple[PipelineModel, float]:
     """Fits on the rows outside the hash holdout and returns the model and holdout AUC."""
     rows = _model_input(conform(contacts, [key, label]))
     flag = holdout_flag(key, holdout_percent)

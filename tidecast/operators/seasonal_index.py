@@ -9,8 +9,9 @@ For a series with fit rows (t, y), t being days since 1970-01-01:
 * the interval is ``yhat -/+ z * sd`` with ``sd`` the population standard
   deviation of the residuals ``y - g*w*m``.
 
-Every quantity is a function of a few sums over the rows of each
-(series, weekday, month) cell: n, sum t, sum t^2, sum y, sum y^2 and sum t*y.
+Every quantity is a function of a few statistics of each (series, weekday,
+month) cell: n and the means, variances and covariance of t and y. Centred
+moments keep their precision where sums of squares of raw days would cancel.
 The rows are therefore reduced to at most 84 cells per series by a partially
 aggregated ``groupBy`` before anything is shuffled, and the fit works on the
 cells only. Cells are additive, which makes a rolling-origin backtest cheap:
@@ -31,7 +32,9 @@ from tidecast.functions.calendar import days_since_epoch, weekday_mon0
 # Two-sided 95% normal quantile, the width of a nominal 95% interval.
 Z95 = 1.959963984540054
 
-_STATS = ("n", "st", "stt", "sy", "syy", "sty")
+ROUNDING = 1e-13
+
+_STATS = ("n", "mt", "my", "vt", "vy", "cty")
 
 
 def _date_array(days: Sequence[date | str]) -> Column:
@@ -58,16 +61,28 @@ def seasonal_cells(df: DataFrame, keys: Sequence[str], time: str, value: str,
                    .filter(F.col("_bucket").isNotNull())
         group.append("_bucket")
     cells = rows.groupBy(*group, "_wd", "_mo").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("_t").alias("st"), F.sum(F.col("_t") * F.col("_t")).alias("stt"),
-        F.sum("_y").alias("sy"), F.sum(F.col("_y") * F.col("_y")).alias("syy"),
-        F.sum(F.col("_t") * F.col("_y")).alias("sty"),
+        F.count(F.lit(1)).cast("double").alias("n"), F.avg("_t").alias("mt"), F.avg("_y").alias("my"),
+        F.var_pop("_t").alias("vt"), F.var_pop("_y").alias("vy"), F.covar_pop("_t", "_y").alias("cty"),
         F.max("_d").alias("last_date"))
     if not origins:
         return cells
     spread = cells.withColumn(origin_col, F.explode(F.filter(arr, lambda o: o >= F.col("_bucket"))))
-    return spread.groupBy(origin_col, *keys, "_wd", "_mo").agg(
-        *[F.sum(s).alias(s) for s in _STATS], F.max("last_date").alias("last_date"))
+    same = [origin_col, *keys, "_wd", "_mo"]
+    parts = spread.groupBy(*same).agg(F.sort_array(F.collect_list(F.struct(*_STATS))).alias("_p"),
+                                      F.max("last_date").alias("last_date"))
+
+    def total(part) -> Column:
+        return F.aggregate("_p", F.lit(0.0), lambda acc, x: acc + x["n"] * part(x))
+
+    parts = parts.withColumn("n", total(lambda x: F.lit(1.0)))
+    parts = parts.withColumn("mt", total(lambda x: x["mt"]) / F.col("n")).withColumn(
+        "my", total(lambda x: x["my"]) / F.col("n"))
+    mt, my = F.col("mt"), F.col("my")
+    return parts.select(
+        *same, "last_date", "n", "mt", "my",
+        (total(lambda x: x["vt"] + (x["mt"] - mt) * (x["mt"] - mt)) / F.col("n")).alias("vt"),
+        (total(lambda x: x["vy"] + (x["my"] - my) * (x["my"] - my)) / F.col("n")).alias("vy"),
+        (total(lambda x: x["cty"] + (x["mt"] - mt) * (x["my"] - my)) / F.col("n")).alias("cty"))
 
 
 def fit_seasonal_index(cells: DataFrame, keys: Sequence[str], min_rows: int = 2) -> DataFrame:
@@ -79,23 +94,28 @@ def fit_seasonal_index(cells: DataFrame, keys: Sequence[str], min_rows: int = 2)
     ws = Window.partitionBy(*keys)
     wd = Window.partitionBy(*keys, "_wd")
     wm = Window.partitionBy(*keys, "_mo")
-    c = cells
-    for s in ("n", "st", "stt", "sy", "sty"):
-        c = c.withColumn("_" + s.upper(), F.sum(s).over(ws))
-    den = F.col("_N") * F.col("_STT") - F.col("_ST") * F.col("_ST")
-    c = c.withColumn("_b", F.try_divide(F.col("_N") * F.col("_STY") - F.col("_ST") * F.col("_SY"), den))
-    c = c.withColumn("_a", (F.col("_SY") - F.col("_b") * F.col("_ST")) / F.col("_N"))
-    a, b = F.col("_a"), F.col("_b")
-    c = c.withColumn("_g", a * F.col("n") + b * F.col("st"))
-    c = c.withColumn("_w", F.coalesce(F.try_divide(F.sum("sy").over(wd), F.sum("_g").over(wd)), F.lit(1.0)))
-    c = c.withColumn("_gw", F.col("_g") * F.col("_w"))
-    c = c.withColumn("_m", F.coalesce(F.try_divide(F.sum("sy").over(wm), F.sum("_gw").over(wm)), F.lit(1.0)))
+    n, mt, my, vt, vy, cty = (F.col(s) for s in _STATS)
+    c = cells.withColumn("_N", F.sum("n").over(ws))
+    c = c.withColumn("_MT", F.sum(n * mt).over(ws) / F.col("_N")).withColumn(
+        "_MY", F.sum(n * my).over(ws) / F.col("_N"))
+    dt, dy = mt - F.col("_MT"), my - F.col("_MY")
+    c = c.withColumn("_b", F.try_divide(F.sum(n * (cty + dt * dy)).over(ws), F.sum(n * (vt + dt * dt)).over(ws)))
+    b = F.col("_b")
+    c = c.withColumn("_a", F.col("_MY") - b * F.col("_MT")).withColumn("_g", F.col("_MY") + b * dt)
+    g = F.col("_g")
+    c = c.withColumn("_w", F.coalesce(F.try_divide(F.sum(n * my).over(wd), F.sum(n * g).over(wd)), F.lit(1.0)))
+    c = c.withColumn("_m", F.coalesce(F.try_divide(F.sum(n * my).over(wm), F.sum(n * g * F.col("_w")).over(wm)),
+                                      F.lit(1.0)))
     k = F.col("_w") * F.col("_m")
-    n, st, stt, sy, syy, sty = (F.col(s) for s in _STATS)
-    c = c.withColumn("_sr", sy - k * F.col("_g")).withColumn(
-        "_srr", syy - F.lit(2.0) * k * (a * sy + b * sty) + k * k * (a * a * n + F.lit(2.0) * a * b * st + b * b * stt))
+    c = c.withColumn("_r", my - k * g)
+    c = c.withColumn("_R", F.sum(n * F.col("_r")).over(ws) / F.col("_N"))
+    within = vy - F.lit(2.0) * k * b * cty + k * k * b * b * vt
+    # What is left of an exact fit is rounding error of the variance.
+    within = F.when(within <= ROUNDING * vy, F.lit(0.0)).otherwise(within)
+    c = c.withColumn("_rr", n * within
+                     + n * (F.col("_r") - F.col("_R")) * (F.col("_r") - F.col("_R")))
     nn = F.first("_N")
-    var = F.sum("_srr") / nn - F.pow(F.sum("_sr") / nn, 2)
+    var = F.sum("_rr") / nn
     model = c.groupBy(*keys).agg(
         nn.cast("bigint").alias("n_rows"), F.max("last_date").alias("last_date"),
         F.first("_a").alias("intercept"), F.first("_b").alias("slope"),

@@ -4,9 +4,8 @@ The model follows the shape of Taylor and Letham, "Forecasting at Scale"
 (2018): ``y = g(t) * (1 + s(t))`` with a piecewise-linear trend ``g`` whose
 slope may change at up to 25 changepoints placed over the first 80% of the
 history, and a seasonality ``s`` made of Fourier terms of order 3 for the
-week and order 10 for the year (each only when the history is long enough to
-see two full periods). There is no daily term. Time is scaled to [0, 1] over
-the history and values by their largest magnitude. Trend and seasonality are
+week and order 10 for the year. There is no daily term. Time is measured in
+years from the median day and values are scaled by their largest magnitude. Trend and seasonality are
 linear given each other, so they are fitted by alternating ridge-penalized
 least squares. The interval is ``yhat -/+ z * sd`` of the residuals.
 
@@ -36,11 +35,12 @@ SETTINGS = {
     "weekly_order": 3, "weekly_period": 7.0,
     "yearly_order": 10, "yearly_period": 365.25,
     "n_changepoints": 25, "changepoint_range": 0.8,
-    "changepoint_ridge": 10.0, "seasonality_ridge": 1e-3,
-    "iterations": 8, "warm_iterations": 4, "max_gap_days": 365,
+    "changepoint_ridge": 100.0, "weekly_ridge": 1e-3, "yearly_ridge": 1.0,
+    "tolerance": 1e-5,
 }
+DAYS_PER_YEAR = 365.25
 
-MODEL_FIELDS = ("n_rows long, first_date date, last_date date, span_days double, y_scale double, "
+MODEL_FIELDS = ("n_rows long, first_date date, last_date date, centre_date date, y_scale double, "
                 "changepoints array<double>, trend array<double>, weekly array<double>, "
                 "yearly array<double>, resid_sd double")
 
@@ -62,66 +62,46 @@ def _ridge(a: np.ndarray, b: np.ndarray, penalty: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(lhs, rhs, rcond=None)[0]
 
 
-def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS,
-               warm: dict | None = None) -> dict | None:
+def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS) -> dict | None:
     """Fits one series given days since the epoch and values; None below two rows.
 
-    ``warm`` is an earlier fit of the same series on fewer rows: its
-    seasonality starts the alternation, which then needs fewer rounds.
+    Every row counts and both seasonalities are always fitted; the yearly one is held back by a fixed
+    penalty, so that short histories do not overfit it. Trend and seasonality are fitted in turn until the
+    fitted values settle. Time runs in years from the median day, so one misdated record cannot flatten
+    the trend.
     """
     order = np.argsort(days, kind="stable")
     days, y = days[order].astype(float), y[order].astype(float)
-    gaps = np.nonzero(np.diff(days) > settings["max_gap_days"])[0]
-    if len(gaps) and len(days) - (gaps[-1] + 1) >= 2:
-        # History before a gap longer than a year belongs to another regime
-        # (or is a misdated record); fit the recent stretch when it can carry a fit.
-        start = gaps[-1] + 1
-        days, y = days[start:], y[start:]
     n = len(y)
     if n < 2:
         return None
-    d0 = days[0]
-    span = max(days[-1] - d0, 1.0)
-    tau = (days - d0) / span
+    centre = float(np.floor(np.median(days)))
+    tau = (days - centre) / DAYS_PER_YEAR
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
     hist = int(np.floor(n * settings["changepoint_range"]))
     n_cp = min(settings["n_changepoints"], max(hist - 1, 0))
-    if n_cp > 0:
-        idx = np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:]
-        cps = np.unique(tau[idx])
-        cps = cps[(cps > 0) & (cps < 1)]
-    else:
-        cps = np.zeros(0)
+    cps = np.unique(tau[np.linspace(0, max(hist - 1, 0), n_cp + 1).round().astype(int)[1:]])
+    cps = cps[(cps > tau[0]) & (cps < tau[-1])]
     xg = np.column_stack([np.ones(n), tau, np.maximum(tau[:, None] - cps[None, :], 0.0)])
-    w_order = settings["weekly_order"] if span >= 2 * settings["weekly_period"] else 0
-    y_order = settings["yearly_order"] if span >= 2 * settings["yearly_period"] else 0
-    s_mat = np.hstack([_fourier(days, settings["weekly_period"], w_order),
-                       _fourier(days, settings["yearly_period"], y_order)])
+    weekly, yearly = 2 * settings["weekly_order"], 2 * settings["yearly_order"]
+    s_mat = np.hstack([_fourier(days, settings["weekly_period"], settings["weekly_order"]),
+                       _fourier(days, settings["yearly_period"], settings["yearly_order"])])
     pen_g = np.concatenate([[1e-9, 1e-9], np.full(len(cps), settings["changepoint_ridge"])])
-    pen_s = np.full(s_mat.shape[1], settings["seasonality_ridge"])
-    s = np.zeros(n)
-    gamma = np.zeros(s_mat.shape[1])
-    beta = np.zeros(xg.shape[1])
-    rounds = settings["iterations"]
-    if warm is not None and len(warm["weekly"]) == 2 * w_order and len(warm["yearly"]) == 2 * y_order:
-        gamma = np.array(warm["weekly"] + warm["yearly"], dtype=float)
-        s = s_mat @ gamma if s_mat.shape[1] else s
-        rounds = settings["warm_iterations"]
-    for _ in range(rounds):
+    pen_s = np.concatenate([np.full(weekly, settings["weekly_ridge"]), np.full(yearly, settings["yearly_ridge"])])
+    s, fitted = np.zeros(n), np.full(n, np.inf)
+    while True:
         beta = _ridge(xg * (1.0 + s)[:, None], ys, pen_g)
         g = xg @ beta
-        if s_mat.shape[1] == 0:
-            break
         gamma = _ridge(s_mat * g[:, None], ys - g, pen_s)
         s = s_mat @ gamma
-    g = xg @ beta
-    fitted = g * (1.0 + s)
-    resid_sd = float(np.std(ys - fitted)) * scale
-    return {"n_rows": n, "first_day": int(d0), "last_day": int(days[-1]), "span_days": float(span),
+        before, fitted = fitted, g * (1.0 + s)
+        if not np.max(np.abs(fitted - before)) > settings["tolerance"]:
+            break
+    return {"n_rows": n, "first_day": int(days[0]), "last_day": int(days[-1]), "centre_day": int(centre),
             "y_scale": scale, "changepoints": cps.tolist(), "trend": beta.tolist(),
-            "weekly": gamma[: 2 * w_order].tolist(), "yearly": gamma[2 * w_order:].tolist(),
-            "resid_sd": resid_sd}
+            "weekly": gamma[:weekly].tolist(), "yearly": gamma[weekly:].tolist(),
+            "resid_sd": float(np.std(ys - fitted)) * scale}
 
 
 def _model_row(keys: tuple, fit: dict, extra: dict | None = None) -> dict:
@@ -129,6 +109,7 @@ def _model_row(keys: tuple, fit: dict, extra: dict | None = None) -> dict:
     row = dict(zip(fit.keys(), fit.values()))
     row["first_date"] = date.fromordinal(epoch + row.pop("first_day"))
     row["last_date"] = date.fromordinal(epoch + row.pop("last_day"))
+    row["centre_date"] = date.fromordinal(epoch + row.pop("centre_day"))
     out = dict(keys)
     if extra:
         out.update(extra)
@@ -192,14 +173,11 @@ def fit_trend_seasonal_origins(df: DataFrame, keys: Sequence[str], time: str, va
         day = pdf["_day"].to_numpy()
         y = pdf["_y"].to_numpy()
         out = []
-        previous = None
         for origin, cut in cuts:
             seen = day <= cut
-            # Origins ascend, so the previous fit saw only earlier rows: a warm start, not a leak.
-            fit = fit_arrays(day[seen], y[seen], settings, warm=previous)
+            fit = fit_arrays(day[seen], y[seen], settings)
             if fit is not None:
                 out.append(_model_row(tuple(zip(keys, key)), fit, {origin_col: origin}))
-                previous = fit
         return pd.DataFrame(out, columns=cols)
 
     return rows.groupBy(*keys).applyInPandas(fit_group, f"{origin_col} date, " + _schema(df, keys))
@@ -208,7 +186,7 @@ def fit_trend_seasonal_origins(df: DataFrame, keys: Sequence[str], time: str, va
 def trend_seasonal_value(ds: Column, settings: dict = SETTINGS) -> Column:
     """``y_scale * g * (1 + s)`` at day ``ds`` from the model columns in scope."""
     day = days_since_epoch(ds).cast("double")
-    tau = (day - days_since_epoch("first_date").cast("double")) / F.col("span_days")
+    tau = (day - days_since_epoch("centre_date").cast("double")) / F.lit(DAYS_PER_YEAR)
     trend = F.col("trend")
     hinge = F.aggregate(
         F.sequence(F.lit(0), F.size("changepoints") - 1), F.lit(0.0),

@@ -102,11 +102,11 @@ def daily_forecast_evaluation(spark: SparkSession, data_dir: str, out_dir: str |
     """Writes the forecasts-with-actuals table and the per-training-day metrics table."""
     pairs = _daily_pairs(spark, data_dir).select(
         "ds", "training_date", "store", "item", "yhat_lower", "yhat_upper", "yhat", "y")
-    pairs_path = output_path(spark, "daily_forecasts_with_actuals", out_dir)
+    pairs_path = output_path(spark, "daily_forecasts_with_actuals", out_dir, data_dir)
     sinks.partitioned_sink(pairs, pairs_path, ["training_date"])
     stored = spark.read.parquet(pairs_path)
     report = metrics.coverage(stored, ["training_date"], with_mae=True)
-    report_path = output_path(spark, "daily_forecast_metrics", out_dir)
+    report_path = output_path(spark, "daily_forecast_metrics", out_dir, data_dir)
     sinks.parquet_export(report, report_path)
     return spark.read.parquet(report_path).select("training_date", "n", "accuracy", "stocked", "mae")
 
@@ -202,9 +202,9 @@ def holdout_model_comparison(spark: SparkSession, data_dir: str, cutoff: str = C
     """Scores the stored per-series and allocated top-down forecasts per series
     against the holdout actuals; writes the overview and the metrics table."""
     overview = forecast_overview(spark, data_dir, cutoff)
-    sinks.parquet_export(overview, output_path(spark, "holdout_overview", out_dir))
+    sinks.parquet_export(overview, output_path(spark, "holdout_overview", out_dir, data_dir))
     result = _candidate_metrics(spark, data_dir, cutoff, training_date, cutoff)
-    path = output_path(spark, "holdout_model_metrics", out_dir)
+    path = output_path(spark, "holdout_model_metrics", out_dir, data_dir)
     sinks.parquet_export(result, path)
     return spark.read.parquet(path).select("store", "item", "model", "n", "mse", "rmse", "mae")
 

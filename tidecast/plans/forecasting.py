@@ -38,7 +38,7 @@ def series_model_table(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     """Stores each series' fitted settings and coefficients for later forecasting."""
     model = ts.fit_trend_seasonal(training_rows(spark, data_dir, cutoff), SERIES, "date", "sales",
                                   prepartitioned=True)
-    path = output_path(spark, "trend_seasonal_model", out_dir)
+    path = output_path(spark, "trend_seasonal_model", out_dir, data_dir)
     sinks.parquet_export(model.withColumn("model_version", F.lit(MODEL_VERSION)), path)
     return spark.read.parquet(path)
 
@@ -49,7 +49,7 @@ def series_forecast_30d(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
     95% interval; written as a named table that a rerun replaces."""
     fc = ts.forecast_trend_seasonal(training_rows(spark, data_dir, cutoff), SERIES, "date", "sales", horizon,
                                     prepartitioned=True)
-    path = output_path(spark, "series_forecast", out_dir)
+    path = output_path(spark, "series_forecast", out_dir, data_dir)
     sinks.table_sink(fc, "series_forecast", path)
     return spark.read.parquet(path).select("store", "item", "ds", "yhat", "yhat_lower", "yhat_upper")
 
@@ -75,15 +75,15 @@ def top_down_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     forecasts, the shares and the allocated forecasts."""
     train, items = _item_training(spark, data_dir, cutoff)
     item_fc = ts.forecast_trend_seasonal(items, ["item"], "date", "sales", horizon)
-    item_path = output_path(spark, "item_forecast", out_dir)
+    item_path = output_path(spark, "item_forecast", out_dir, data_dir)
     sinks.parquet_export(item_fc, item_path)
     shares = training_shares(train, cutoff)
-    share_path = output_path(spark, "item_store_shares", out_dir)
+    share_path = output_path(spark, "item_store_shares", out_dir, data_dir)
     sinks.parquet_export(shares, share_path)
     alloc = (spark.read.parquet(item_path).join(spark.read.parquet(share_path).select("item", "store", "ratio"),
                                                 "item", "inner")
              .select("store", "item", "ds", (F.col("yhat") * F.col("ratio")).alias("yhat")))
-    alloc_path = output_path(spark, "top_down_forecast", out_dir)
+    alloc_path = output_path(spark, "top_down_forecast", out_dir, data_dir)
     sinks.parquet_export(alloc, alloc_path)
     return spark.read.parquet(alloc_path).select("store", "item", "ds", "yhat")
 
@@ -97,7 +97,7 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str, training_days: Se
     only its days), with the data and model version of each day beside them.
     """
     days = sorted(str(d) for d in training_days)
-    history = output_path(spark, "daily_retrain_history", out_dir)
+    history = output_path(spark, "daily_retrain_history", out_dir, data_dir)
     current = sales_now(spark, data_dir).select("date", "store", "item", "sales").persist()
     try:
         base = current.filter(F.col("date") <= F.to_date(F.lit(days[0]))).withColumn(
@@ -116,19 +116,18 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str, training_days: Se
     finally:
         current.unpersist()
     stored = spark.read.parquet(history).filter(F.col("sales").isNotNull())
-    model = ts.fit_trend_seasonal_origins(stored, SERIES, "date", "sales", days)
+    models = output_path(spark, "daily_retrain_models", out_dir, data_dir)
+    sinks.forecast_history_sink(ts.fit_trend_seasonal_origins(stored, SERIES, "date", "sales", days), models,
+                                "training_date", days)
+    model = sinks.stored_history(spark, models, days, "last_date")
     fc = ts.forecast_from_trend_model(model, SERIES, 1, start=F.date_add(F.col("training_date"), 1),
                                       extra=["training_date"])
-    path = output_path(spark, "daily_forecast_history", out_dir)
-    sinks.forecast_history_sink(fc, path, "training_date")
-    versions = (stored.select("load_id").distinct()
-                .withColumn("training_date", F.element_at(F.array(*[F.lit(d).cast("date") for d in days]),
-                                                          (F.col("load_id") + 1).cast("int")))
-                .select("training_date", F.col("load_id").alias("data_version"),
-                        F.lit(MODEL_VERSION).alias("model_version")))
-    sinks.parquet_export(versions, output_path(spark, "daily_retrain_versions", out_dir))
-    keep = [F.lit(d).cast("date") for d in days]
-    return (spark.read.parquet(path).filter(F.col("training_date").isin(*keep))
+    path = output_path(spark, "daily_forecast_history", out_dir, data_dir)
+    sinks.forecast_history_sink(fc, path, "training_date", days)
+    versions = spark.createDataFrame(list(enumerate(days)), "data_version long, day string").select(
+        F.col("day").cast("date").alias("training_date"), "data_version", F.lit(MODEL_VERSION).alias("model_version"))
+    sinks.parquet_export(versions, output_path(spark, "daily_retrain_versions", out_dir, data_dir))
+    return (sinks.stored_history(spark, path, days)
             .select("training_date", "store", "item", "ds", "yhat", "yhat_lower", "yhat_upper"))
 
 

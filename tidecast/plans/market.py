@@ -11,8 +11,6 @@ from tidecast.sources import sinks
 from tidecast.sources.tables import read_table
 
 
-# Widest factor matrix built; the long form has no such limit.
-MAX_MATRIX_COLUMNS = 2000
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +46,14 @@ def quotes_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     parallel), reports held tickers without quotes, fills business days and saves
     the filled quotes table."""
     holdings = read_table(spark, data_dir, "holdings")
-    sinks.table_sink(holdings.dropDuplicates(), "portfolio", output_path(spark, "portfolio", out_dir))
+    sinks.table_sink(holdings.dropDuplicates(), "portfolio", output_path(spark, "portfolio", out_dir, data_dir))
     held = holdings.select("ticker").distinct()
     q = quotes(spark, data_dir)
     fetched = q.join(held, "ticker", "left_semi")
     missing = held.join(q.select("ticker").distinct(), "ticker", "left_anti")
     sinks.parquet_export(missing.withColumn("reason", F.lit("no quotes")),
-                         output_path(spark, "quotes_missing_tickers", out_dir))
-    path = output_path(spark, "quotes_filled", out_dir)
+                         output_path(spark, "quotes_missing_tickers", out_dir, data_dir))
+    path = output_path(spark, "quotes_filled", out_dir, data_dir)
     sinks.table_sink(market.business_day_fill(fetched), "quotes_filled", path)
     return spark.read.parquet(path).select("ticker", "date", "open", "high", "low", "close", "volume")
 
@@ -68,10 +66,7 @@ def factor_returns(spark: SparkSession, data_dir: str, inverted: bool = False) -
 def factor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned closes, one row per calendar day and one column per held quoted ticker."""
     filled = held_filled_quotes(spark, data_dir)
-    tickers = filled.select("ticker").distinct().orderBy("ticker").limit(MAX_MATRIX_COLUMNS + 1)
-    names = [r["ticker"] for r in tickers.collect()]
-    if len(names) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"more than {MAX_MATRIX_COLUMNS} tickers: use the long form (factor_returns)")
+    names = [r["ticker"] for r in filled.select("ticker").distinct().orderBy("ticker").collect()]
     return market.factor_matrix(filled, names)
 
 
@@ -81,7 +76,7 @@ def ticker_returns_table(spark: SparkSession, data_dir: str, out_dir: str | None
     filled = held_filled_quotes(spark, data_dir)
     rets = market.log_returns(filled.select("ticker", "date", "close"), ["ticker"], "date", "close")
     rets = market.restrict_to_calendar(rets, filled.select("date"))
-    path = output_path(spark, "ticker_returns", out_dir)
+    path = output_path(spark, "ticker_returns", out_dir, data_dir)
     sinks.table_sink(rets.select("date", "ticker", "return"), "ticker_returns", path)
     return spark.read.parquet(path).select("date", "ticker", "return")
 

@@ -24,7 +24,7 @@ def sales_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     arrival, so late rows replace earlier figures, earlier arrivals never win,
     re-deliveries change nothing and replaying a batch is a no-op.
     """
-    path = output_path(spark, "sales_current", out_dir)
+    path = output_path(spark, "sales_current", out_dir, data_dir)
     current = merge_current(None, raw_sales(spark, data_dir))
     sinks.partitioned_sink(with_sale_month(current), path, ["sale_month"])
     return spark.read.parquet(path).select("date", "store", "item", "sales", "arrived_at")
@@ -62,13 +62,13 @@ def sales_ingest_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     raw = spark.read.schema(SALES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/daily_sales.parquet")
     bad = raw.filter(F.col("date").isNull() | F.col("item").isNull()).withColumn(
         "reason", F.when(F.col("date").isNull(), "null_date").otherwise("null_item"))
-    sinks.parquet_export(bad, output_path(spark, "sales_ingest_quarantine", out_dir))
+    sinks.parquet_export(bad, output_path(spark, "sales_ingest_quarantine", out_dir, data_dir))
     # Kept once: both tables and the report come from the same current records
     # without recomputing the merge.
     current = current_records(raw).persist()
     try:
-        train_path = output_path(spark, "sales_train", out_dir)
-        test_path = output_path(spark, "sales_test", out_dir)
+        train_path = output_path(spark, "sales_train", out_dir, data_dir)
+        test_path = output_path(spark, "sales_test", out_dir, data_dir)
         sinks.partitioned_sink(series.train_rows(current, "date", cutoff), train_path, ["date"])
         sinks.parquet_export(series.test_rows(current, "date", cutoff), test_path)
         sinks.register_table(spark, "sales_train", train_path, partitioned=True)
@@ -95,11 +95,11 @@ def sales_quality_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     raw = raw_sales(spark, data_dir)
     stores = read_table(spark, data_dir, "stores")
     rejected = quarantine_sales(raw, stores)
-    q_path = output_path(spark, "sales_quarantine", out_dir)
+    q_path = output_path(spark, "sales_quarantine", out_dir, data_dir)
     sinks.parquet_export(rejected, q_path)
     known = stores.select(F.col("store_id").alias("store"))
     clean = current_records(raw.join(known, "store", "left_semi"))
-    sinks.partitioned_sink(with_sale_month(clean), output_path(spark, "sales_clean", out_dir), ["sale_month"])
+    sinks.partitioned_sink(with_sale_month(clean), output_path(spark, "sales_clean", out_dir, data_dir), ["sale_month"])
     return spark.read.parquet(q_path)
 
 
@@ -144,7 +144,7 @@ def append_sales_day(spark: SparkSession, data_dir: str, last_day: str = "2025-1
     never rewritten and replaying a day does not duplicate it. The current
     records are computed once and kept for both writes.
     """
-    path = output_path(spark, "sales_history", out_dir)
+    path = output_path(spark, "sales_history", out_dir, data_dir)
     current = sales_now(spark, data_dir).select("date", "store", "item", "sales").persist()
     try:
         base = series.train_rows(current, "date", cutoff).withColumn("load_id", F.lit(0).cast("bigint"))
@@ -185,7 +185,7 @@ def training_data_export(spark: SparkSession, data_dir: str, cutoff: str = CUTOF
     current = sales_now(spark, data_dir)
     rows = series.train_rows(current, "date", cutoff).select(
         F.col("date").cast("timestamp_ntz").alias("timestamp"), "store", "item", "sales")
-    path = output_path(spark, "training_export", out_dir)
+    path = output_path(spark, "training_export", out_dir, data_dir)
     sinks.parquet_export(rows, path)
     sinks.register_table(spark, "training_export", path)
     spark.sql("ALTER TABLE training_export SET TBLPROPERTIES ('time_column' = 'timestamp')")

@@ -12,6 +12,7 @@ from tidecast.operators import scoring
 from tidecast.session import output_path
 from tidecast.sources import sinks
 from tidecast.sources.tables import read_table
+from tidecast.streaming.runner import path_exists
 
 MODEL_VERSION = "contact_classifier-1"
 
@@ -28,7 +29,8 @@ def _model_dir(spark: SparkSession, out_dir: str | None) -> str:
 def _train(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[PipelineModel, dict]:
     rows = contacts(spark, data_dir)
     model, auc = scoring.train_classifier(rows)
-    counts = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("y") == "yes").alias("n_yes")).first()
+    fitted = rows.filter(~scoring.holdout_flag("contact_id", scoring.HOLDOUT_PERCENT))
+    counts = fitted.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("y") == "yes").alias("n_yes")).first()
     meta = {"model_version": MODEL_VERSION, "trained_on": data_dir.rstrip("/"),
             "n_rows": int(counts["n_rows"]), "n_yes": int(counts["n_yes"]), "holdout_auc": float(auc),
             "input_schema": ", ".join(f"{c} {t}" for c, t in scoring.FEATURES)}
@@ -39,14 +41,10 @@ def _train(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Pip
 
 
 def load_or_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PipelineModel:
-    """The saved classifier trained on ``data_dir``, training it first if there is none."""
+    """The saved classifier, whatever data it was trained on; trained on ``data_dir`` only if none is saved."""
     base = _model_dir(spark, out_dir)
-    try:
-        meta = json.loads(spark.read.text(base + "/meta").first()[0])
-        if meta.get("trained_on") == data_dir.rstrip("/") and meta.get("model_version") == MODEL_VERSION:
-            return PipelineModel.load(base + "/model")
-    except Exception:
-        pass
+    if path_exists(spark, base + "/meta"):
+        return PipelineModel.load(base + "/model")
     return _train(spark, data_dir, out_dir)[0]
 
 
@@ -84,7 +82,7 @@ def scoring_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Answers every request in batch and writes the scoring log table."""
     model = load_or_train(spark, data_dir, out_dir)
     log = scoring.scoring_log(requests(spark, data_dir), model)
-    path = output_path(spark, "scoring_log", out_dir)
+    path = output_path(spark, "scoring_log", out_dir, data_dir)
     sinks.table_sink(log, "scoring_log", path)
     return spark.read.parquet(path).select("request_id", "received_at", "method", "ok", "result", "error")
 

@@ -36,7 +36,7 @@ def seasonal_index_model_table(spark: SparkSession, data_dir: str, cutoff: str =
     """Stores one row of fitted coefficients per series for later scoring."""
     cells = si.seasonal_cells(_fit_rows(spark, data_dir, cutoff), SERIES, "date", "sales")
     model = si.fit_seasonal_index(cells, SERIES)
-    path = output_path(spark, "seasonal_index_model", out_dir)
+    path = output_path(spark, "seasonal_index_model", out_dir, data_dir)
     sinks.parquet_export(model, path)
     return spark.read.parquet(path).select("store", "item", "n_rows", "last_date", "intercept", "slope",
                                            "resid_sd", "weekday_index", "month_index")
@@ -48,10 +48,9 @@ def seasonal_index_backtest(spark: SparkSession, data_dir: str,
     """Refits every series for each training day on rows up to it and stores the
     next-day forecasts partitioned by training day (a rerun replaces its days)."""
     fc = si.seasonal_index_backtest(_fit_rows(spark, data_dir, None), SERIES, "date", "sales", training_days)
-    path = output_path(spark, "seasonal_index_history", out_dir)
-    sinks.forecast_history_sink(fc, path, "training_date")
-    days = [F.lit(d).cast("date") for d in training_days]
-    return (spark.read.parquet(path).filter(F.col("training_date").isin(*days))
+    path = output_path(spark, "seasonal_index_history", out_dir, data_dir)
+    sinks.forecast_history_sink(fc, path, "training_date", training_days)
+    return (sinks.stored_history(spark, path, training_days)
             .select("training_date", "store", "item", "ds", "yhat", "yhat_lower", "yhat_upper"))
 
 
@@ -94,7 +93,7 @@ def training_lineage(spark: SparkSession, data_dir: str, training_days: Sequence
     stored beside the forecast history with the model version."""
     rows = _fit_rows(spark, data_dir, None)
     lineage = fc_ops.training_lineage(rows, SERIES, "date", training_days)
-    path = output_path(spark, "seasonal_index_lineage", out_dir)
+    path = output_path(spark, "seasonal_index_lineage", out_dir, data_dir)
     sinks.parquet_export(lineage.withColumn("model_version", F.lit(MODEL_VERSION)), path)
     return spark.read.parquet(path).select("training_date", "n_rows", "n_series", "data_as_of")
 

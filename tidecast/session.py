@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -39,9 +40,17 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """Path of a job's output table ``name`` under ``out_dir`` or the warehouse."""
-    return f"{(out_dir or warehouse_dir(spark)).rstrip('/')}/{name}"
+def source_tag(path: str) -> str:
+    """A short stable tag of a source path, so what is kept for each source stays apart."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_path(spark: SparkSession, name: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
+    """Path of a job's output table ``name`` under ``out_dir``, or in the warehouse, where each data
+    folder has tables of its own."""
+    if out_dir or not data_dir:
+        return f"{(out_dir or warehouse_dir(spark)).rstrip('/')}/{name}"
+    return f"{warehouse_dir(spark)}/{name}-{source_tag(data_dir)}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def partitioned_sink(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
@@ -59,9 +60,26 @@ def namespace_setup(spark: SparkSession, name: str, location: str | None = None,
     return spark.sql(f"DESCRIBE SCHEMA EXTENDED {name}")
 
 
-def forecast_history_sink(df: DataFrame, path: str, partition_col: str = "training_date") -> None:
+def forecast_history_sink(df: DataFrame, path: str, partition_col: str = "training_date",
+                          days: Sequence[str] = ()) -> None:
     """Stores forecasts by ``partition_col``: partitions present in ``df`` are replaced,
-    every other stored partition stays, so a rerun never duplicates."""
+    every other stored partition stays, so a rerun never duplicates.
+
+    ``days`` lists the days this run replaces. Each gets one row without values besides
+    its forecasts, so a day that has none any more loses its old ones; ``stored_history``
+    leaves these rows out.
+    """
+    if days:
+        marks = df.sparkSession.createDataFrame([(str(d),) for d in days], "d string").select(
+            F.col("d").cast("date").alias(partition_col))
+        df = df.unionByName(marks, allowMissingColumns=True)
     (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+
+
+def stored_history(spark: SparkSession, path: str, days: Sequence[str], time: str = "ds",
+                   partition_col: str = "training_date") -> DataFrame:
+    """The stored forecasts of ``days``."""
+    return spark.read.parquet(path).filter(
+        F.col(partition_col).isin(*[F.lit(str(d)).cast("date") for d in days]) & F.col(time).isNotNull())

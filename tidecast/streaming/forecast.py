@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators.forecasting import rolling_backtest
-from tidecast.streaming.runner import read_output, run_available
+from tidecast.sources.sinks import forecast_history_sink
+from tidecast.streaming.runner import path_exists, read_output, run_available
 from tidecast.streaming.sales import merge_batch_into_current, sales_stream
 
 
@@ -24,19 +25,24 @@ def stream_reforecast(spark: SparkSession, source: str, history: str, current: s
     next-day forecasts in the history partitioned by training day.
     """
     days = sorted(str(d) for d in training_days)
+    known = set(days)
+    if path_exists(spark, forecasts):
+        known.update(r[0].isoformat() for r in spark.read.parquet(forecasts).select("training_date").distinct().collect())
 
     def batch(df: DataFrame, epoch: int) -> None:
         merge_batch_into_current(spark, df, current, epoch, history)
         first = df.filter(F.col("date").isNotNull() & F.col("item").isNotNull()).agg(F.min("date")).first()[0]
         if first is None:
             return
-        refit = [d for d in days if d >= first.isoformat()]
+        # Every sale day that arrives from the first training day on is a training day too.
+        arrived = df.filter(F.col("date") >= F.to_date(F.lit(days[0]))).select("date").distinct().collect()
+        known.update(r[0].isoformat() for r in arrived)
+        refit = sorted(d for d in known if d >= first.isoformat())
         if not refit:
             return
         cur = spark.read.parquet(current).filter(F.col("sales").isNotNull())
         fc = rolling_backtest(cur, keys, "date", "sales", refit, 1, model)
-        (fc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("training_date").parquet(forecasts))
+        forecast_history_sink(fc, forecasts)
 
     run_available(sales_stream(spark, source, files_per_trigger), checkpoint, batch, name="reforecast")
     schema = ("training_date date, " + ", ".join(f"{k} bigint" for k in keys) +

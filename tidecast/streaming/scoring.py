@@ -21,7 +21,7 @@ def stream_scoring(spark: SparkSession, source: str, model: PipelineModel, log:
     replayed) and skips requests already answered by earlier batches, so a
     retried or replayed request never gets a second row.
     """
-    folder, name = landing(source)
+    folder, name = landing(spark, source)
 
     def batch(df: DataFrame, epoch: int) -> None:
         reqs = df.dropDuplicates(["request_id"])
