@@ -108,12 +108,12 @@ def fit_seasonal_index(cells: DataFrame, keys: Sequence[str], min_rows: int = 2)
                                       F.lit(1.0)))
     k = F.col("_w") * F.col("_m")
     c = c.withColumn("_r", my - k * g)
-    c = c.withColumn("_R", F.sum(n * F.col("_r")).over(ws) / F.col("_N"))
+    c = c.withColumn("_mean_r", F.sum(n * F.col("_r")).over(ws) / F.col("_N"))
     within = vy - F.lit(2.0) * k * b * cty + k * k * b * b * vt
     # What is left of an exact fit is rounding error of the variance.
     within = F.when(within <= ROUNDING * vy, F.lit(0.0)).otherwise(within)
     c = c.withColumn("_rr", n * within
-                     + n * (F.col("_r") - F.col("_R")) * (F.col("_r") - F.col("_R")))
+                     + n * (F.col("_r") - F.col("_mean_r")) * (F.col("_r") - F.col("_mean_r")))
     nn = F.first("_N")
     var = F.sum("_rr") / nn
     model = c.groupBy(*keys).agg(
