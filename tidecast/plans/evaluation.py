@@ -26,6 +26,16 @@ def allocated_top_down(spark: SparkSession, data_dir: str, current: DataFrame,
     return hierarchy.allocate_forecast(items, shares, ["item"], how="inner")
 
 
+def actuals_of(forecasts: DataFrame, current: DataFrame) -> DataFrame:
+    """The current sales of the days that ``forecasts`` cover.
+
+    Their first and last day are looked up beforehand and filter the sales scan, so scoring a few days
+    does not read and merge the whole history.
+    """
+    days = forecasts.agg(F.min("ds").alias("first"), F.max("ds").alias("last")).first()
+    return current.filter(F.col("date").between(F.lit(days["first"]), F.lit(days["last"])))
+
+
 def attach_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored next-day forecast beside the observed sales of its target day.
 
@@ -33,7 +43,7 @@ def attach_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     twice shows twice; NaN bounds stay NaN.
     """
     fc = stored_forecasts(spark, data_dir, "daily", clean=False)
-    pairs = metrics.attach_actuals(fc, sales_now(spark, data_dir), SERIES)
+    pairs = metrics.attach_actuals(fc, actuals_of(fc, sales_now(spark, data_dir)), SERIES)
     return pairs.select("ds", "training_date", "store", "item", "yhat_lower", "yhat_upper", "yhat", "y")
 
 
@@ -46,13 +56,13 @@ WHERE f.model = 'daily'""")
 
 def _daily_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = stored_forecasts(spark, data_dir, "daily")
-    return metrics.attach_actuals(fc, sales_now(spark, data_dir), SERIES)
+    return metrics.attach_actuals(fc, actuals_of(fc, sales_now(spark, data_dir)), SERIES)
 
 
 def point_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series error of the stored 30-day per-series forecast."""
     fc = stored_forecasts(spark, data_dir, "per_series")
-    pairs = metrics.attach_actuals(fc, sales_now(spark, data_dir), SERIES)
+    pairs = metrics.attach_actuals(fc, actuals_of(fc, sales_now(spark, data_dir)), SERIES)
     return metrics.point_metrics(pairs, SERIES, "per_series").select(
         "store", "item", "mse", "rmse", "mae", "model")
 
@@ -189,12 +199,14 @@ def _candidate_metrics(spark: SparkSession, data_dir: str, cutoff: str, training
     if training_date is not None:
         fine = fine.filter(F.col("training_date") == F.to_date(F.lit(training_date)))
         alloc = alloc.filter(F.col("training_date") == F.to_date(F.lit(training_date)))
-    actuals = current if actual_from is None else series.test_rows(current, "date", actual_from)
-    scored = []
-    for name, fc in (("per_series", fine), ("top_down", alloc)):
-        pairs = metrics.attach_actuals(fc, actuals, SERIES)
-        scored.append(metrics.point_metrics(pairs, SERIES, name, count_as="n"))
-    return scored[0].unionByName(scored[1])
+    stored = stored_forecasts(spark, data_dir).filter(F.col("model").isin("per_series", "top_down"))
+    actuals = actuals_of(stored, current)
+    if actual_from is not None:
+        actuals = series.test_rows(actuals, "date", actual_from)
+    columns = [F.col(c) for c in (*SERIES, "ds", "yhat")]
+    both = fine.select(*columns, F.lit("per_series").alias("model")).unionByName(
+        alloc.select(*columns, F.lit("top_down").alias("model")))
+    return metrics.point_metrics(metrics.attach_actuals(both, actuals, SERIES), [*SERIES, "model"], count_as="n")
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,

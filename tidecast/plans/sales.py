@@ -9,25 +9,28 @@ from tidecast.functions.calendar import utc_day
 from tidecast.operators import profile, series
 from tidecast.operators.features import feature_lookup as lookup_features
 from tidecast.plans.common import CUTOFF, SERIES, raw_sales, sales_now, with_views
-from tidecast.session import output_path
+from tidecast.session import output_path, source_tag
 from tidecast.sources import sinks
 from tidecast.sources.sales import SALES_KEY, SALES_SCHEMA, current_records, quarantine_sales
-from tidecast.sources.tables import read_table, timeseries_scan
+from tidecast.sources.tables import csv_scan, read_table, timeseries_scan
+from tidecast.streaming.runner import read_output
+from tidecast.streaming.sales import CURRENT_COLUMNS, CURRENT_SCHEMA, merge_batch_into_current
 
 # ---------------------------------------------------------------- current table
 
 
-def sales_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merges every delivered record into the persistent current-sales table.
+def sales_upsert_merge(spark: SparkSession, data_dir: str, table: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Merges the records delivered in ``data_dir`` into the current-sales table at the path ``table``.
 
     The merge keeps, per (date, store, item), the record with the latest
     arrival, so late rows replace earlier figures, earlier arrivals never win,
-    re-deliveries change nothing and replaying a batch is a no-op.
+    re-deliveries change nothing and replaying a delivery is a no-op. Deliveries
+    from several folders add up in one table; by default each folder has its own.
     """
-    path = output_path(spark, "sales_current", out_dir, data_dir)
-    current = merge_current(None, raw_sales(spark, data_dir))
-    sinks.partitioned_sink(with_sale_month(current), path, ["sale_month"])
-    return spark.read.parquet(path).select("date", "store", "item", "sales", "arrived_at")
+    path = table or output_path(spark, "sales_current", out_dir, data_dir)
+    merge_batch_into_current(spark, raw_sales(spark, data_dir), path, epoch=int(source_tag(data_dir), 16))
+    return read_output(spark, path, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
 
 
 def with_sale_month(df: DataFrame) -> DataFrame:
@@ -39,14 +42,6 @@ def with_sale_month(df: DataFrame) -> DataFrame:
     return df.withColumn("sale_month", F.date_format("date", "yyyy-MM"))
 
 
-def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Idempotent merge of a batch of records into a current table."""
-    rows = batch.select("date", "store", "item", "sales", "arrived_at")
-    if current is not None:
-        rows = current.select(*rows.columns).unionByName(rows)
-    return current_records(rows)
-
-
 SALES_UPSERT_MERGE_SQL = with_views("""
 WITH {cur}
 SELECT date, store, item, sales, arrived_at FROM cur""")
@@ -55,11 +50,15 @@ SELECT date, store, item, sales, arrived_at FROM cur""")
 
 
 def sales_ingest_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
     """Reads landed records, quarantines unusable rows, keeps current records,
     writes the train table (partitioned by date) and the test table, registers
-    both by name and reports the split."""
-    raw = spark.read.schema(SALES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/daily_sales.parquet")
+    both by name and reports the split.
+
+    The records are the folder's Parquet table or, with ``csv_path``, CSV files
+    with a header."""
+    raw = csv_scan(spark, csv_path, SALES_SCHEMA) if csv_path else (
+        spark.read.schema(SALES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/daily_sales.parquet"))
     bad = raw.filter(F.col("date").isNull() | F.col("item").isNull()).withColumn(
         "reason", F.when(F.col("date").isNull(), "null_date").otherwise("null_item"))
     sinks.parquet_export(bad, output_path(spark, "sales_ingest_quarantine", out_dir, data_dir))
@@ -98,7 +97,7 @@ def sales_quality_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     q_path = output_path(spark, "sales_quarantine", out_dir, data_dir)
     sinks.parquet_export(rejected, q_path)
     known = stores.select(F.col("store_id").alias("store"))
-    clean = current_records(raw.join(known, "store", "left_semi"))
+    clean = current_records(raw.join(known, "store", "left_semi"), values=("sales", "source_file"))
     sinks.partitioned_sink(with_sale_month(clean), output_path(spark, "sales_clean", out_dir, data_dir), ["sale_month"])
     return spark.read.parquet(q_path)
 
@@ -224,8 +223,10 @@ SELECT DISTINCT store, item FROM cur""")
 def series_slice(spark: SparkSession, data_dir: str, store: int | None = None,
                  item: int | None = None) -> DataFrame:
     """One store-item series of current sales; by default the first series in key order."""
+    if (store is None) != (item is None):
+        raise ValueError("name both the store and the item of a series, or neither")
     current = sales_now(spark, data_dir)
-    if store is not None and item is not None:
+    if store is not None:
         picked = series.series_slice(current, store=store, item=item)
     else:
         first = current.select(*SERIES).orderBy(*SERIES).limit(1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.rows import replicate_rows
@@ -47,26 +47,24 @@ def quarantine_sales(raw: DataFrame, stores: DataFrame, store_key: str = "store_
     Reasons in order: ``null_date``, ``null_item``, ``unknown_store``, ``repeat``
     (all but one of a set of identical rows) and ``superseded`` (the same date,
     store and item arrived again later). Identical rows are counted map-side
-    first, so a huge set of copies never sits in one task.
+    first, so a huge set of copies never sits in one task, and each distinct row
+    is judged once.
     """
     cols = raw.columns
     known = stores.select(F.col(store_key).alias("_sid")).dropDuplicates()
-    tagged = (raw.join(known, raw["store"] == known["_sid"], "left")
-              .withColumn("_early", F.when(F.col("date").isNull(), "null_date")
-                          .when(F.col("item").isNull(), "null_item")
-                          .when(F.col("_sid").isNull(), "unknown_store"))
-              .drop("_sid"))
-    early = tagged.filter(F.col("_early").isNotNull()).withColumnRenamed("_early", "reason")
-
-    valid = tagged.filter(F.col("_early").isNull()).drop("_early")
-    copies = valid.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    latest = valid.groupBy(*SALES_KEY).agg(F.max("arrived_at").alias("_latest"))
-    judged = copies.join(latest, list(SALES_KEY), "inner")
-    repeats = replicate_rows(judged.select(*cols, (F.col("_n") - 1).alias("_n")), "_n") \
-        .withColumn("reason", F.lit("repeat"))
-    superseded = (judged.filter(F.col("arrived_at") < F.col("_latest"))
-                  .select(*cols).withColumn("reason", F.lit("superseded")))
-    return early.select(*cols, "reason").unionByName(repeats).unionByName(superseded)
+    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    latest = raw.groupBy(*SALES_KEY).agg(F.max("arrived_at").alias("_latest"))
+    judged = copies.join(latest, list(SALES_KEY), "left").join(known, F.col("store") == F.col("_sid"), "left")
+    early = (F.when(F.col("date").isNull(), "null_date").when(F.col("item").isNull(), "null_item")
+             .when(F.col("_sid").isNull(), "unknown_store"))
+    late = F.coalesce(F.col("arrived_at") < F.col("_latest"), F.lit(False))
+
+    def finding(reason: Column, times: Column) -> Column:
+        return F.struct(reason.alias("reason"), times.cast("bigint").alias("_times"))
+
+    findings = F.when(early.isNotNull(), F.array(finding(early, F.col("_n")))).otherwise(
+        F.array(finding(F.lit("repeat"), F.col("_n") - 1), finding(F.lit("superseded"), late)))
+    return replicate_rows(judged.select(*cols, F.inline(findings)), "_times")
 
 
 def accepted_sales(raw: DataFrame, stores: DataFrame, store_key: str = "store_id") -> DataFrame:
