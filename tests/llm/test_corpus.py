@@ -96,7 +96,7 @@ def test_words_with_marks_have_the_tokenizers_ids():
         ids = packing.WordIds(file.read())
     tokenizer = Tokenizer.from_file(path)
     for word in ("It's", "IT'S.", "end...", "a,b", "x'll!", "É.", "9.", "***", "ok***", "<|endoftext|>.", "don't,'s", "ß!?"):
-        assert ids.of([word]) == np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
+        assert ids.of([word.encode()]) == np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
 
 
 def test_local_search_empties_a_bin():

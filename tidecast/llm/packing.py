@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ class WordIds:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
     @staticmethod
@@ -45,20 +46,20 @@ class WordIds:
             return word, ""
         return (stem.lower() if stem.isascii() else stem), word[len(stem):]
 
-    def of(self, words: list[str]) -> bytes:
-        new = {w: self._split(w) for w in set(words) if w not in self.words}
-        missing = list({p for parts in new.values() for p in parts if p not in self.parts})
-        rare: dict[str, bytes] = {}
+    def of(self, words: list[bytes]) -> bytes:
+        """The ids of all ``words``, given in UTF-8. A full cache is emptied and filled with what comes next."""
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.parts = {}, {"": b""}
+        known, ids = self.words, self.parts
+        new = [(w, *self._split(w.decode())) for w in set(words).difference(known)]
+        missing = list({part for _, *parts in new for part in parts if part not in ids})
         for at in range(0, len(missing), WORD_BATCH):
             batch = missing[at:at + WORD_BATCH]
             for part, code in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                (self.parts if len(self.parts) < CACHED_WORDS else rare)[part] = np.array(code.ids, "<u4").tobytes()
-        for word, parts in new.items():
-            new[word] = b"".join([self.parts[p] if p in self.parts else rare[p] for p in parts])
-        if len(self.words) < CACHED_WORDS:
-            self.words.update(new)
-        known = self.words
-        return b"".join([known[w] if w in known else new[w] for w in words])
+                ids[part] = pack(f"<{len(code)}I", *code.ids)
+        for word, stem, marks in new:
+            known[word] = ids[stem] + ids[marks]
+        return b"".join(map(known.__getitem__, words))
 
 
 def _tokenised(definition: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -68,7 +69,7 @@ def _tokenised(definition: str, size: int) -> Callable[[Iterator[pa.RecordBatch]
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = word_ids.of([w.decode() for w in (text.as_py() or "").encode().split()]) + end
+                ids = word_ids.of(text.as_buffer().to_pybytes().split() if text.is_valid else []) + end
                 rows += [(doc_id, k, at // 4, len(cut := ids[at:at + 4 * size]) // 4, zlib.crc32(cut))
                          for k, at in enumerate(range(0, len(ids), 4 * size))]
             columns = list(zip(*rows)) or [()] * 5
