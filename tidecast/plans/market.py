@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tidecast.operators import market, montecarlo, risk
 from tidecast.session import output_path
 from tidecast.sources import sinks
+from tidecast.sources.fetch import FetchFn, keyed_fetch
 from tidecast.sources.tables import read_table
 
-
+QUOTE_SCHEMA = "ticker string, date date, open double, high double, low double, close double, volume double"
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +42,28 @@ def business_day_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.business_day_fill(quotes(spark, data_dir))
 
 
-def quotes_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Saves the portfolio, takes each held ticker's quotes (one scan, all tickers in
-    parallel), reports held tickers without quotes, fills business days and saves
-    the filled quotes table."""
+def quotes_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None, fetch: FetchFn | None = None,
+               start: str | None = None, end: str | None = None) -> DataFrame:
+    """Saves the portfolio, takes each held ticker's quotes, reports held tickers
+    without quotes, fills business days and saves the filled quotes table.
+
+    Quotes come from the quotes table or, if given, from ``fetch(ticker, start, end)``,
+    called once for each ticker on the executors; its failures are reported too."""
     holdings = read_table(spark, data_dir, "holdings")
     sinks.table_sink(holdings.dropDuplicates(), "portfolio", output_path(spark, "portfolio", out_dir, data_dir))
     held = holdings.select("ticker").distinct()
-    q = quotes(spark, data_dir)
+    if fetch:
+        answers = output_path(spark, "quotes_fetched", out_dir, data_dir)
+        sinks.parquet_export(keyed_fetch(held, "ticker", fetch, QUOTE_SCHEMA, start, end, on_error="report"), answers)
+        q = spark.read.parquet(answers)
+        errors = q.filter(F.col("fetch_error").isNotNull()).select("ticker", "fetch_error")
+        q = q.filter(F.col("fetch_error").isNull()).drop("fetch_error")
+    else:
+        q = quotes(spark, data_dir)
+        errors = spark.createDataFrame([], "ticker string, fetch_error string")
     fetched = q.join(held, "ticker", "left_semi")
-    missing = held.join(q.select("ticker").distinct(), "ticker", "left_anti")
-    sinks.parquet_export(missing.withColumn("reason", F.lit("no quotes")),
+    missing = held.join(q.select("ticker").distinct(), "ticker", "left_anti").join(errors, "ticker", "left")
+    sinks.parquet_export(missing.select("ticker", F.coalesce("fetch_error", F.lit("no quotes")).alias("reason")),
                          output_path(spark, "quotes_missing_tickers", out_dir, data_dir))
     path = output_path(spark, "quotes_filled", out_dir, data_dir)
     sinks.table_sink(market.business_day_fill(fetched), "quotes_filled", path)
