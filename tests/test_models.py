@@ -214,6 +214,17 @@ def test_a_steep_instrument_does_not_fail_the_others(spark):
     assert {r.instrument_id for r in montecarlo.monte_carlo_var(steep).collect()} == {1, 9}
 
 
+@pytest.mark.parametrize("p", [0.0, 0.05, 0.5, 0.77, 1.0])
+def test_binned_quantile_equals_the_percentile_of_all_prices(spark, p):
+    draw = np.random.default_rng(8)
+    rows = [(k, float(x)) for k, n in ((1, 1), (2, 2), (3, 997), (4, 5000)) for x in np.exp(draw.normal(size=n) * k)]
+    rows += [(5, x) for x in [0.0] * 40 + [7.5] * 60] + [(6, 0.0)] * 9
+    finals = spark.createDataFrame(rows, "k long, final_price double")
+    expected = {r.k: r.q for r in finals.groupBy("k").agg(F.percentile("final_price", F.lit(p)).alias("q")).collect()}
+    found = {r.k: r.price_quantile for r in montecarlo._exact_quantile(finals, "k", p).collect()}
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
 def test_monte_carlo_approximate_quantile_is_close(spark):
     exact = montecarlo.monte_carlo_var(_params(spark)).first()
     approx = montecarlo.monte_carlo_var(_params(spark), approximate=True).first()

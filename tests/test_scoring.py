@@ -16,21 +16,52 @@ RECORD = {"age": 35, "job": "admin.", "marital": "single", "education": "master"
           "nr.employed": 5099.1}
 
 
-def test_parse_body_cases():
-    assert scoring.parse_body("") == [(None, [None] * 20, "bad_json")]
-    assert scoring.parse_body("{\"data\": 3}")[0][2] == "bad_json"
-    assert scoring.parse_body("{\"data\": [{\"age\": 1") [0][2] == "bad_json"
-    ok = scoring.parse_body(json.dumps({"data": [RECORD, dict(RECORD, extra=1)]}))
-    assert [p for p, _, _ in ok] == [0, 1] and all(problem is None for _, _, problem in ok)
-    assert ok[0][1][0] == 35 and ok[0][1][4] == "no" and ok[0][1][15] == -1.0
-    text_age = scoring.parse_body(json.dumps({"data": [dict(RECORD, age="forty")]}))[0]
-    assert text_age[2] == "bad_type" and text_age[1][0] is None
-    missing = dict(RECORD)
-    del missing["loan"]
-    assert scoring.parse_body(json.dumps({"data": [missing]}))[0][2] == "missing_field"
-    assert scoring.parse_body(json.dumps({"data": [dict(RECORD, job=None)]}))[0][2] == "missing_field"
-    assert scoring.parse_body(json.dumps({"data": [dict(RECORD, age=True)]}))[0][2] == "bad_type"
-    assert scoring.parse_body(json.dumps({"data": [dict(RECORD, age=3.5)]}))[0][2] == "bad_type"
+def _parsed(spark, *bodies):
+    """The parsed records of each body, in order."""
+    requests = spark.createDataFrame(list(enumerate(bodies)), "request_id long, payload string")
+    found = [[] for _ in bodies]
+    for row in scoring.parse_requests(requests).orderBy("request_id", "pos").collect():
+        found[row.request_id].append(row)
+    return found
+
+
+def test_records_are_typed_and_numbered(spark):
+    missing = {k: v for k, v in RECORD.items() if k != "loan"}
+    ok, none, mixed = _parsed(spark, json.dumps({"data": [RECORD, dict(RECORD, extra=1)]}), json.dumps({"data": []}),
+                              json.dumps({"data": [missing, 3, None, {}]}))
+    assert [(r.pos, r.problem) for r in ok] == [(0, None), (1, None)] and none == []
+    assert (ok[0].age, ok[0].credit_default, ok[0].emp_var_rate, ok[0].nr_employed) == (35, "no", -1.0, 5099.1)
+    assert [r.problem for r in mixed] == ["missing_field", "bad_type", "bad_type", "missing_field"]
+
+
+@pytest.mark.parametrize("change, problem", [
+    ({"age": "forty"}, "bad_type"), ({"age": True}, "bad_type"), ({"age": 3.5}, "bad_type"), ({"age": 3.0}, "bad_type"),
+    ({"job": 7}, "bad_type"), ({"job": None}, "missing_field"), ({"age": 10 ** 399}, "bad_type"),
+    ({"euribor3m": 10 ** 399}, "bad_type"), ({"euribor3m": 10 ** 25}, None), ({"euribor3m": "1.3"}, "bad_type")])
+def test_values_of_the_wrong_type(spark, change, problem):
+    [[row]] = _parsed(spark, json.dumps({"data": [dict(RECORD, **change)]}))
+    assert row.problem == problem
+    assert (row[next(iter(change))] is None) == (problem is not None)
+
+
+def test_large_integers_stay_exact_beside_missing_ones(spark):
+    [rows] = _parsed(spark, json.dumps({"data": [dict(RECORD, duration=9007199254740993), dict(RECORD, duration=None)]}))
+    assert [r.duration for r in rows] == [9007199254740993, None]
+
+
+def test_unreadable_bodies_never_fail(spark):
+    # Bodies broken on purpose for this test.
+    good = json.dumps({"data": [RECORD]})
+    bodies = ["", None, "  ", '{"data": 3}', '{"data": "[1]"}', '{"data": [{"age": 1', "[1]", "null", '{"data": [NaN]}',
+              '{"data": ' + "[" * 5000 + "]" * 5000 + "}", good + " x", good + good, good + "," + good, good + "] x"]
+    for rows in _parsed(spark, *bodies):
+        assert [(r.pos, r.age, r.problem) for r in rows] == [(None, None, "bad_json")]
+
+
+def test_parsing_stays_in_the_jvm(spark):
+    requests = spark.createDataFrame([(1, "{}")], "request_id long, payload string")
+    plan = scoring.parse_requests(requests)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "InPandas" not in plan
 
 
 @pytest.fixture(scope="module")

@@ -3,16 +3,14 @@ probabilities and JSON request handling."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Declared input schema of the classifier: (column, type), in request order.
@@ -111,80 +109,50 @@ def score_probabilities(df: DataFrame, model: PipelineModel, keep: Sequence[str]
 
 # ------------------------------------------------------------ request parsing
 
-PARSED_SCHEMA = ("request_id bigint, pos int, " + ", ".join(f"{c} {t}" for c, t in FEATURES) +
-                 ", problem string")
-
-
-def _typed(value, kind: str):
-    """The value if its JSON type fits the declared type, else a marker of a bad type."""
-    if isinstance(value, bool):
-        return _BAD
-    if kind == "bigint":
-        return value if isinstance(value, int) and -2 ** 63 <= value < 2 ** 63 else _BAD
-    if kind == "double":
-        return float(value) if isinstance(value, (int, float)) else _BAD
-    return value if isinstance(value, str) else _BAD
-
-
-_BAD = object()
-
-
-def parse_body(payload: str | None) -> list[tuple[int | None, list, str | None]]:
-    """Records of one request body as (pos, values, problem)."""
-    try:
-        body = json.loads(payload) if payload else None
-    except ValueError:
-        body = None
-    if not isinstance(body, dict) or not isinstance(body.get("data"), list):
-        return [(None, [None] * len(FEATURES), "bad_json")]
-    out = []
-    for pos, rec in enumerate(body["data"]):
-        if not isinstance(rec, dict):
-            out.append((pos, [None] * len(FEATURES), "bad_type"))
-            continue
-        values, bad, missing = [], False, False
-        for name, kind in FEATURES:
-            raw = rec.get(CLIENT_KEYS.get(name, name))
-            if raw is None:
-                missing = True
-                values.append(None)
-                continue
-            v = _typed(raw, kind)
-            if v is _BAD:
-                bad = True
-                values.append(None)
-            else:
-                values.append(v)
-        out.append((pos, values, "bad_type" if bad else "missing_field" if missing else None))
-    return out
+# JSON types, as VARIANT names them, that each declared type accepts.
+ACCEPTED = {"bigint": r"^BIGINT$", "double": r"^(BIGINT|DOUBLE|DECIMAL.*)$", "string": r"^STRING$"}
+# VARIANT holds no larger value.
+MAX_BODY_BYTES = 128 * 1024 * 1024
+
+
+def _records(body: Column) -> Column:
+    """The array ``data`` of a JSON object as variants; NULL if the body is not valid JSON or has no such array.
+
+    The parser ignores what follows a complete value, so the body is parsed as the first of two array
+    elements, the second being its length: text behind the body breaks the array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.length(body).cast("string"), F.lit("]")))
+    whole = ((F.try_variant_get(wrapped, "$[1]", "bigint") == F.length(body))
+             & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(wrapped, "$[0].data", "array<variant>"))
 
 
 def parse_requests(requests: DataFrame, key: str = "request_id", body: str = "payload") -> DataFrame:
     """One row per record of each request body, typed to the declared schema, with
     the record's problem ('bad_json', 'bad_type', 'missing_field' or NULL).
 
-    JSON token types (a number versus a text "35") decide validity, which
-    Spark's typed JSON reader does not expose, so each Arrow batch of bodies is
-    parsed by a small Python helper; requests are spread over all tasks.
+    A number too large for its column has the wrong type. A body that repeats a key within one
+    object, or exceeds ``MAX_BODY_BYTES``, is 'bad_json'.
     """
-    names = ["request_id", "pos"] + [c for c, _ in FEATURES] + ["problem"]
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rid, payload in zip(pdf[key], pdf[body]):
-                for pos, values, problem in parse_body(payload):
-                    rows.append([rid, pos, *values, problem])
-            out = pd.DataFrame(rows, columns=names)
-            out["pos"] = out["pos"].astype("Int32")
-            for c, t in FEATURES:
-                if t == "bigint":
-                    out[c] = out[c].astype("Int64")
-                elif t == "double":
-                    out[c] = out[c].astype("float64")
-            yield out
-
-    return requests.select(F.col(key).cast("bigint").alias(key), body).mapInPandas(parse, PARSED_SCHEMA)
+    nothing = F.array(F.lit(None).cast("variant"))
+    records = (requests.select(F.col(key).cast("bigint").alias(key), _records(F.col(body)).alias("_data"))
+               .select(key, F.col("_data").isNull().alias("_unread"),
+                       F.posexplode(F.coalesce("_data", nothing)).alias("_pos", "_record")))
+    values, bad, missing = [], F.lit(False), F.lit(False)
+    for name, kind in FEATURES:
+        path = f'$["{CLIENT_KEYS.get(name, name)}"]'
+        sent = F.schema_of_variant(F.try_variant_get("_record", path, "variant"))
+        value = F.when(sent.rlike(ACCEPTED[kind]), F.try_variant_get("_record", path, kind))
+        if kind == "double":
+            value = F.when(F.abs(value) < float("inf"), value)
+        absent = F.coalesce(sent == "VOID", F.lit(True))
+        values.append(value.alias(name))
+        bad, missing = bad | (~absent & value.isNull()), missing | absent
+    is_object = F.coalesce(F.schema_of_variant("_record").startswith("OBJECT<"), F.lit(False))
+    problem = (F.when(F.col("_unread"), "bad_json").when(~is_object | bad, "bad_type")
+               .when(missing, "missing_field"))
+    return records.select(key, F.when(~F.col("_unread"), F.col("_pos")).alias("pos"), *values,
+                          problem.alias("problem"))
 
 
 def scoring_log(requests: DataFrame, model: PipelineModel, key: str = "request_id") -> DataFrame:
@@ -216,6 +184,7 @@ def scoring_log(requests: DataFrame, model: PipelineModel, key: str = "request_i
     error = (F.when(F.col("method").isNull(), F.lit("Missing predict method argument"))
              .when(~F.col("method").isin(*METHODS), F.format_string(INVALID_METHOD.replace("{}", "%s"),
                                                                        F.col("method")))
+             .when(F.octet_length("payload") > MAX_BODY_BYTES, F.lit("Request body too large"))
              .when(F.col("_bad_json") == 1, F.lit("Invalid request body: bad_json"))
              .otherwise(F.concat(F.lit("Invalid request record: "), F.coalesce(F.col("_problem"), F.lit("unknown")))))
     return out.select(key, "received_at", "method", "ok",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tidecast", master: str | None = None,
@@ -35,6 +35,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the shared checkpoint folder, where lost executors cannot take them along."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return rows.checkpoint()
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Where jobs write their named output tables unless told otherwise."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
