@@ -99,6 +99,17 @@ def test_words_with_marks_have_the_tokenizers_ids():
         assert ids.of([word.encode()]) == np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
 
 
+def test_words_encoded_together_have_the_tokenizers_ids():
+    path = _tokenizer_path()
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    for text in ("plain words and CAFÉ café 漢字 ǅ ʰa ª", "abc \u0130stanbul def", "\u0130\u0130. \u0958. \u0915 \u0958, x",
+                 "e\u0301. 한글! a1b x<|endoftext|> 're"):
+        expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert packing.WordIds(definition).of(text.encode().split()) == expected, text
+
+
 def test_local_search_empties_a_bin():
     lengths = np.array([6, 5, 5, 4, 4, 3, 3])
     worse = np.array([0, 1, 2, 1, 2, 0, 3])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from struct import pack
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -19,9 +21,10 @@ from tidecast.llm.storage import stored
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 20_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 WORD_BATCH = 5_000
 END_MARKS = ".,;:!?*#$%&"
+WORD_END = "</w>"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -36,35 +39,62 @@ class WordIds:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
     @staticmethod
     def _split(word: str) -> tuple[str, str]:
         stem = word.rstrip(END_MARKS)
-        if not stem[-1:].isalpha():
+        last = stem[-1:] if stem.isascii() else normalize("NFC", stem[-1:]).lower()
+        if not last.isalpha():  # no letter, or one normalised to a letter and a mark, which joins what follows
             return word, ""
         return (stem.lower() if stem.isascii() else stem), word[len(stem):]
 
+    def _encoded(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part. Runs of letters are encoded as one text and cut where a token ends a word.
+
+        Every run of letters ends at least one word, so if the counts agree, each cut is a part's end. They
+        differ where a letter is normalised to a letter and a mark; then each part is encoded by itself.
+        """
+        if all(map(str.isalpha, parts)):
+            [code] = self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)
+            ids = np.array(code.ids, dtype="<u4")
+            cuts = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(cuts) == len(parts):
+                raw = ids.tobytes()
+                return [raw[start:end] for start, end in zip([0, *cuts], cuts)]
+        return [pack(f"<{len(code)}I", *code.ids)
+                for code in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
     def of(self, words: list[bytes]) -> bytes:
         """The ids of all ``words``, given in UTF-8. A full cache is emptied and filled with what comes next."""
         if len(self.words) > CACHED_WORDS:
             self.words, self.parts = {}, {"": b""}
         known, ids = self.words, self.parts
         new = [(w, *self._split(w.decode())) for w in set(words).difference(known)]
-        missing = list({part for _, *parts in new for part in parts if part not in ids})
-        for at in range(0, len(missing), WORD_BATCH):
-            batch = missing[at:at + WORD_BATCH]
-            for part, code in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                ids[part] = pack(f"<{len(code)}I", *code.ids)
+        missing = {part for _, *parts in new for part in parts if part not in ids}
+        letters = list(filter(str.isalpha, missing))
+        for group in (letters, list(missing.difference(letters))):
+            for at in range(0, len(group), WORD_BATCH):
+                batch = group[at:at + WORD_BATCH]
+                ids.update(zip(batch, self._encoded(batch)))
         for word, stem, marks in new:
             known[word] = ids[stem] + ids[marks]
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_ids_of(definition: str) -> WordIds:
+    """The word ids of a tokenizer, kept by a Python worker from one task to the next."""
+    return WordIds(definition)
+
+
 def _tokenised(definition: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(definition)
+        word_ids = word_ids_of(definition)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
