@@ -60,6 +60,21 @@ def test_clean_documents_of_a_bad_host_stay(spark):
     assert {r.doc_id for r in passing(docs).collect()} == {*range(0, 100, 10), *range(1000, 1020)}
 
 
+def test_symbols_are_forgiven_on_clean_hosts_only(spark):
+    clean = " ".join(f"word{i}" for i in range(80))
+    marked = clean + " #" * 80  # made up: fails the symbol rule only
+    failures = {"a third": 100, "clean": 3, "cleaner": 2}
+    docs = [(1000 * h + i, marked if i < n else clean, host)
+            for h, (host, n) in enumerate(failures.items()) for i in range(300)]
+    schema = "doc_id long, text string, source string"
+    assert passing(spark.createDataFrame(docs, schema)).groupBy("source").count().rdd.collectAsMap() == {
+        "a third": 200, "clean": 300, "cleaner": 300}
+    alone = spark.createDataFrame(docs[:300], schema)
+    assert passing(alone).count() == 200
+    alike = alone.withColumn("source", F.concat(F.lit("h"), F.pmod("doc_id", F.lit(7)).cast("string")))
+    assert passing(alike).count() == 200
+
+
 def test_mix_meets_its_targets(docs, rows):
     plan = mix_plan(docs).collect()
     total = sum(r.size for r in plan)

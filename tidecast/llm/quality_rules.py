@@ -13,7 +13,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_SYMBOL_PERCENT = 10
 MAX_DUPLICATE_LINE_PERCENT = 30
-DISTRUSTED_RATE = 0.5
+#: Standard deviations by which a trusted host's failure rate lies below the usual one.
+CERTAIN = 2
+#: Strength of the prior, in documents, where hosts differ by no more than chance.
+SAME_RATE = 1e15
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -68,32 +71,38 @@ def strict_failed(m: Column) -> Column:
 
 
 def host_rates(judged: DataFrame, host: str = "source") -> DataFrame:
-    """Per host: documents, failures of the strict rules and the failure rate shrunk to all hosts'.
+    """Per host: documents, failures of the strict rules, the failure rate shrunk to all hosts' and ``trusted``.
 
-    The prior is a beta distribution with the mean and variance of the hosts' own rates, so a host
-    with few documents is judged mostly by what is usual. Documents without a host form one host.
+    The prior is a beta distribution with the mean of the hosts' own rates and their variance beyond what
+    chance explains, so a host with few documents is judged mostly by what is usual. A host is trusted if
+    its record makes it all but certain that it fails less often than the prior's mean; hosts that differ
+    only by chance are not. Documents without a host form one host.
     """
     hosts = stored(judged.groupBy(host).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("strict_failed").cast("long")).alias("n_failed")))
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread = F.col("mean"), F.col("spread")
-    prior = (hosts.agg(F.avg(rate).alias("mean"), F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("spread"))
-             .select("mean", F.when(spread > 0, F.greatest(mean * (1 - mean) / spread - 1, F.lit(1.0)))
-                     .otherwise(F.lit(1000.0)).alias("strength")).first())
-    level, strength = (prior["mean"] or 0.0), prior["strength"]
-    return hosts.withColumn("failure_rate", (F.col("n_failed") + level * strength) / (F.col("n_docs") + strength))
+    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread"),
+                      F.avg(1 / F.col("n_docs")).alias("chance")).first()
+    level = prior["mean"] or 0.0
+    single = level * (1 - level)
+    spread = (prior["spread"] or 0.0) - single * (prior["chance"] or 0.0)
+    strength = max(single * (1 - prior["chance"]) / spread - 1, 1.0) if spread > 0 else SAME_RATE
+    shrunk = F.col("failure_rate")
+    doubt = F.sqrt(shrunk * (1 - shrunk) / (F.col("n_docs") + strength + 1))
+    return (hosts.withColumn("failure_rate", (F.col("n_failed") + level * strength) / (F.col("n_docs") + strength))
+            .withColumn("trusted", shrunk + CERTAIN * doubt < level))
 
 
 def judged(docs: DataFrame, hosts: DataFrame, host: str = "source") -> DataFrame:
     """Join the hosts' verdicts to measured documents: adds ``kept``.
 
-    Documents that fail the base rules go. From a host whose shrunk failure rate is above one half,
-    a document must also pass the strict rules; one that passes them all stays, whatever its host.
+    Documents that fail the base rules go. Unless its host is trusted, a document must also pass the
+    strict rules; one that passes them all stays, whatever its host.
     """
-    verdicts = hosts.select(F.col(host).alias("_host"), (F.col("failure_rate") > DISTRUSTED_RATE).alias("_distrusted"))
+    verdicts = hosts.select(F.col(host).alias("_host"), F.col("trusted").alias("_trusted"))
     return (docs.join(verdicts, docs[host].eqNullSafe(verdicts["_host"]), "left")
-            .withColumn("kept", ~F.col("base_failed") & ~(F.col("strict_failed") & F.col("_distrusted")))
-            .drop("_host", "_distrusted"))
+            .withColumn("kept", ~F.col("base_failed") & (~F.col("strict_failed") | F.col("_trusted")))
+            .drop("_host", "_trusted"))
 
 
 def _ruled(docs: DataFrame, text: str) -> DataFrame:
