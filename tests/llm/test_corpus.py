@@ -132,7 +132,7 @@ def test_local_search_empties_a_bin():
     assert len(set(bins)) == 3 and np.bincount(bins, weights=lengths).max() <= 10
 
 
-def test_fingerprints_estimate_containment(spark):
+def test_fingerprints_measure_containment(spark):
     words = [f"w{i}" for i in range(6000)]
     texts = spark.createDataFrame([(" ".join(words), " ".join(words[:1500]), " ".join(words[1500:]), None)],
                                   "a string, b string, c string, d string")
@@ -140,8 +140,18 @@ def test_fingerprints_estimate_containment(spark):
     r = texts.select(containment(b, a).alias("part"), containment(a, b).alias("rest"), likeness(a, a).alias("same"),
                      (merged(fingerprint(F.col("b")), c) == fingerprint(F.concat_ws(" ", "b", "c"))).alias("merged"),
                      likeness(a, d).alias("none"), as_string(d).alias("text"), F.size(a).alias("n")).first()
-    assert r.part > 0.98 and abs(r.rest - 0.25) < 0.06 and r.same == 1 and r.none == 0 and r.text == ""
-    assert abs(r.n - 6000 / 8) < 120
+    assert r.part == 1 and abs(r.rest - 0.25) < 0.001 and r.same == 1 and r.none == 0 and r.text == ""
+    assert r.n == 5996
+
+
+def test_short_passages_are_found_in_long_texts(spark):
+    words = [f"w{i}" for i in range(6000)]
+    rows = [(" ".join(words), " ".join(words[150 * i:150 * i + n]), " ".join([*words[150 * i:150 * i + n], *"abcdefgh"]), n)
+            for n in (8, 15, 30) for i in range(30)]
+    a, b, c = (fingerprint(F.col(x)) for x in "abc")
+    found = spark.createDataFrame(rows, "a string, b string, c string, n int").select(
+        "n", containment(b, a).alias("whole"), containment(c, a).alias("part")).collect()
+    assert all(r.whole == 1 and r.part == (r.n - 4) / (r.n + 4) for r in found)
 
 
 def test_license_expressions():

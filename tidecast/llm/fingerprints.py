@@ -1,7 +1,7 @@
 """Fingerprints of documents that can be compared however unequal the documents are.
 
-A fingerprint keeps every shingle hash below a fixed fraction of all hashes, so its size follows the
-document's, and the fingerprint of two texts together is the union of theirs. Only column functions are used.
+A fingerprint keeps the hash of every distinct shingle, so that a passage of a few words is found in a text of
+any length; the fingerprint of two texts together is the union of theirs. Only column functions are used.
 """
 
 from __future__ import annotations
@@ -12,34 +12,26 @@ from pyspark.sql import functions as F
 from tidecast.llm.text import bound, window_hashes, words
 
 SHINGLE_WORDS = 5
-KEPT_PART = 8
 HASH_BITS = 31
 
 
-def _sampled(hashes: Column) -> Column:
-    """The hashes in the lowest 1 / ``KEPT_PART`` of all; the lowest one if there are none."""
-    limit = (1 << HASH_BITS) // KEPT_PART
-    return F.when(F.array_min(hashes) < limit, F.filter(hashes, lambda h: h < limit)).otherwise(
-        F.slice(hashes, 1, 1))
-
-
 def fingerprint(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Sorted 31-bit hashes of the kept word shingles; empty for a text without words or a missing one.
+    """Sorted 31-bit hashes of the word shingles; empty for a text without words or a missing one.
 
-    A text with fewer than ``width`` words is one shingle. Every other text keeps at least one hash.
+    A text with fewer than ``width`` words is one shingle.
     """
     hashes = bound(words(text), lambda tokens: F.transform(
         window_hashes(tokens, width), lambda h: F.shiftrightunsigned(h, 64 - HASH_BITS).cast("int")))
-    return bound(F.sort_array(F.array_distinct(hashes)), _sampled)
+    return F.sort_array(F.array_distinct(hashes))
 
 
 def merged(left: Column, right: Column) -> Column:
     """The fingerprint of two texts' shingles together."""
-    return bound(F.sort_array(F.array_union(left, right)), _sampled)
+    return F.sort_array(F.array_union(left, right))
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of ``part``'s shingles that ``whole`` has too; 0 for an empty fingerprint."""
+    """Share of ``part``'s shingles that ``whole`` has too; 0 for an empty fingerprint."""
     return F.when(F.size(part) == 0, 0.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
 
 
