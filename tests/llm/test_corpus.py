@@ -188,6 +188,16 @@ def test_main_text_leaves_out_the_surroundings(spark):
         (1, "", 0), (2, "", 0), (3, "é", 1)]
 
 
+def test_wrappers_named_like_furniture_keep_their_article():
+    expected = "A & B\n\nFirst paragraph goes on here.\n\nSecond one."
+    for name in ("layout has-sidebar", "no-sidebar", "search-results", "menu-open"):
+        for tag in ("article", "main"):
+            page = PAGE.format(open=f'<div class="{name}"><div class="sidebar">Most read</div><{tag}>', close=f"</{tag}></div>")
+            assert main_text(page) == expected
+        long = "A sentence of the article that goes on for a while. " * 9
+        assert main_text(f'<body><div id="{name}"><p>{long}</p></div><div class="sidebar">Most read</div>') == long.strip()
+
+
 def test_classifier_on_held_out_documents(spark):
     draw = np.random.default_rng(3)
     good = draw.random(900) < 0.6

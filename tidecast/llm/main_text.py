@@ -41,10 +41,11 @@ CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chrome", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "chrome", "named", "size", "holds", "chars", "link_chars", "tags", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, chrome: bool):
-        self.tag, self.parent, self.chrome = tag, parent, chrome
+    def __init__(self, tag: str, parent: Node | None, chrome: bool, named: bool = False):
+        self.tag, self.parent, self.chrome, self.named = tag, parent, chrome, named
+        self.size, self.holds = 0, False
         self.children: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
@@ -58,12 +59,22 @@ def _is_chrome(tag: str, attributes: list[tuple[str, str | None]], parent: Node)
     for name, value in attributes:
         if name in ("hidden", "aria-hidden") and value != "false":
             return True
-        if value and name in ("class", "id", "role"):
-            if not CHROME_NAMES.isdisjoint(NAME_PARTS.findall(CAMEL.sub(" ", value).lower())):
-                return True
+        if name == "role" and _has_chrome_name(value):
+            return True
     return False
 
 
+def _has_chrome_name(value: str | None) -> bool:
+    return bool(value) and not CHROME_NAMES.isdisjoint(NAME_PARTS.findall(CAMEL.sub(" ", value).lower()))
+
+
+def _is_named(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether class or id suggest page furniture; of articles, only comments are."""
+    if tag in ("html", "body", "main") or tag == "article" and not any(v and "comment" in v for _, v in attributes):
+        return False
+    return any(name in ("class", "id") and _has_chrome_name(value) for name, value in attributes)
+
+
 def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:
     while node:
         if node.tag in tags:
@@ -95,7 +106,7 @@ class _Tree(HTMLParser):
         if tag == "body":
             while self.here.parent:
                 self.here = self.here.parent
-        node = Node(tag, self.here, self.here.chrome or _is_chrome(tag, attributes, self.here))
+        node = Node(tag, self.here, self.here.chrome or _is_chrome(tag, attributes, self.here), _is_named(tag, attributes))
         self.here.children.append(node)
         if tag not in VOID:
             self.here = node
@@ -126,6 +137,28 @@ def _ordered(root: Node) -> list[Node]:
     return found
 
 
+def _set_apart(root: Node) -> None:
+    """Mark elements as page furniture by their names, but for those that wrap the article.
+
+    Names such as "has-sidebar" also stand on wrappers: an element with an article or main element in it, or
+    with most of the page's text, is left to the densities. Articles inside an article are no reason to stay,
+    nor is much text beside the page's article.
+    """
+    nodes = _ordered(root)
+    if not any(node.named for node in nodes):
+        return
+    for node in reversed(nodes):
+        node.size += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        if node.parent:
+            node.parent.size += node.size
+            node.parent.holds |= node.holds or node.tag in ("article", "main") and not node.named
+    for node in nodes:
+        if node.named:
+            wraps = node.holds and not _inside(node, ("article",))
+            most = 2 * node.size > root.size and (not root.holds or _inside(node.parent, ("article", "main")))
+            node.chrome = not (wraps or most)
+
+
 def _measure(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         node.chars += sum(len(c.strip()) for c in node.children if isinstance(c, str))
@@ -174,6 +207,7 @@ def main_text(html: str) -> str:
         html = html[:last]  # the page breaks off inside a tag
     tree.feed(html)
     tree.close()
+    _set_apart(tree.root)
     nodes = _ordered(tree.root)
     _measure(nodes)
     core = max(nodes, key=lambda n: n.total)
