@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tidecast.llm.licenses import license_scan
 from tidecast.llm.line_dedup import without_common_lines
 from tidecast.llm.main_text import page_texts
+from tidecast.llm.manifest import proofs
 from tidecast.llm.mixing import mix_plan
 from tidecast.llm.near_dedup import near_duplicates
 from tidecast.llm.packing import packed
 from tidecast.llm.passages import without_repeats
+from tidecast.llm.phrases import collocations
 from tidecast.llm.quality_classifier import quality_scores
 from tidecast.llm.quality_rules import rule_verdicts
+from tidecast.llm.toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +70,24 @@ def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without lines that at least three documents share."""
     return without_common_lines(table(spark, data_dir, "documents")).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("clean_text", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the labels is held out to judge the scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in a Merkle manifest, and whether copies that lost their line ends are detected.
+
+    The copies to check are those with an even CRC-32 of their id; the other documents are checked as they are.
+    """
+    delivered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    return proofs(table(spark, data_dir, "documents"), delivered.otherwise(F.col("text")))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than chance explains."""
+    return collocations(table(spark, data_dir, "documents"))
