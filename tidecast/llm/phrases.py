@@ -1,22 +1,23 @@
 """Phrases whose words stand together more often than chance explains.
 
 Frequent phrases are found by proposing them from a sample of the documents. A full pass then counts every
-word, every proposed phrase and its negative border: phrases whose two parts without the last and without the
-first word are proposed, though they are not. Where a border phrase turns out to be frequent, longer phrases
-may have been missed, so further passes count what has become possible until nothing new is frequent.
+word, every proposed phrase and its negative border: phrases whose two parts, without the last and without the
+first word, are proposed though they are not. Where border phrases turn out to be frequent, longer ones may
+have been missed, so an expansion pass counts everything that they make possible, up to the longest phrases.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.storage import stored
+from tidecast.llm.vectors import hashed_words, mix
 
 LONGEST = 5
 MIN_COUNT = 100
@@ -27,67 +28,61 @@ LOWERED = 0.5
 NO_LANGUAGE = "und"
 
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
-TO_LINES = bytes.maketrans(SEPARATORS + b"\t", b"\n" * len(SEPARATORS) + b" ")
-BREAK = b"\n"
+BLANKS = b" \t"
 
-#: Known phrases are marked in a bit table of this size, whatever their number. A phrase marked by accident is
-#: counted without need, no more.
+#: Known phrases are marked in a table of at most 2**26 bits, whatever their number. A phrase marked by accident
+#: is counted without need, no more.
 TABLE_BITS = 26
+BITS_PER_PHRASE = 128
 SEGMENT_BITS = 15  # one value of Spark's bitmap aggregates
 
 CHUNK_BYTES = 8 * 1024 * 1024
-CACHED_WORDS = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
+_SEPARATES = np.isin(np.arange(256), list(SEPARATORS))
+_SPLITS = _SEPARATES | np.isin(np.arange(256), list(BLANKS))
 
-class _WordIds(dict):
-    """64-bit ids of words, computed when first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def _mixed(codes: np.ndarray) -> np.ndarray:
-    codes = (codes ^ (codes >> np.uint64(31))) * STEP
-    return codes ^ (codes >> np.uint64(29))
+Table = Callable[[], np.ndarray]
 
 
 class _Windows:
     """The phrases of one language in a run of texts, as hashes of each start and length."""
 
-    def __init__(self, lang: str, texts: list[bytes], ids: _WordIds):
-        tokens = BREAK.join(texts).lower().translate(TO_LINES).replace(BREAK, b" \n ").split(b" ")
+    def __init__(self, lang: str, texts: list[bytes]):
         self.lang = lang
-        self.words = [t for t in tokens if t]
-        breaks = np.fromiter((w == BREAK for w in self.words), dtype=bool, count=len(self.words))
-        self.codes = np.fromiter(map(ids.__getitem__, self.words), dtype=np.uint64, count=len(self.words))
-        ends = np.append(np.flatnonzero(breaks), len(self.words))
-        self.room = ends[np.searchsorted(ends, np.arange(len(self.words)))] - np.arange(len(self.words))
-        self.seed = np.uint64(xxhash.xxh64_intdigest(lang.encode(), seed=1))
-        self.n_words = len(self.words) - int(breaks.sum())
+        self.text = b"\n".join(texts)
+        self.data = np.frombuffer(self.text, dtype=np.uint8)
+        self.seed = mix(np.array([len(lang.encode()), *lang.encode()], dtype=np.uint64)).sum()
+        ends = np.append(np.flatnonzero(_SEPARATES[self.data]), len(self.data))
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        plain = np.where(_SEPARATES[self.data], np.uint8(32), self.data)
+        pieces = pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(plain))
+        words = hashed_words(pieces, fold_case=True)
+        self.codes = words.hashes
+        self.room = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(words.hashes))
 
     def hashes(self) -> Iterator[tuple[int, np.ndarray]]:
         """Per length, the hash of the phrase that starts at each word, as if pieces had no end."""
         run = np.zeros(len(self.codes), dtype=np.uint64)
-        for length in range(1, LONGEST + 1):
+        for length in range(1, min(LONGEST, len(self.codes)) + 1):
             run = run[:len(self.codes) - length + 1] * STEP + self.codes[length - 1:]
-            if not len(run):
-                return
-            yield length, _mixed(run ^ self.seed)
+            yield length, mix(run ^ self.seed)
 
-    def phrase(self, start: int, length: int) -> str:
-        return b" ".join(self.words[start:start + length]).decode()
+    def phrases(self, starts: np.ndarray, length: int) -> list[str]:
+        """The words from each of ``starts`` on."""
+        solid = ~_SPLITS[self.data]
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], solid, [False]]).view(np.int8)))
+        first, last = edges[::2][starts], edges[1::2][starts + length - 1]
+        return [b" ".join(self.text[a:b].split()).lower().decode() for a, b in zip(first.tolist(), last.tolist())]
 
 
 def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> np.uint64(64 - TABLE_BITS)
+    bit = hashes >> np.uint64(65 - (8 * len(table)).bit_length())
     return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
     """Texts of one language together, a bounded number of bytes at a time; one text is never cut."""
-    ids = _WordIds()
     for batch in batches:
         waiting: dict[str, list[bytes]] = {}
         sizes: dict[str, int] = {}
@@ -96,54 +91,82 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
             waiting.setdefault(lang, []).append(raw)
             sizes[lang] = sizes.get(lang, 0) + len(raw)
             if sizes[lang] >= CHUNK_BYTES:
-                yield _Windows(lang, waiting.pop(lang), ids)
+                yield _Windows(lang, waiting.pop(lang))
                 del sizes[lang]
         for lang, texts in waiting.items():
-            yield _Windows(lang, texts, ids)
-        if len(ids) > CACHED_WORDS:
-            ids.clear()
+            yield _Windows(lang, texts)
 
 
 def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64), pa.int64())
 
 
-def _counter(known: Callable[[], np.ndarray], before: Callable[[], np.ndarray | None]) -> Callable:
-    """Counts in each chunk the phrases that both parts allow now, and did not allow before."""
+def _tally(chosen: list[np.ndarray]) -> pa.RecordBatch:
+    values, times = np.unique(np.concatenate(chosen) if chosen else np.zeros(0, np.uint64), return_counts=True)
+    return pa.RecordBatch.from_arrays([_signed(values), pa.array(times, pa.int64())], names=["phrase_hash", "n"])
+
+
+def _of_length(length: int, shorter: Table | None) -> Callable:
+    """Counts the phrases of one length whose two parts are marked."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _chunks(batches):
+            by_length = dict(texts.hashes())
+            if length not in by_length:
+                continue
+            wanted = texts.room[:len(by_length[length])] >= length
+            if shorter:
+                parts = _marked(shorter(), by_length[length - 1])
+                wanted &= parts[:-1] & parts[1:]
+            yield _tally([by_length[length][wanted]])
+    return run
+
+
+def _border(proposed: Table) -> Callable:
+    """Counts all words, and all phrases whose two parts are proposed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, earlier = known(), before()
         for texts in _chunks(batches):
-            shorter, counted = None, []
+            chosen, parts = [], None
             for length, hashes in texts.hashes():
-                whole = texts.room[:len(hashes)] >= length
-                if length == 1:
-                    wanted = whole if earlier is None else np.zeros(len(hashes), dtype=bool)
-                else:
-                    now = _marked(table, shorter)
-                    wanted = whole & now[:-1] & now[1:]
-                    if earlier is not None:
-                        then = _marked(earlier, shorter)
-                        wanted &= ~(then[:-1] & then[1:])
-                counted.append(hashes[wanted])
-                shorter = hashes
-            values, times = np.unique(np.concatenate(counted) if counted else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([_signed(values), pa.array(times, pa.int64())], names=["phrase_hash", "n"])
+                wanted = texts.room[:len(hashes)] >= length
+                if parts is not None:
+                    wanted &= parts[:-1] & parts[1:]
+                chosen.append(hashes[wanted])
+                parts = _marked(proposed(), hashes)
+            yield _tally(chosen)
     return run
 
 
-def _namer(known: Callable[[], np.ndarray]) -> Callable:
+def _expansion(proposed: Table, found: Table) -> Callable:
+    """Counts what the first pass left out although it may be frequent.
+
+    A phrase may be if each of its parts was found to be or is itself counted only now. So whatever is frequent
+    has been counted after this pass: its parts are frequent too, and were either found or are counted here.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _chunks(batches):
+            chosen, before, possible = [], None, None
+            for length, hashes in texts.hashes():
+                wanted = np.zeros(len(hashes), dtype=bool)
+                if length > 1:
+                    wanted = possible[:-1] & possible[1:] & ~(before[:-1] & before[1:]) & (texts.room[:len(hashes)] >= length)
+                chosen.append(hashes[wanted])
+                before, possible = _marked(proposed(), hashes), _marked(found(), hashes) | wanted
+            yield _tally(chosen)
+    return run
+
+
+def _namer(known: Table) -> Callable:
     """The words behind the marked hashes, each once a chunk, and the number of words of each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known()
         for texts in _chunks(batches):
             names, codes, sizes = [""], [np.zeros(1, np.uint64)], [0]
             for length, hashes in texts.hashes():
-                starts = np.flatnonzero((texts.room[:len(hashes)] >= length) & _marked(table, hashes))
+                starts = np.flatnonzero((texts.room[:len(hashes)] >= length) & _marked(known(), hashes))
                 values, first = np.unique(hashes[starts], return_index=True)
-                names += [texts.phrase(at, length) for at in starts[first].tolist()]
+                names += texts.phrases(starts[first], length)
                 codes.append(values)
                 sizes += [length] * len(values)
-            words = [texts.n_words] + [0] * (len(names) - 1)
+            words = [len(texts.codes)] + [0] * (len(names) - 1)
             lang = pa.array([texts.lang] * len(names), pa.string())
             yield pa.RecordBatch.from_arrays(
                 [lang, pa.array(names, pa.string()), pa.array(sizes, pa.int32()), _signed(np.concatenate(codes)),
@@ -151,35 +174,30 @@ def _namer(known: Callable[[], np.ndarray]) -> Callable:
     return run
 
 
-def _bit_table(hashes: DataFrame) -> Callable[[], np.ndarray]:
-    """Broadcasts a bit table of ``hashes``, built in segments by the executors; its size is fixed."""
-    bit = F.shiftrightunsigned("phrase_hash", 64 - TABLE_BITS)
-    segments = (hashes.groupBy(F.shiftright(bit, SEGMENT_BITS).alias("segment"))
-                .agg(F.bitmap_construct_agg(bit.bitwiseAND((1 << SEGMENT_BITS) - 1)).alias("bits")))
-    table = np.zeros((1 << (TABLE_BITS - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), dtype=np.uint8)
-    for row in segments.collect():
+def _marks(hashes: DataFrame) -> Table:
+    """A bit table of ``hashes`` for every task, built in segments by the executors; its size is bounded."""
+    bits = min(max((hashes.count() * BITS_PER_PHRASE).bit_length(), SEGMENT_BITS), TABLE_BITS)
+    bit = F.shiftrightunsigned("phrase_hash", 64 - bits)
+    rows = hashes.select(F.shiftright(bit, SEGMENT_BITS).alias("segment"), bit.bitwiseAND((1 << SEGMENT_BITS) - 1).alias("bit"))
+    table = np.zeros((1 << (bits - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), dtype=np.uint8)
+    for row in rows.repartition("segment").groupBy("segment").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
         table[row.segment] = np.frombuffer(row.bits, dtype=np.uint8)
     shared = hashes.sparkSession.sparkContext.broadcast(table.ravel())
     return lambda: shared.value
 
 
-def _frequent(texts: DataFrame, least: float, proposed: DataFrame | None = None) -> DataFrame:
-    """``phrase_hash`` and count ``n`` of every phrase of at most ``LONGEST`` words with ``n`` >= ``least``.
+def _frequent(texts: DataFrame, least: float, counter: Callable) -> DataFrame:
+    """``phrase_hash`` and ``n`` of what ``counter`` counts at least ``least`` times in all texts."""
+    passed = texts.mapInArrow(counter, "phrase_hash long, n long")
+    return stored(passed.groupBy("phrase_hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
-    Starts from the phrases ``proposed``; the counts are exact whatever these are, they only save passes.
-    """
-    spark = texts.sparkSession
-    counts = spark.createDataFrame([], "phrase_hash long, n long")
-    known, earlier = proposed if proposed is not None else counts.select("phrase_hash"), None
-    while True:
-        table = _bit_table(known)
-        passed = texts.mapInArrow(_counter(table, earlier or (lambda: None)), "phrase_hash long, n long")
-        found = stored(passed.groupBy("phrase_hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
-        counts = counts.unionByName(found)
-        fresh = found.join(known, "phrase_hash", "left_anti")
-        if fresh.isEmpty():
-            return counts
-        known, earlier = known.unionByName(fresh.select("phrase_hash")), table
+
+def _named(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """The phrases of ``counts`` that stand in ``texts``, and a row of size 0 for each language with its words."""
+    named = texts.mapInArrow(_namer(_marks(counts)), "lang string, phrase string, size int, phrase_hash long, n_words long")
+    wanted = named.groupBy("lang", "phrase", "size", "phrase_hash").agg(F.sum("n_words").alias("n_words"))
+    return stored(wanted.join(counts.select("phrase_hash", F.lit(True).alias("_known")), "phrase_hash", "left")
+                  .filter("_known or size = 0").drop("_known"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, key: str = "doc_id") -> DataFrame:
@@ -191,14 +209,20 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, key: str = "do
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
                         F.col(key).alias("_key"))
-    drawn = F.pmod(F.xxhash64("_key"), F.lit(1000)) < int(1000 * SAMPLE_SHARE)
-    proposed = _frequent(texts.filter(drawn).drop("_key"), max(2.0, LOWERED * SAMPLE_SHARE * min_count))
+    sample = texts.filter(F.pmod(F.xxhash64("_key"), F.lit(1000)) < int(1000 * SAMPLE_SHARE)).drop("_key")
     texts = texts.drop("_key")
-    counts = _frequent(texts, min_count, proposed.select("phrase_hash"))
-    named = texts.mapInArrow(_namer(_bit_table(counts)), "lang string, phrase string, size int, phrase_hash long, n_words long")
-    named = stored(named.groupBy("lang", "phrase", "size", "phrase_hash").agg(F.sum("n_words").alias("n_words")))
-    totals = named.filter("size = 0").select("lang", "n_words")
-    return (named.filter("size > 0").drop("n_words").join(counts, "phrase_hash").join(totals, "lang")
+    lowered = max(2.0, LOWERED * SAMPLE_SHARE * min_count)
+    proposals = [_frequent(sample, lowered, _of_length(1, None))]
+    for length in range(2, LONGEST + 1):
+        proposals.append(_frequent(sample, lowered, _of_length(length, _marks(proposals[-1]))))
+    proposed = _marks(reduce(DataFrame.unionByName, proposals))
+    counts = _frequent(texts, min_count, _border(proposed))
+    counts = counts.unionByName(_frequent(texts, min_count, _expansion(proposed, _marks(counts))))
+    # Frequent phrases nearly all stand in the sample; the whole corpus is searched for the others only.
+    common = _named(sample, counts).filter("size > 0")
+    others = _named(texts, counts.join(common, "phrase_hash", "left_anti"))
+    totals = others.filter("size = 0").select("lang", "n_words")
+    return (common.unionByName(others.filter("size > 0")).drop("n_words").join(counts, "phrase_hash").join(totals, "lang")
             .select("lang", "phrase", "size", "n", "n_words"))
 
 
