@@ -19,6 +19,7 @@ JOBS = [
     (market.historical_var, market.HISTORICAL_VAR_SQL),
     (market.parametric_var, market.PARAMETRIC_VAR_SQL),
     (market.portfolio_var, market.PORTFOLIO_VAR_SQL),
+    (market.portfolio_var_backtest, market.PORTFOLIO_VAR_BACKTEST_SQL),
     (market.portfolio_daily_returns, market.PORTFOLIO_DAILY_RETURNS_SQL),
 ]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # One-sided 5% standard normal quantile, used for 95% value at risk.
@@ -79,27 +79,34 @@ def parametric_var(returns: DataFrame, keys: Sequence[str], value: str, z: float
     return agg.withColumn("loss", loss)
 
 
+def used_holdings(returns: DataFrame, holdings: DataFrame, portfolio: str = "portfolio_id", key: str = "ticker",
+                  weight: str = "weight") -> DataFrame:
+    """The holdings that have returns: portfolio, key, ``n_holdings`` of the portfolio and the weight ``w``.
+
+    Weights are rescaled to sum to 1 over the used holdings, equal ones if any of them is NULL.
+    """
+    held = holdings.select(portfolio, key, weight).dropDuplicates()
+    used = held.join(returns.select(key).distinct(), key, "left_semi")
+    sizes = used.groupBy(portfolio).agg(
+        F.count(F.lit(1)).alias("n_holdings"), F.sum(weight).alias("_sum_w"),
+        F.max(F.col(weight).isNull().cast("int")).alias("_any_null"))
+    return used.join(sizes, portfolio).select(
+        portfolio, key, "n_holdings", F.when(F.col("_any_null") == 1, 1.0 / F.col("n_holdings"))
+        .otherwise(F.try_divide(F.col(weight), F.col("_sum_w"))).alias("w"))
+
+
 def portfolio_returns(returns: DataFrame, holdings: DataFrame, portfolio: str = "portfolio_id",
                       key: str = "ticker", time: str = "date", value: str = "r",
                       weight: str = "weight") -> DataFrame:
     """Weighted simple return per portfolio and date: ``sum(w * (exp(r) - 1))``.
 
-    Holdings without any return are left out and the weights rescaled to sum
-    to 1 over the rest (equal weights if any used weight is NULL). Only dates
+    Holdings without any return are left out and the weights rescaled (see ``used_holdings``). Only dates
     on which every used holding has a return are kept.
     """
-    held = holdings.select(portfolio, key, weight).dropDuplicates()
-    priced = returns.select(key).distinct()
-    used = held.join(priced, key, "left_semi")
-    sizes = used.groupBy(portfolio).agg(
-        F.count(F.lit(1)).alias("n_holdings"), F.sum(weight).alias("_sum_w"),
-        F.max(F.col(weight).isNull().cast("int")).alias("_any_null"))
-    weighted = used.join(sizes, portfolio).withColumn(
-        "_w", F.when(F.col("_any_null") == 1, 1.0 / F.col("n_holdings"))
-        .otherwise(F.try_divide(F.col(weight), F.col("_sum_w"))))
+    weighted = used_holdings(returns, holdings, portfolio, key, weight)
     per_date = (weighted.join(returns.select(key, time, value), key)
                 .groupBy(portfolio, time, "n_holdings")
-                .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("_w") * F.expm1(value)).alias("port_r")))
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("w") * F.expm1(value)).alias("port_r")))
     return per_date.filter(F.col("_n") == F.col("n_holdings")).drop("_n")
 
 
@@ -111,3 +118,24 @@ def portfolio_var(port: DataFrame, portfolio: str = "portfolio_id", confidence:
         F.first("n_holdings").cast("bigint").alias("n_holdings"), F.count(F.lit(1)).alias("n_dates"),
         (-F.percentile(r, F.lit(1.0 - confidence))).alias("hist_loss"),
         (-(F.avg(r) + F.lit(z) * F.stddev_pop(r))).alias("param_loss"))
+
+
+def var_backtest(port: DataFrame, portfolio: str = "portfolio_id", time: str = "date", value: str = "port_r",
+                 window: int = 250, confidence: float = 0.95) -> DataFrame:
+    """How the historical VaR of the ``window`` latest returns held up on the day after them.
+
+    Per portfolio: tested days (those with at least ``window`` earlier returns), breaches (returns below minus
+    the forecast loss), their share, the mean forecast loss and the latest breach. Days without a return
+    do not count. A day's forecast reads earlier returns only.
+    """
+    r = F.col(value)
+    days = Window.partitionBy(portfolio).orderBy(time)
+    earlier = days.rowsBetween(-window, -1)
+    tested = (port.filter(r.isNotNull())
+              .withColumn("_loss", -F.percentile(r, F.lit(1.0 - confidence)).over(earlier))
+              .withColumn("_place", F.row_number().over(days)).filter(F.col("_place") > window))
+    breach = r < -F.col("_loss")
+    return tested.groupBy(portfolio).agg(
+        F.count(F.lit(1)).alias("n_tested"), F.count_if(breach).alias("n_breaches"),
+        (F.count_if(breach) / F.count(F.lit(1))).alias("breach_rate"), F.avg("_loss").alias("mean_loss"),
+        F.max(F.when(breach, F.col(time))).alias("last_breach"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.operators import market, montecarlo, risk
+from tidecast.operators import joint_risk, market, montecarlo, risk
 from tidecast.session import output_path
 from tidecast.sources import sinks
 from tidecast.sources.fetch import FetchFn, keyed_fetch
@@ -154,6 +154,18 @@ def portfolio_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
         "portfolio_id", "date", F.col("n_holdings").cast("bigint").alias("n_holdings"), "port_r")
 
 
+def portfolio_monte_carlo_var(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Loss of each portfolio over 30 days at 95% confidence, its holdings' prices simulated jointly."""
+    holdings = read_table(spark, data_dir, "holdings")
+    return joint_risk.portfolio_monte_carlo_var(returns(spark, data_dir), holdings, seed=seed)
+
+
+def portfolio_var_backtest(spark: SparkSession, data_dir: str, window: int = 250) -> DataFrame:
+    """How often each portfolio lost more than its one-day 95% VaR, forecast from the 250 returns before."""
+    holdings = read_table(spark, data_dir, "holdings")
+    return risk.var_backtest(risk.portfolio_returns(returns(spark, data_dir), holdings), window=window)
+
+
 def monte_carlo_var(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Simulated final-price quantile, loss and mean per instrument of the risk parameters."""
     params = read_table(spark, data_dir, "risk_params")
@@ -278,3 +290,13 @@ FROM pd WHERE n = nh GROUP BY portfolio_id"""
 
 PORTFOLIO_DAILY_RETURNS_SQL = "WITH " + _OBS + _PORTFOLIO_DATES_SQL + """
 SELECT portfolio_id, date, CAST(nh AS BIGINT) AS n_holdings, pr AS port_r FROM pd WHERE n = nh"""
+
+PORTFOLIO_VAR_BACKTEST_SQL = "WITH " + _OBS + _PORTFOLIO_DATES_SQL + """,
+p AS (SELECT portfolio_id, date, pr, row_number() OVER w AS place,
+             -quantile_cont(pr, 0.05) OVER (PARTITION BY portfolio_id ORDER BY date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)
+               AS loss
+      FROM pd WHERE n = nh AND pr IS NOT NULL WINDOW w AS (PARTITION BY portfolio_id ORDER BY date))
+SELECT portfolio_id, count(*) AS n_tested, count(*) FILTER (WHERE pr < -loss) AS n_breaches,
+       count(*) FILTER (WHERE pr < -loss) / count(*) AS breach_rate, avg(loss) AS mean_loss,
+       max(date) FILTER (WHERE pr < -loss) AS last_breach
+FROM p WHERE place > 250 GROUP BY portfolio_id"""
