@@ -25,6 +25,7 @@ JOBS = [
     (sales.month_profile, sales.MONTH_PROFILE_SQL),
     (sales.late_arrival_audit, sales.LATE_ARRIVAL_AUDIT_SQL),
     (sales.feature_lookup, sales.FEATURE_LOOKUP_SQL),
+    (sales.point_in_time_features, sales.POINT_IN_TIME_FEATURES_SQL),
     (sales.region_format_monthly_totals, sales.REGION_FORMAT_MONTHLY_TOTALS_SQL),
 ]
 
@@ -45,7 +46,7 @@ def test_jobs_can_read_a_kept_current_table(spark, data_dirs):
     assert merged.count() > 0
     direct = sorted(map(tuple, sales.yearly_totals(spark, d).collect()))
     direct_fc = forecasting.series_forecast_30d(spark, d).count()
-    spark.conf.set(CURRENT_TABLE_CONF, output_path(spark, "sales_current"))
+    spark.conf.set(CURRENT_TABLE_CONF, output_path(spark, "sales_current", data_dir=d))
     try:
         assert sorted(map(tuple, sales.yearly_totals(spark, d).collect())) == direct
         assert forecasting.series_forecast_30d(spark, d).count() == direct_fc

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import utc_day
 from tidecast.operators import profile, series
+from tidecast.operators import history_features
 from tidecast.operators.features import feature_lookup as lookup_features
 from tidecast.plans.common import CUTOFF, SERIES, raw_sales, sales_now, with_views
 from tidecast.session import output_path, source_tag
@@ -381,3 +382,31 @@ SELECT CAST(date_trunc('month', c.date) AS DATE) AS month, lower(trim(s.region))
        count(DISTINCT (c.store, c.item)) AS n_series
 FROM cur c LEFT JOIN stores s ON c.store = s.store_id
 GROUP BY 1, 2, 3""")
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
+                           out_dir: str | None = None) -> DataFrame:
+    """Training rows with last week's, last year's and mean recent sales as they were known on each day.
+
+    The table is saved as ``sales_features``."""
+    features = history_features.point_in_time_features(raw_sales(spark, data_dir), SERIES, "date", "sales", "arrived_at", cutoff)
+    path = output_path(spark, "sales_features", out_dir, data_dir)
+    sinks.table_sink(features, "sales_features", path)
+    return spark.read.parquet(path).select(*features.columns)
+
+
+POINT_IN_TIME_FEATURES_SQL = with_views("""
+WITH {cur},
+v AS (SELECT DISTINCT date, store, item, sales, CAST(timezone('UTC', arrived_at) AS DATE) + 1 AS since, arrived_at FROM daily_sales
+      WHERE date IS NOT NULL AND item IS NOT NULL),
+target AS (SELECT date, store, item, sales FROM cur WHERE date < DATE '2025-12-01'),
+known AS (SELECT t.date AS d, t.store, t.item, v.date AS day, arg_max(struct_pack(s := v.sales), v.arrived_at).s AS sales
+          FROM target t JOIN v ON v.store = t.store AND v.item = t.item AND v.since <= t.date
+               AND (v.date BETWEEN t.date - 28 AND t.date - 1 OR v.date = t.date - 364)
+          GROUP BY ALL)
+SELECT t.date, t.store, t.item, max(k.sales) FILTER (WHERE k.day = t.date - 7) AS sales_lag_7,
+       max(k.sales) FILTER (WHERE k.day = t.date - 364) AS sales_lag_364,
+       avg(k.sales) FILTER (WHERE k.day >= t.date - 28) AS mean_28,
+       count(k.sales) FILTER (WHERE k.day >= t.date - 28) AS days_28, any_value(t.sales) AS label
+FROM target t LEFT JOIN known k ON k.d = t.date AND k.store = t.store AND k.item = t.item
+GROUP BY t.date, t.store, t.item""")
