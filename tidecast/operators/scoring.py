@@ -131,9 +131,11 @@ def parse_requests(requests: DataFrame, key: str = "request_id", body: str = "pa
     """One row per record of each request body, typed to the declared schema, with
     the record's problem ('bad_json', 'bad_type', 'missing_field' or NULL).
 
-    A number too large for its column has the wrong type. A body that repeats a key within one
-    object, or exceeds ``MAX_BODY_BYTES``, is 'bad_json'.
+    A number too large for its column has the wrong type. Where a body repeats a key within one object, the
+    last value counts; valid JSON may do so, hence the session is told to accept it. A body of more than
+    ``MAX_BODY_BYTES`` is 'bad_json'.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     nothing = F.array(F.lit(None).cast("variant"))
     records = (requests.select(F.col(key).cast("bigint").alias(key), _records(F.col(body)).alias("_data"))
                .select(key, F.col("_data").isNull().alias("_unread"),

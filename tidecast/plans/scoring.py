@@ -8,8 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.operators import scoring
-from tidecast.session import output_path
+from tidecast.operators import drift, scoring
+from tidecast.session import output_path, stored
 from tidecast.sources import sinks
 from tidecast.sources.tables import read_table
 from tidecast.streaming.runner import path_exists
@@ -29,10 +29,12 @@ def _model_dir(spark: SparkSession, out_dir: str | None) -> str:
 def _train(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[PipelineModel, dict]:
     rows = contacts(spark, data_dir)
     model, auc = scoring.train_classifier(rows)
-    fitted = rows.filter(~scoring.holdout_flag("contact_id", scoring.HOLDOUT_PERCENT))
-    counts = fitted.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("y") == "yes").alias("n_yes")).first()
+    fitted = ~scoring.holdout_flag("contact_id", scoring.HOLDOUT_PERCENT)
+    counts = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("y") == "yes").alias("n_yes"),
+                      F.count_if(fitted).alias("n_fitted")).first()
     meta = {"model_version": MODEL_VERSION, "trained_on": data_dir.rstrip("/"),
-            "n_rows": int(counts["n_rows"]), "n_yes": int(counts["n_yes"]), "holdout_auc": float(auc),
+            "n_rows": int(counts["n_rows"]), "n_yes": int(counts["n_yes"]),
+            "n_fitted": int(counts["n_fitted"]), "holdout_auc": float(auc),
             "input_schema": ", ".join(f"{c} {t}" for c, t in scoring.FEATURES)}
     base = _model_dir(spark, out_dir)
     model.write().overwrite().save(base + "/model")
@@ -49,8 +51,8 @@ def load_or_train(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def train_contact_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fits the call-outcome classifier, saves it with its input schema, version and
-    training counts, and reports the holdout AUC."""
+    """Fits the call-outcome classifier, saves it with its input schema, version and training counts, and
+    reports the labelled contacts and the AUC on the fifth of them that was held out."""
     _, meta = _train(spark, data_dir, out_dir)
     return spark.createDataFrame([(meta["n_rows"], meta["n_yes"], meta["holdout_auc"])],
                                  "n_rows bigint, n_yes bigint, holdout_auc double")
@@ -73,9 +75,20 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_requests").dropDuplicates()
 
 
-def scoring_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed feature rows of every request record, with the problem of unusable ones."""
-    return scoring.parse_requests(requests(spark, data_dir))
+def scoring_request_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed feature rows of every request record; unusable ones are also written to a quarantine table
+    with their problem."""
+    parsed = stored(scoring.parse_requests(requests(spark, data_dir)))
+    sinks.parquet_export(parsed.filter(F.col("problem").isNotNull()),
+                         output_path(spark, "scoring_request_quarantine", out_dir, data_dir))
+    return parsed
+
+
+def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feature values sent for scoring differ from those of the training contacts."""
+    sent = scoring.parse_requests(requests(spark, data_dir)).filter(~F.col("problem").eqNullSafe("bad_json"))
+    trained = read_table(spark, data_dir, "marketing_contacts").dropDuplicates()
+    return drift.feature_drift(trained, sent, scoring.FEATURES)
 
 
 def scoring_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,3 +144,27 @@ WHERE request_id NOT IN (SELECT request_id FROM good)"""
 
 
 SCORING_REQUEST_PARSE_SQL = _request_parse_sql()
+
+
+def _drift_sql() -> str:
+    """DuckDB statement of the distances, built from the declared schema."""
+    parts = []
+    for name, kind in scoring.FEATURES:
+        value = f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END" if kind == "double" else name
+        distance = ("sum(abs(ct / nt - cs / ns)) / 2" if kind == "string" else "max(abs(ut / nt - us / ns))")
+        parts.append(f"""
+SELECT '{name}' AS feature, CAST(any_value(nt) AS BIGINT) AS n_train, CAST(any_value(ns) AS BIGINT) AS n_scored,
+       CAST(any_value(zt) AS BIGINT) AS train_nulls, CAST(any_value(zs) AS BIGINT) AS scored_nulls,
+       CASE WHEN any_value(nt) > 0 AND any_value(ns) > 0 THEN {distance} END AS distance
+FROM (SELECT *, sum(ct) OVER (ORDER BY v) AS ut, sum(cs) OVER (ORDER BY v) AS us
+      FROM (SELECT v, count(*) FILTER (side = 't') AS ct, count(*) FILTER (side = 's') AS cs
+            FROM (SELECT {value} AS v, 't' AS side FROM trained UNION ALL SELECT {value}, 's' FROM sent)
+            WHERE v IS NOT NULL GROUP BY v)),
+     (SELECT count(v) FILTER (side = 't') AS nt, count(v) FILTER (side = 's') AS ns,
+             count(*) FILTER (side = 't' AND v IS NULL) AS zt, count(*) FILTER (side = 's' AND v IS NULL) AS zs
+      FROM (SELECT {value} AS v, 't' AS side FROM trained UNION ALL SELECT {value}, 's' FROM sent))""")
+    return (f"WITH parsed AS ({SCORING_REQUEST_PARSE_SQL}),\nsent AS (SELECT * FROM parsed WHERE problem IS DISTINCT FROM 'bad_json'),\n"
+            "trained AS (SELECT DISTINCT * FROM marketing_contacts)" + "\nUNION ALL".join(parts))
+
+
+SCORING_FEATURE_DRIFT_SQL = _drift_sql()
