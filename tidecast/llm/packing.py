@@ -140,59 +140,106 @@ def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
     return bins
 
 
-def _exchange(item: int, lengths: np.ndarray, bins: np.ndarray, room: np.ndarray) -> bool:
-    """Move ``item`` to another underfull bin, or swap it for one or two shorter documents there.
-
-    Only exchanges that raise the sum of squared fills count; the one that fills the other bin most is
-    made. False if there is none.
+def _sums(lengths: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """Each total that none, one or two of ``lengths`` give, with the fewest that give it."""
+    values, counts = np.unique(lengths, return_counts=True)
+    left, right = np.triu_indices(len(values))
+    usable = (left != right) | (counts[left] > 1)
+    left, right = values[left[usable]], values[right[usable]]
+    totals, first = np.unique(left + right, return_index=True)
+    ways: dict[int, tuple[int, ...]] = dict(zip(totals.tolist(), zip(left[first].tolist(), right[first].tolist())))
+    return ways | {length: (length,) for length in values.tolist()} | {0: ()}
+
+
+class _Places:
+    """Where documents could go in underfull bins, filed by the tokens that fit there.
+
+    None, one or two documents can leave a bin to make a place, so the place that others fill best is looked up
+    by their length instead of searched for.
     """
-    source, need = bins[item], int(lengths[item])
-    usable = np.flatnonzero((room[bins] > 0) & (bins != source))
-
-    def best(gain: np.ndarray, target: np.ndarray) -> int:
-        fits = (gain > 0) & (gain <= room[target]) & (gain > room[target] - room[source])
-        found = np.flatnonzero(fits)
-        return int(found[np.argmin(room[target[found]] - gain[found])]) if len(found) else -1
-
-    back: list[int] = []
-    if (k := best(np.full(len(usable), need), bins[usable])) >= 0:
-        target = bins[usable[k]]
-    elif (k := best(need - lengths[usable], bins[usable])) >= 0:
-        target, back = bins[usable[k]], [int(usable[k])]
-    else:
-        order = usable[np.argsort(bins[usable], kind="stable")]
-        most = int(np.bincount(bins[order]).max()) if len(order) else 0
-        for gap in range(1, most):
-            left, right = order[:-gap], order[gap:]
-            together = bins[left] == bins[right]
-            left, right = left[together], right[together]
-            if (k := best(need - lengths[left] - lengths[right], bins[left])) >= 0:
-                target, back = bins[left[k]], [int(left[k]), int(right[k])]
-                break
-        else:
-            return False
-    gain = need - int(lengths[back].sum())
-    bins[item], bins[back] = target, source
-    room[target] -= gain
-    room[source] += gain
-    return True
+
+    def __init__(self, size: int):
+        self.size = size
+        self.by_space: list[list[tuple]] = [[] for _ in range(size + 1)]
+        self.spaces = 0
+        self.version: dict[int, int] = {}
+
+    def withdraw(self, name: int) -> None:
+        self.version[name] = self.version.get(name, 0) + 1
+
+    def offer(self, name: int, lengths: np.ndarray) -> None:
+        """File the places of bin ``name``, which holds ``lengths``, in place of its former ones."""
+        self.withdraw(name)
+        room = self.size - int(lengths.sum())
+        for total, leaving in _sums(lengths).items() if room else ():
+            if room + total <= self.size:
+                self.by_space[room + total].append((name, self.version[name], total, leaving))
+                self.spaces |= 1 << (room + total)
+
+    def best(self, coming: dict[int, tuple[int, ...]], room: int) -> tuple[tuple[int, ...], int, tuple[int, ...]] | None:
+        """(lengths that come, bin, lengths that leave) of the exchange that fills a bin best, up to less than ``room``."""
+        totals = sum(1 << total for total in coming if total)
+        for gap in range(room):
+            fitting = (self.spaces >> gap) & totals
+            while fitting:
+                total = fitting.bit_length() - 1
+                fitting ^= 1 << total
+                places = self.by_space[total + gap] = [p for p in self.by_space[total + gap] if self.version[p[0]] == p[1]]
+                if not places:
+                    self.spaces &= ~(1 << (total + gap))
+                for name, _, left, leaving in places:
+                    if left < total and len(leaving) + len(coming[total]) < 4:
+                        return coming[total], name, leaving
+        return None
 
 
 def local_search(lengths: np.ndarray, bins: np.ndarray, size: int) -> np.ndarray:
-    """Fill bins by exchanges between underfull ones, the emptiest first, until bins become empty.
+    """Empty bins by exchanges with other underfull ones, the emptiest first.
 
-    Stops when no fewer bins could hold all documents, or when no exchange is left.
+    One or two documents move to another bin, where none, one or two shorter ones (one at most for two) make
+    place. Every exchange raises the sum of squared fills. Stops when no fewer bins could hold all documents, or
+    when the emptiest bin has no exchange left.
     """
-    bins = bins.copy()
-    if not len(lengths):
-        return bins
-    room = size - np.bincount(bins, weights=lengths).astype(np.int64)
     fewest = max(-(-int(lengths.sum()) // size), int((2 * lengths > size).sum()))
-    while np.count_nonzero(room < size) > fewest:
-        underfull = np.flatnonzero(room[bins] > 0)
-        by_fill = underfull[np.lexsort((-lengths[underfull], -room[bins[underfull]]))]
-        if not any(_exchange(int(item), lengths, bins, room) for item in by_fill):
-            break
+    order = np.argsort(bins, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(bins[order])) + 1) if len(order) else []
+    if len(groups) <= fewest:
+        return bins
+    bins, places = bins.copy(), _Places(size)
+    held = {int(bins[group[0]]): group.tolist() for group in groups if lengths[group].sum() < size}
+    for name, items in held.items():
+        places.offer(name, lengths[items])
+
+    def taken(name: int, wanted: tuple[int, ...]) -> list[int]:
+        chosen = []
+        for length in wanted:
+            chosen.append(next(i for i in held[name] if lengths[i] == length))
+            held[name].remove(chosen[-1])
+        return chosen
+
+    used, moving = len(groups), True
+    while moving and used > fewest:
+        moving = False
+        for source in sorted(held, key=lambda name: lengths[held[name]].sum()):
+            places.withdraw(source)
+            while held[source]:
+                own = lengths[held[source]]
+                if not (found := places.best(_sums(own), size - int(own.sum()))):
+                    break
+                coming, target, leaving = found
+                moved, back = taken(source, coming), taken(target, leaving)
+                held[target] += moved
+                held[source] += back
+                bins[moved], bins[back] = target, source
+                places.offer(target, lengths[held[target]])
+                moving = True
+            if held[source]:
+                places.offer(source, lengths[held[source]])
+            else:
+                del held[source]
+                used -= 1
+                if used == fewest:
+                    break
     return bins
 
 
@@ -219,4 +266,6 @@ def packed(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUE
     pieces = stored(token_pieces(docs, path, size))
     groups = -(-pieces.count() // GROUP_PIECES) or 1
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    # An explicit count: adaptive execution would merge these small groups, each of them much work, into few tasks.
+    dealt = dealt.repartitionByRange(int(groups), "_group")
     return dealt.groupBy("_group").applyInPandas(_packed(size), PIECES + ", sequence_id long, offset long")

@@ -121,13 +121,20 @@ def rule_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", host
         key, *[f"measures.{m}" for m in MEASURES], "base_failed", "kept")
 
 
+def _fault(text: Column) -> Column:
+    """2 for a text that fails the base rules, 1 for one that fails only the strict ones, else 0; measured once."""
+    return bound(_measures(whole(text)), lambda m: F.when(base_failed(m), 2).when(strict_failed(m), 1).otherwise(0))
+
+
 def passing(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The documents that ``rule_verdicts`` keeps, with their own columns.
 
     Hosts are summed up in a first pass, so no text is shuffled unless there are very many hosts.
     """
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                         F.col(text).alias("_text"), F.col(host).alias("_source"))
-    ruled = _ruled(packed, "_text")
-    hosts = host_rates(ruled.select("_source", "strict_failed"), "_source")
-    return judged(ruled, hosts, "_source").filter("kept").select("doc.*")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(host).alias("_source"),
+                         _fault(F.col(text)).alias("_fault"))
+    hosts = host_rates(packed.select("_source", (F.col("_fault") > 0).alias("strict_failed")), "_source")
+    allowed = hosts.select(F.col("_source").alias("_host"), F.col("trusted").cast("int").alias("_allowed"))
+    # One comparison after the join: a condition on the text alone would be moved below it and measure the text again.
+    return (packed.join(allowed, F.col("_source").eqNullSafe(F.col("_host")), "left")
+            .filter(F.col("_fault") <= F.coalesce("_allowed", F.lit(0))).select("doc.*"))
