@@ -1,7 +1,7 @@
 """Document quality by co-training: two classifiers with separate views teach each other.
 
 One view is the text, the other what is known about the page: language, source and length. In each turn,
-each classifier labels the documents of a pool on which it is sure, and the other learns from them.
+each classifier labels the unlabelled documents on which it is sure, and the other learns from them.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.storage import stored
+from tidecast.llm.storage import stored, written
 from tidecast.llm.text import whole
 
 VIEWS = ("content", "page")
 FEATURES = {"content": 1 << 14, "page": 1 << 10}
-#: Most labelled documents, and most unlabelled ones, that the classifiers are fitted on.
+#: Most labelled documents that the classifiers are fitted on, drawn by a hash of their ids.
 SAMPLE = 10_000
 TURNS = 3
 SURE = 0.95
@@ -37,11 +37,6 @@ def _views(docs: DataFrame) -> DataFrame:
                          outputCol="page").transform(docs).select("doc_id", *VIEWS)
 
 
-def _drawn(ids: DataFrame) -> DataFrame:
-    """At most ``SAMPLE`` rows, the same at every run."""
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-
-
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
     return LogisticRegression(featuresCol=view, labelCol="good", regParam=0.01, maxIter=25, probabilityCol=f"{view}_p",
                               rawPredictionCol=f"{view}_raw", predictionCol=f"{view}_label").fit(rows)
@@ -63,21 +58,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: ``score``, the chance that it is good text, and ``kept``, whether that is at least half.
 
     ``labels`` has doc_id and a 0/1 column ``good``. The views are fitted on at most ``SAMPLE`` labelled
-    and as many unlabelled documents; a fifth of the labelled ones is held back to calibrate and combine
+    documents and on all unlabelled ones; a fifth of the labelled ones is held back to calibrate and combine
     the views. All documents are scored. Unless there are labels of both kinds, every document is kept
     and its score is missing. Repeated rows are scored one by one.
     """
     labels = labels.filter("good is not null and doc_id is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
-    known = docs.select("doc_id").join(labels, "doc_id")
-    unknown = docs.select("doc_id").join(labels, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
-    drawn = stored(_drawn(known).unionByName(_drawn(unknown)))
+    views = written(_views(docs))
+    drawn = (labels.join(views.select("doc_id"), "doc_id", "left_semi")
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
     # The sample's size is bounded, so it can go to every task.
-    sample = stored(_views(docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")).join(drawn, "doc_id")
+    sample = stored(views.join(F.broadcast(drawn), "doc_id")
                     .withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0))
-    taught, held = sample.filter("good is not null and not held"), sample.filter("good is not null and held")
+    taught, held = sample.filter("not held"), sample.filter("held")
     if any(part.select("good").distinct().count() < 2 for part in (taught, held)):
         return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
-    pool = sample.filter("good is null")
+    pool = views.join(labels.select("doc_id"), "doc_id", "left_anti")
     lessons = {view: [taught.select("good", *VIEWS)] for view in VIEWS}
     for turn in range(TURNS):
         models = {view: _fit(reduce(DataFrame.unionByName, lessons[view]), view) for view in VIEWS}
@@ -86,9 +81,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for view, other in (VIEWS, VIEWS[::-1]):
             sure = models[view].transform(pool).withColumn("good", (_chance(view) >= 0.5).cast("int"))
             sure = sure.filter(F.greatest(_chance(view), 1 - _chance(view)) >= SURE)
-            lessons[other] = [lessons[other][0], stored(sure.select("good", *VIEWS))]
+            lessons[other] = [lessons[other][0], sure.select("good", *VIEWS)]
     combined = LogisticRegression(featuresCol="odds", labelCol="good", regParam=0.001, probabilityCol="both").fit(
         _log_odds(held, models).select("good", "odds"))
-    scored = combined.transform(_log_odds(_views(docs), models).select("doc_id", "odds"))
+    scored = combined.transform(_log_odds(views, models).select("doc_id", "odds"))
     return (scored.select("doc_id", vector_to_array(F.col("both"))[1].alias("score"))
             .withColumn("kept", F.col("score") >= 0.5))
