@@ -2,7 +2,8 @@
 
 Every element gets a density: characters for each tag in it, lowered for text inside links. The densities
 of an element's children add up to its sum; the element with the largest sum holds the core of the article.
-The lowest density on the way from there up to the body is what other elements need to belong to it.
+The lowest density on the way from there up to the body is what other elements need to belong to it: beside
+that way, link menus below it are left out, and so are other articles.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ CHROME_NAMES = frozenset("ad ads advert advertisement advertising adverts banner
                          "masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo "
                          "promoted promotion related replies responses search share sharing sidebar signup social "
                          "sponsor sponsored subscribe toolbar widget".split())
+# Those that also tell comments from an article's own sections, whose ids are often made from their headings.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+HEADED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 NAME_PARTS = re.compile(r"[a-z]+")
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -64,15 +68,17 @@ def _is_chrome(tag: str, attributes: list[tuple[str, str | None]], parent: Node)
     return False
 
 
-def _has_chrome_name(value: str | None) -> bool:
-    return bool(value) and not CHROME_NAMES.isdisjoint(NAME_PARTS.findall(CAMEL.sub(" ", value).lower()))
+def _has_chrome_name(value: str | None, names: frozenset[str] = CHROME_NAMES) -> bool:
+    return bool(value) and not names.isdisjoint(NAME_PARTS.findall(CAMEL.sub(" ", value).lower()))
 
 
-def _is_named(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-    """Whether class or id suggest page furniture; of articles, only comments are."""
+def _is_named(tag: str, attributes: list[tuple[str, str | None]], parent: Node) -> bool:
+    """Whether class or id suggest page furniture; of articles and what ids call their sections, only comments are."""
     if tag in ("html", "body", "main") or tag == "article" and not any(v and "comment" in v for _, v in attributes):
         return False
-    return any(name in ("class", "id") and _has_chrome_name(value) for name, value in attributes)
+    own = tag in HEADED and _inside(parent, ("article", "main"))
+    return any(name == "class" and _has_chrome_name(value)
+               or name == "id" and _has_chrome_name(value, COMMENT_NAMES if own else CHROME_NAMES) for name, value in attributes)
 
 
 def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:
@@ -106,7 +112,7 @@ class _Tree(HTMLParser):
         if tag == "body":
             while self.here.parent:
                 self.here = self.here.parent
-        node = Node(tag, self.here, self.here.chrome or _is_chrome(tag, attributes, self.here), _is_named(tag, attributes))
+        node = Node(tag, self.here, self.here.chrome or _is_chrome(tag, attributes, self.here), _is_named(tag, attributes, self.here))
         self.here.children.append(node)
         if tag not in VOID:
             self.here = node
@@ -199,6 +205,37 @@ def _blocks(node: Node) -> list[str]:
     return [text for block in blocks if (text := " ".join("".join(block).split()))]
 
 
+def _is_menu(node: Node, needed: float) -> bool:
+    """Whether an element below the threshold consists mainly of several links."""
+    return node.density < needed and node.link_tags > 1 and 2 * node.link_chars > node.chars
+
+
+def _plain(node: Node) -> int:
+    return node.chars - node.link_chars
+
+
+def _articles(path: list[Node], needed: float) -> Node | None:
+    """The article or main element on the path from the core to the body, without what does not belong to it.
+
+    Articles that hold less than half of their main element are teasers beside its text. Otherwise neighbouring
+    articles belong together, if they are as dense as the way to the core.
+    """
+    article = next((n for n in reversed(path) if n.tag == "article"), None)
+    main = next((n for n in path if n.tag == "main"), None)
+    if main and not _inside(main.parent, ("article",)):
+        inside = [n for n in _ordered(main) if n.tag == "article" and not _inside(n.parent, ("article",))]
+        if 2 * sum(map(_plain, inside)) < _plain(main):
+            for teaser in inside:
+                teaser.chrome = True
+            return main
+    if not article:
+        return main
+    kept = Node("div", None, False)
+    kept.children = [c for c in article.parent.children if c is article or isinstance(c, Node) and c.tag == "article"
+                     and not c.chrome and c.chars and c.density >= needed] if article.parent else [article]
+    return kept
+
+
 def main_text(html: str) -> str:
     """The article of a page: its text blocks joined by an empty line; empty if the page has none."""
     tree = _Tree()
@@ -216,12 +253,14 @@ def main_text(html: str) -> str:
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
-    article = next((n for n in reversed(path) if n.tag == "article"), None) or next(
-        (n for n in path if n.tag == "main"), None)
-    if article:
-        return "\n\n".join(_blocks(article))
     body = [n for n in path if n.tag != "html"] or path
     needed = min(n.density for n in body)
+    if article := _articles(path, needed):
+        return "\n\n".join(_blocks(article))
+    for node in body:
+        for child in node.children:
+            if isinstance(child, Node) and child not in body and child.tag not in INLINE and _is_menu(child, needed):
+                child.chrome = True
     # The core's outermost container, with those of its neighbours that are as dense as the way to it.
     top = body[-1]
     kept = Node("div", None, False)
