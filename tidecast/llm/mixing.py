@@ -11,7 +11,8 @@ from tidecast.llm.text import word_count
 
 MAX_REPEATS = 3
 WEIGHTS = (5.0, 2.0, 1.0)
-GOLDEN = 0.6180339887498949
+#: Seeds that each source can choose from.
+SEEDS = 32
 
 
 def cycled_weights(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -44,30 +45,38 @@ def source_targets(sizes: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFr
             .withColumn("rate", F.when(F.col("source_size") > 0, target / F.col("source_size")).otherwise(0.0)))
 
 
-def copies(rate: Column, place: Column, seed: int = 0) -> Column:
-    """floor(rate), plus one with probability equal to the rest, drawn from a hash of ``seed``.
+def copies(rate: Column, mark: Column, seed: Column | int = 0) -> Column:
+    """floor(rate), plus one with probability equal to the rest, drawn from a hash of ``mark`` and ``seed``."""
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
+    draw = F.shiftrightunsigned(F.xxhash64(mark, seed), 11) / float(1 << 53)
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
-    ``place`` numbers the documents. Multiples of the golden ratio spread the draws of neighbours evenly,
-    so that documents of like size are taken in the right share even where there are few of them.
+
+def _closest_seeds(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with the seed, of ``SEEDS`` many, that brings each source's mix closest to its target.
+
+    Independent draws over a few dozen documents miss their expected sum widely; the best of several do not.
     """
-    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed)), 11) / float(1 << 53)
-    draw = start + place * GOLDEN
-    return (F.floor(rate) + (draw - F.floor(draw) < rate - F.floor(rate)).cast("long")).cast("long")
+    drawn = sized.join(targets.select(F.col("source").alias("_source"), "rate"), F.col("source").eqNullSafe(F.col("_source")))
+    sums = drawn.groupBy("source").agg(F.array(*[
+        F.sum(F.col("size") * copies(F.col("rate"), F.col("mark"), k)) for k in range(SEEDS)]).alias("sums"))
+    sums = targets.join(sums.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    miss = F.transform("sums", lambda s, k: F.struct(F.abs(s - F.col("target")).alias("miss"), k.alias("seed")))
+    return sums.withColumn("seed", F.array_min(miss)["seed"]).drop("sums")
 
 
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
     """Per document: its size in words, its source's size and target, its copies and the words the mix takes.
 
     Missing texts have size 0; documents without a source form one source, the last. An empty table
-    gives no rows.
+    gives no rows. Rows that repeat both id and text are drawn alike.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    placed = stored(numbered(sized, F.col("source").asc(), F.col("size").desc(), F.xxhash64(F.lit(seed), "doc_id"),
-                             F.col("doc_id")))
-    sizes = stored(placed.groupBy("source").agg(F.sum("size").alias("source_size")))
-    targets = source_targets(stored(cycled_weights(sizes, weights))).withColumnRenamed("source", "_source")
-    return (placed.join(targets, placed["source"].eqNullSafe(targets["_source"]))
-            .withColumn("copies", copies(F.col("rate"), F.col("position"), seed))
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                               F.xxhash64(F.lit(seed), "doc_id", "text").alias("mark")))
+    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    targets = stored(_closest_seeds(sized, source_targets(stored(cycled_weights(sizes, weights)))))
+    return (sized.join(targets.drop("source"), F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("copies", copies(F.col("rate"), F.col("mark"), F.col("seed")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
 
 
