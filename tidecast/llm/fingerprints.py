@@ -1,7 +1,8 @@
 """Fingerprints of documents that can be compared however unequal the documents are.
 
-A fingerprint keeps the hash of every distinct shingle, so that a passage of a few words is found in a text of
-any length; the fingerprint of two texts together is the union of theirs. Only column functions are used.
+A fingerprint keeps every shingle hash below a fixed share of all values, whatever the text's length: a hash kept
+for a passage is then kept for every text that holds it, and the fingerprint of two texts together is the union of
+theirs. Shingles of two widths give passages of a few words enough hashes. Only column functions are used.
 """
 
 from __future__ import annotations
@@ -11,18 +12,23 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.text import bound, window_hashes, words
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS = (3, 5)
 HASH_BITS = 31
+#: Hashes below this are kept: half of all.
+LIMIT = 1 << 30
 
 
-def fingerprint(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Sorted 31-bit hashes of the word shingles; empty for a text without words or a missing one.
+def fingerprint(text: Column, widths: tuple[int, ...] = SHINGLE_WORDS) -> Column:
+    """Sorted 31-bit hashes of word shingles, those below ``LIMIT``; empty for a missing text or one without words.
 
-    A text with fewer than ``width`` words is one shingle.
+    A text with fewer words than a width is one shingle, and its hash is always kept, so that short texts can be
+    told apart. Equal texts have equal fingerprints.
     """
-    hashes = bound(words(text), lambda tokens: F.transform(
-        window_hashes(tokens, width), lambda h: F.shiftrightunsigned(h, 64 - HASH_BITS).cast("int")))
-    return F.sort_array(F.array_distinct(hashes))
+    def marks(tokens: Column, width: int) -> Column:
+        hashes = F.transform(window_hashes(tokens, width), lambda h: F.shiftrightunsigned(h, 64 - HASH_BITS).cast("int"))
+        return F.when(F.size(tokens) < width, F.transform(hashes, lambda h: h % LIMIT)).otherwise(
+            F.filter(hashes, lambda h: h < LIMIT))
+    return F.sort_array(F.array_distinct(bound(words(text), lambda tokens: F.concat(*[marks(tokens, w) for w in widths]))))
 
 
 def merged(left: Column, right: Column) -> Column:
