@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -91,6 +92,29 @@ def test_mix_meets_its_targets(docs, rows):
     assert Counter(r.doc_id for r in mixed(docs).collect()) == Counter({r.doc_id: r.copies for r in plan if r.copies})
 
 
+def test_small_sources_come_near_their_targets(spark):
+    draw = np.random.default_rng(5)
+    sizes = {(s, i): int(n) for s in range(20) for i, n in enumerate(draw.integers(20, 400, 50))}
+    docs = spark.createDataFrame([(100 * s + i, "w " * n, f"s{s:02}") for (s, i), n in sizes.items()],
+                                 "doc_id long, text string, source string")
+    plan = mix_plan(docs).collect()
+    total, weights = sum(sizes.values()), [(5, 2, 1)[s % 3] for s in range(20)]
+    own = [sum(n for (s, _), n in sizes.items() if s == k) for k in range(20)]
+    targets, capped = [0.0] * 20, set()
+    while True:
+        left = total - sum(3 * own[k] for k in capped)
+        level = left / sum(weights[k] for k in range(20) if k not in capped)
+        targets = [3 * own[k] if k in capped else level * weights[k] for k in range(20)]
+        above = {k for k in range(20) if targets[k] > 3 * own[k]}
+        if not above:
+            break
+        capped |= above
+    for k in range(20):
+        group = [r for r in plan if r.doc_id // 100 == k]
+        assert group[0].target == pytest.approx(targets[k])
+        assert sum(r.taken for r in group) == pytest.approx(targets[k], rel=0.05)
+
+
 def test_pieces_hold_the_tokenizers_ids(docs, rows):
     path = _tokenizer_path()
     tokenizer = Tokenizer.from_file(path)
@@ -132,16 +156,38 @@ def test_local_search_empties_a_bin():
     assert len(set(bins)) == 3 and np.bincount(bins, weights=lengths).max() <= 10
 
 
+def _marks(text: str | None) -> list[int]:
+    """The fingerprint by its definition: word hashes chained by their seeds, the lower half kept."""
+    words, found = WORD.findall(text or ""), set()
+    for width in (3, 5) if words else ():
+        for i in range(max(1, len(words) - width + 1)):
+            code = 42
+            for word in words[i:i + width]:
+                code = xxhash.xxh64_intdigest(word.encode(), code)
+            code >>= 33
+            if len(words) < width or code < 2 ** 30:
+                found.add(code % 2 ** 30)
+    return sorted(found)
+
+
+def test_fingerprints_match_brute_force(docs, rows):
+    found = {r.doc_id: r for r in docs.select("doc_id", fingerprint(F.col("text")).alias("marks"),
+                                              as_string(fingerprint(F.col("text"))).alias("digits")).collect()}
+    for doc_id, text, *_ in rows:
+        assert list(found[doc_id].marks) == _marks(text)
+        assert found[doc_id].digits == "".join(f"{m:08x}" for m in _marks(text))
+
+
 def test_fingerprints_measure_containment(spark):
     words = [f"w{i}" for i in range(6000)]
     texts = spark.createDataFrame([(" ".join(words), " ".join(words[:1500]), " ".join(words[1500:]), None)],
                                   "a string, b string, c string, d string")
     a, b, c, d = (fingerprint(F.col(x)) for x in "abcd")
     r = texts.select(containment(b, a).alias("part"), containment(a, b).alias("rest"), likeness(a, a).alias("same"),
-                     (merged(fingerprint(F.col("b")), c) == fingerprint(F.concat_ws(" ", "b", "c"))).alias("merged"),
+                     containment(merged(b, c), a).alias("merged"),
                      likeness(a, d).alias("none"), as_string(d).alias("text"), F.size(a).alias("n")).first()
-    assert r.part == 1 and abs(r.rest - 0.25) < 0.001 and r.same == 1 and r.none == 0 and r.text == ""
-    assert r.n == 5996
+    assert r.part == 1 and abs(r.rest - 0.25) < 0.02 and r.same == 1 and r.none == 0 and r.text == ""
+    assert r.merged == 1 and abs(r.n - 5997) < 200
 
 
 def test_short_passages_are_found_in_long_texts(spark):
@@ -150,8 +196,11 @@ def test_short_passages_are_found_in_long_texts(spark):
             for n in (8, 15, 30) for i in range(30)]
     a, b, c = (fingerprint(F.col(x)) for x in "abc")
     found = spark.createDataFrame(rows, "a string, b string, c string, n int").select(
-        "n", containment(b, a).alias("whole"), containment(c, a).alias("part")).collect()
-    assert all(r.whole == 1 and r.part == (r.n - 4) / (r.n + 4) for r in found)
+        "n", F.size(b).alias("size"), containment(b, a).alias("whole"), containment(c, a).alias("part")).collect()
+    assert all(r.size > 0 and r.whole == 1 and r.part > 0 for r in found)
+    for n in (8, 15, 30):
+        parts = [r.part for r in found if r.n == n]
+        assert np.mean(parts) == pytest.approx((2 * n - 6) / (2 * n + 10), abs=0.08)
 
 
 def test_license_expressions():
@@ -198,6 +247,43 @@ def test_wrappers_named_like_furniture_keep_their_article():
         assert main_text(f'<body><div id="{name}"><p>{long}</p></div><div class="sidebar">Most read</div>') == long.strip()
 
 
+SENTENCE = "A sentence of the story that goes on for a while, and then on."
+
+
+def test_sections_of_an_article_stay_whatever_their_ids():
+    page = (f'<article><h1>T</h1><p>{SENTENCE}</p><h2 id="related-work">Related work</h2><p>{SENTENCE}</p><h2 id="search">Search'
+            f'</h2><section id="responses"><p>{SENTENCE}</p></section><section id="comments"><p>Nice</p></section></article>')
+    assert main_text(page).split("\n\n") == ["T", SENTENCE, "Related work", SENTENCE, "Search", SENTENCE]
+
+
+def test_unnamed_menus_are_left_out_at_every_level():
+    menu = "<div>" + " ".join(f"<a href={i}>Go to page {i}</a>" for i in range(5)) + "</div>"
+    story = f"<p>{SENTENCE} {SENTENCE} <a href=x>link</a></p><p>{SENTENCE}</p>"
+    for page in (f"{menu}{story}", f"<div>{menu}{story}</div>", f"<div><div>{menu}</div><div>{story}</div></div>"):
+        assert main_text(f"<body>{page}</body>").split("\n\n") == [f"{SENTENCE} {SENTENCE} link", SENTENCE]
+
+
+def test_teasers_and_neighbouring_articles():
+    card = f'<article class="card"><p>Teaser {SENTENCE * 6}</p></article>'
+    story = f"<p>{SENTENCE * 3}</p>"
+    assert main_text(f"<body><main>{card}{story * 4}</main>").split("\n\n") == [SENTENCE * 3] * 4
+    assert main_text(f"<body><main>{card}<div>{story * 4}</div></main>").split("\n\n") == [SENTENCE * 3] * 4
+    parts = f"<article>{story}</article>" * 2 + "<article><a href=1>More on this</a></article>"
+    assert main_text(f"<body>{parts}").split("\n\n") == [SENTENCE * 3] * 2
+
+
+def test_classifier_learns_from_all_unlabelled_documents(spark, monkeypatch):
+    from tidecast.llm import quality_classifier
+    seen = []
+    fit = quality_classifier._fit
+    monkeypatch.setattr(quality_classifier, "_fit", lambda rows, view: seen.append(rows.count()) or fit(rows, view))
+    rows = [(i, "fine clear" if i % 2 else "junk spam", "en", f"s{i % 2}") for i in range(12_400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, good int")
+    assert quality_scores(docs, labels).filter(F.col("kept") == (F.col("doc_id") % 2 == 1)).count() == len(rows)
+    assert max(seen) > 12_000
+
+
 def test_classifier_on_held_out_documents(spark):
     draw = np.random.default_rng(3)
     good = draw.random(900) < 0.6

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidecast.llm.components import components
 from tidecast.llm.line_dedup import (CuckooFilter, add_documents, build_index, common_lines, remove_documents,
@@ -79,6 +80,14 @@ def test_repeated_passages_match_brute_force(docs, rows):
         assert r.kept_text == b" ".join(w for i, w in enumerate(words) if i not in gone).decode()
 
 
+def test_repeated_passages_of_documents_with_any_id(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(-5, f"a {passage}"), (-1, f"{passage} b"), (2 ** 60 + 1, passage), (None, passage), (3, "c")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.kept_text) for r in without_repeats(docs).collect()}
+    assert found == {-5: (40, "a"), -1: (40, "b"), 2 ** 60 + 1: (40, ""), None: (0, passage), 3: (0, "c")}
+
+
 def _key(line):
     return line.strip(BLANKS).encode().lower().decode()
 
@@ -111,6 +120,16 @@ def test_line_index_takes_and_gives_back_documents(docs):
     assert lines(remove_documents(grown, late)) == lines(part)
 
 
+def test_full_line_filters_are_built_anew(spark):
+    def texts(start, end):
+        lines = F.transform(F.sequence(F.lit(start), F.lit(end - 1)), lambda i: F.concat(F.lit("A long line with the number "), i))
+        return spark.range(3 * start, 3 * start + 3).select(F.col("id").alias("doc_id"), F.concat_ws("\n", lines).alias("text"))
+
+    grown = add_documents(build_index(texts(0, 10)), texts(10, 5_000))
+    assert common_lines(grown).count() == 5_000
+    assert common_lines(remove_documents(grown, texts(10, 5_000))).count() == 10
+
+
 def test_cuckoo_filter_holds_and_forgets():
     keys = np.random.default_rng(1).integers(0, 2**63, 30_000).astype(np.uint64)
     held = CuckooFilter.of(keys[:10_000])

@@ -139,12 +139,13 @@ def _shard(shards: int):
 
 
 def _updated(shard: tuple, filters: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
+    """The shard's filter after the changes; missing if it is too full to take them."""
     fresh = changes.loc[changes["common"], "low"].to_numpy().view(np.uint64)
     if len(filters):
         held = CuckooFilter.from_bytes(filters["filter"].iloc[0])
         held.remove(changes.loc[~changes["common"], "low"].to_numpy().view(np.uint64))
         if not held.add(fresh):
-            raise ValueError("a shard of the line filters is full; build the index with more shards")
+            return pd.DataFrame({"shard": [shard[0]], "filter": [None]})
     else:
         held = CuckooFilter.of(fresh)
     return pd.DataFrame({"shard": [shard[0]], "filter": [held.to_bytes()]})
@@ -157,12 +158,15 @@ def _with_changes(filters: DataFrame | None, changes: DataFrame, shards: int) ->
                   .applyInPandas(_updated, "shard int, filter binary"))
 
 
+def _common(references: DataFrame, min_docs: int) -> DataFrame:
+    return _counts(references).filter(F.col("n_docs") >= min_docs).withColumn("common", F.lit(True))
+
+
 def build_index(docs: DataFrame, min_docs: int = MIN_DOCS) -> LineIndex:
     """An index of all long lines of ``docs``. The number of shards follows the number of keys."""
     references = stored(line_references(docs))
     shards = -(-references.count() // SHARD_KEYS) or 1
-    common = _counts(references).filter(F.col("n_docs") >= min_docs).withColumn("common", F.lit(True))
-    return LineIndex(references, _with_changes(None, common, shards), shards)
+    return LineIndex(references, _with_changes(None, _common(references, min_docs), shards), shards)
 
 
 def _changed(index: LineIndex, references: DataFrame, touched: DataFrame, min_docs: int) -> LineIndex:
@@ -172,7 +176,13 @@ def _changed(index: LineIndex, references: DataFrame, touched: DataFrame, min_do
     after = _counts(references.join(touched, KEY, "left_semi")).select(*KEY, F.col("n_docs").alias("is"))
     was, now = F.coalesce("was", F.lit(0)) >= min_docs, F.coalesce("is", F.lit(0)) >= min_docs
     changes = before.join(after, KEY, "full").withColumn("common", now).filter(was != now)
-    return LineIndex(references, _with_changes(index.filters, changes, index.shards), index.shards)
+    filters = _with_changes(index.filters, changes, index.shards)
+    full = filters.filter("filter is null").select("shard")
+    if not full.isEmpty():
+        # Filters that ran full are built anew, as large as the exact counts ask for.
+        lines = _common(references, min_docs).withColumn("shard", _shard(index.shards)).join(full, "shard", "left_semi")
+        filters = stored(filters.filter("filter is not null").unionByName(_with_changes(None, lines, index.shards)))
+    return LineIndex(references, filters, index.shards)
 
 
 def add_documents(index: LineIndex, docs: DataFrame, min_docs: int = MIN_DOCS) -> LineIndex:

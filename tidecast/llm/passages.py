@@ -57,7 +57,7 @@ def _strings(codes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndar
     return valid[first], np.diff(np.append(first, len(valid))), least[valid[first]]
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), pa.array(values, kind))
 
 
@@ -84,7 +84,7 @@ def _to_buckets(width: int, buckets: int):
             rows = np.flatnonzero(np.concatenate([[True], np.diff(bucket[chosen]) != 0]))
             per_row = np.diff(np.append(rows, len(chosen)))
             doc = np.searchsorted(words.bounds, starts, side="right") - 1
-            ids = np.asarray(part.column("doc_id").fill_null(-1))[doc]
+            ids = part.column("doc_id").take(pa.array(doc[order]))
             places = np.add.reduceat(copies, rows)
             sent = codes[_flat(starts[chosen], lengths[chosen])]
             sizes = np.add.reduceat(lengths[chosen], rows)
@@ -93,7 +93,7 @@ def _to_buckets(width: int, buckets: int):
                 pa.binary(), len(rows), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(sent.tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[chosen[rows]]), packed, _lists(lengths[chosen], per_row, pa.int32()),
-                 _lists(copies, per_row, pa.int32()), _lists(ids[order], places, pa.int64()),
+                 _lists(copies, per_row, pa.int32()), _lists(ids, places, pa.int64()),
                  _lists((starts - words.bounds[doc])[order], places, pa.int32())],
                 names=["bucket", "codes", "lengths", "copies", "docs", "starts"])
     return run
@@ -120,7 +120,8 @@ def _counted(width: int):
     def run(table: pa.Table) -> pa.Table:
         """Word ranges (document, first word, length) of repeated windows in one bucket."""
         flat = {c: table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-                for c in ("lengths", "copies", "docs", "starts")}
+                for c in ("lengths", "copies", "starts")}
+        docs = table["docs"].combine_chunks().flatten()
         codes = np.frombuffer(b"".join(table["codes"].to_pylist()), dtype=np.uint32)
         lengths, copies = flat["lengths"].astype(np.int64), flat["copies"].astype(np.int64)
         counts = lengths - width + 1
@@ -137,7 +138,7 @@ def _counted(width: int):
         length = np.diff(np.append(heads, len(again))) + width - 1
         occurrences = copies[string]
         place = _flat((np.cumsum(copies) - copies)[string], occurrences)
-        return pa.table({"doc_id": pa.array(flat["docs"][place], pa.int64()),
+        return pa.table({"doc_id": docs.take(pa.array(place)),
                          "first": pa.array(flat["starts"][place] + np.repeat(shift, occurrences), pa.int32()),
                          "length": pa.array(np.repeat(length, occurrences), pa.int32())})
     return run
@@ -151,7 +152,7 @@ def repeated_ranges(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     strings = docs.select("doc_id", "text").mapInArrow(_to_buckets(width, -(-total // BUCKET_BYTES) or 1), STRINGS)
     ranges = strings.groupBy("bucket").applyInArrow(_counted(width), "doc_id long, first int, length int")
-    return ranges.filter("doc_id >= 0")
+    return ranges.filter("doc_id is not null")
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
