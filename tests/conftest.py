@@ -85,6 +85,15 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
 
 
+def _pairs(left: tuple, right: tuple):
+    """The values of both rows side by side, those of lists one by one."""
+    for x, y in zip(left, right):
+        if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+            yield from _pairs(x, y)
+        else:
+            yield x, y
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], digits: int = 9) -> None:
     """Multiset equality, doubles compared to ``digits`` significant digits."""
     a = sorted((tuple(_norm(x, digits) for x in r) for r in actual), key=_key)
@@ -92,7 +101,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], digits: int = 9
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_)
-        for x, y in zip(ra, re_):
+        for x, y in _pairs(ra, re_):
             if isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=10 ** (2 - digits), abs_tol=10 ** (-digits)), (ra, re_)
             else:

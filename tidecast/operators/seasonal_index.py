@@ -43,8 +43,9 @@ def _date_array(days: Sequence[date | str]) -> Column:
 
 def seasonal_cells(df: DataFrame, keys: Sequence[str], time: str, value: str,
                    origins: Sequence[date | str] | None = None,
-                   origin_col: str = "training_date") -> DataFrame:
-    """Sufficient statistics per (keys, weekday, month) over rows with a value.
+                   origin_col: str = "training_date", version: str | None = None) -> DataFrame:
+    """Sufficient statistics per (keys, weekday, month) over rows with a value, and
+    as ``data_as_of`` the latest ``version`` (load number or arrival time) among them.
 
     With ``origins``, each origin gets the cells of the rows dated on or before
     it, keyed by ``origin_col`` in front of ``keys``.
@@ -53,7 +54,9 @@ def seasonal_cells(df: DataFrame, keys: Sequence[str], time: str, value: str,
     y = F.col(value).cast("double")
     rows = df.filter(F.col(value).isNotNull() & F.col(time).isNotNull()).select(
         *keys, F.col(time).alias("_d"), t.alias("_t"), y.alias("_y"),
-        weekday_mon0(time).alias("_wd"), F.month(time).alias("_mo"))
+        weekday_mon0(time).alias("_wd"), F.month(time).alias("_mo"),
+        *([F.col(version).alias("data_as_of")] if version else []))
+    latest = [F.max("data_as_of").alias("data_as_of")] if version else []
     group = list(keys)
     if origins:
         arr = _date_array(origins)
@@ -63,13 +66,13 @@ def seasonal_cells(df: DataFrame, keys: Sequence[str], time: str, value: str,
     cells = rows.groupBy(*group, "_wd", "_mo").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.avg("_t").alias("mt"), F.avg("_y").alias("my"),
         F.var_pop("_t").alias("vt"), F.var_pop("_y").alias("vy"), F.covar_pop("_t", "_y").alias("cty"),
-        F.max("_d").alias("last_date"))
+        F.max("_d").alias("last_date"), *latest)
     if not origins:
         return cells
     spread = cells.withColumn(origin_col, F.explode(F.filter(arr, lambda o: o >= F.col("_bucket"))))
     same = [origin_col, *keys, "_wd", "_mo"]
     parts = spread.groupBy(*same).agg(F.sort_array(F.collect_list(F.struct(*_STATS))).alias("_p"),
-                                      F.max("last_date").alias("last_date"))
+                                      F.max("last_date").alias("last_date"), *latest)
 
     def total(part) -> Column:
         return F.aggregate("_p", F.lit(0.0), lambda acc, x: acc + x["n"] * part(x))
@@ -79,7 +82,7 @@ def seasonal_cells(df: DataFrame, keys: Sequence[str], time: str, value: str,
         "my", total(lambda x: x["my"]) / F.col("n"))
     mt, my = F.col("mt"), F.col("my")
     return parts.select(
-        *same, "last_date", "n", "mt", "my",
+        *same, "last_date", *(["data_as_of"] if version else []), "n", "mt", "my",
         (total(lambda x: x["vt"] + (x["mt"] - mt) * (x["mt"] - mt)) / F.col("n")).alias("vt"),
         (total(lambda x: x["vy"] + (x["my"] - my) * (x["my"] - my)) / F.col("n")).alias("vy"),
         (total(lambda x: x["cty"] + (x["mt"] - mt) * (x["my"] - my)) / F.col("n")).alias("cty"))
@@ -89,7 +92,8 @@ def fit_seasonal_index(cells: DataFrame, keys: Sequence[str], min_rows: int = 2)
     """Model table from cells: one row per series with at least ``min_rows`` fit rows.
 
     Columns: keys, n_rows, last_date, intercept, slope, resid_sd, weekday_index
-    (Monday to Sunday) and month_index (January to December).
+    (Monday to Sunday), month_index (January to December) and, if the cells have
+    it, data_as_of.
     """
     ws = Window.partitionBy(*keys)
     wd = Window.partitionBy(*keys, "_wd")
@@ -123,7 +127,8 @@ def fit_seasonal_index(cells: DataFrame, keys: Sequence[str], min_rows: int = 2)
         F.array(*[F.coalesce(F.max(F.when(F.col("_wd") == i, F.col("_w"))), F.lit(1.0)) for i in range(7)])
         .alias("weekday_index"),
         F.array(*[F.coalesce(F.max(F.when(F.col("_mo") == i, F.col("_m"))), F.lit(1.0)) for i in range(1, 13)])
-        .alias("month_index"))
+        .alias("month_index"),
+        *([F.max("data_as_of").alias("data_as_of")] if "data_as_of" in cells.columns else []))
     return model.filter(F.col("n_rows") >= min_rows)
 
 

@@ -15,6 +15,7 @@ from tidecast.plans.common import CUTOFF, SERIES, TRAINING_DAYS, sales_now, with
 from tidecast.plans.evaluation import training_shares
 from tidecast.session import output_path
 from tidecast.sources import sinks
+from tidecast.streaming.runner import path_exists
 
 MODEL_VERSION = "seasonal_index-1"
 
@@ -54,6 +55,41 @@ def seasonal_index_backtest(spark: SparkSession, data_dir: str,
             .select("training_date", "store", "item", "ds", "yhat", "yhat_lower", "yhat_upper"))
 
 
+MODEL_COLUMNS = ("training_date", "store", "item", "n_rows", "data_as_of", "intercept", "slope", "resid_sd",
+                 "weekday_index", "month_index")
+
+
+def _keep_models(spark: SparkSession, data_dir: str, training_days: Sequence[str], path: str) -> None:
+    """Fits every series for each training day, all days from one reading of the sales, and stores the models by day."""
+    cells = si.seasonal_cells(_fit_rows(spark, data_dir, None), SERIES, "date", "sales", training_days, version="arrived_at")
+    models = si.fit_seasonal_index(cells, ["training_date", *SERIES])
+    sinks.forecast_history_sink(models.select(*MODEL_COLUMNS), path, "training_date", training_days)
+
+
+def training_day_models(spark: SparkSession, data_dir: str, training_days: Sequence[str] = TRAINING_DAYS,
+                        out_dir: str | None = None) -> DataFrame:
+    """Fits every series for each training day and keeps the models, with the arrival time of the newest
+    record each one saw, so that past forecasts can be made again. A rerun replaces its training days."""
+    path = output_path(spark, "training_day_models", out_dir, data_dir)
+    _keep_models(spark, data_dir, training_days, path)
+    return sinks.stored_history(spark, path, training_days, "n_rows").select(*MODEL_COLUMNS)
+
+
+def forecasts_from_kept_models(spark: SparkSession, data_dir: str, training_days: Sequence[str] = TRAINING_DAYS,
+                               horizon: int = 1, out_dir: str | None = None) -> DataFrame:
+    """The forecasts that each training day's kept models gave, whatever has arrived since.
+
+    Only training days without kept models are fitted, and their models kept."""
+    path = output_path(spark, "training_day_models", out_dir, data_dir)
+    kept = set()
+    if path_exists(spark, path):
+        kept = {r[0].isoformat() for r in spark.read.parquet(path).select("training_date").distinct().collect()}
+    if missing := [day for day in training_days if str(day) not in kept]:
+        _keep_models(spark, data_dir, missing, path)
+    models = sinks.stored_history(spark, path, training_days, "n_rows")
+    return si.forecast_from_model(models, SERIES, horizon, F.date_add("training_date", 1), extra=["training_date"])
+
+
 def seasonal_index_coverage_report(spark: SparkSession, data_dir: str,
                                    training_days: Sequence[str] = TRAINING_DAYS) -> DataFrame:
     """Per training day, the share of next-day actuals inside the refitted interval."""
@@ -162,6 +198,20 @@ SEASONAL_INDEX_BACKTEST_SQL = with_views("WITH {cur}," + seasonal_index_sql(
 SELECT training_date, store, item, ds, yhat, yhat - {_Z} * sd AS yhat_lower, yhat + {_Z} * sd AS yhat_upper
 FROM fcst""")
 
+_MODEL_KEYS = "training_date, store, item"
+
+TRAINING_DAY_MODELS_SQL = with_views("WITH {cur}," + seasonal_index_sql(
+    _BACKTEST_FIT, ["training_date", "store", "item"], _BACKTEST_DAYS) + f""",
+seen AS (SELECT o.training_date, c.store, c.item, max(c.arrived_at) AS data_as_of
+         FROM cur c JOIN ({_ORIGINS}) o ON c.date <= o.training_date WHERE c.sales IS NOT NULL GROUP BY ALL),
+weekdays AS (SELECT {_MODEL_KEYS}, list(COALESCE(w, 1.0) ORDER BY wd) AS weekday_index
+             FROM (SELECT {_MODEL_KEYS}, unnest(range(7)) AS wd FROM coef) LEFT JOIN w USING ({_MODEL_KEYS}, wd) GROUP BY ALL),
+months AS (SELECT {_MODEL_KEYS}, list(COALESCE(m, 1.0) ORDER BY mo) AS month_index
+           FROM (SELECT {_MODEL_KEYS}, unnest(range(1, 13)) AS mo FROM coef) LEFT JOIN m USING ({_MODEL_KEYS}, mo) GROUP BY ALL)
+SELECT {_MODEL_KEYS}, n AS n_rows, data_as_of, a AS intercept, b AS slope, sd AS resid_sd, weekday_index, month_index
+FROM coef JOIN res USING ({_MODEL_KEYS}) JOIN seen USING ({_MODEL_KEYS}) JOIN weekdays USING ({_MODEL_KEYS})
+          JOIN months USING ({_MODEL_KEYS})""")
+
 SEASONAL_INDEX_COVERAGE_REPORT_SQL = with_views("WITH {cur}," + seasonal_index_sql(
     _BACKTEST_FIT, ["training_date", "store", "item"], _BACKTEST_DAYS) + f""",
 p AS (SELECT f.*, f.yhat - {_Z} * f.sd AS lo, f.yhat + {_Z} * f.sd AS hi, c.sales AS y FROM fcst f
