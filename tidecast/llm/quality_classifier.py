@@ -63,8 +63,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     and its score is missing. Repeated rows are scored one by one.
     """
     labels = labels.filter("good is not null and doc_id is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
-    views = written(_views(docs))
-    drawn = (labels.join(views.select("doc_id"), "doc_id", "left_semi")
+    # Labels are joined once: every fit then reads its rows without a shuffle.
+    views = written(_views(docs).join(labels, "doc_id", "left"))
+    drawn = (views.filter("good is not null").select("doc_id").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
     # The sample's size is bounded, so it can go to every task.
     sample = stored(views.join(F.broadcast(drawn), "doc_id")
@@ -72,7 +73,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     taught, held = sample.filter("not held"), sample.filter("held")
     if any(part.select("good").distinct().count() < 2 for part in (taught, held)):
         return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
-    pool = views.join(labels.select("doc_id"), "doc_id", "left_anti")
+    pool = views.filter("good is null")
     lessons = {view: [taught.select("good", *VIEWS)] for view in VIEWS}
     for turn in range(TURNS):
         models = {view: _fit(reduce(DataFrame.unionByName, lessons[view]), view) for view in VIEWS}
