@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.storage import stored
+from tidecast.llm.storage import stored, written
 from tidecast.llm.text import BLANKS, bound, whole, words
 
 SYMBOLS = "#*$%&|<>"
@@ -78,7 +78,7 @@ def host_rates(judged: DataFrame, host: str = "source") -> DataFrame:
     its record makes it all but certain that it fails less often than the prior's mean; hosts that differ
     only by chance are not. Documents without a host form one host.
     """
-    hosts = stored(judged.groupBy(host).agg(
+    hosts = written(judged.groupBy(host).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("strict_failed").cast("long")).alias("n_failed")))
     rate = F.col("n_failed") / F.col("n_docs")
     prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread"),
@@ -129,12 +129,12 @@ def _fault(text: Column) -> Column:
 def passing(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The documents that ``rule_verdicts`` keeps, with their own columns.
 
-    Hosts are summed up in a first pass, so no text is shuffled unless there are very many hosts.
+    Texts are measured once and written with their fault, which costs far less than to measure them again
+    when the hosts are known. They are not shuffled unless there are very many hosts.
     """
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(host).alias("_source"),
-                         _fault(F.col(text)).alias("_fault"))
+    packed = written(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                                 F.col(host).alias("_source"), _fault(F.col(text)).alias("_fault")))
     hosts = host_rates(packed.select("_source", (F.col("_fault") > 0).alias("strict_failed")), "_source")
     allowed = hosts.select(F.col("_source").alias("_host"), F.col("trusted").cast("int").alias("_allowed"))
-    # One comparison after the join: a condition on the text alone would be moved below it and measure the text again.
     return (packed.join(allowed, F.col("_source").eqNullSafe(F.col("_host")), "left")
             .filter(F.col("_fault") <= F.coalesce("_allowed", F.lit(0))).select("doc.*"))
