@@ -10,7 +10,7 @@ from tidecast.operators import profile, series
 from tidecast.operators import history_features
 from tidecast.operators.features import feature_lookup as lookup_features
 from tidecast.plans.common import CUTOFF, SERIES, raw_sales, sales_now, with_views
-from tidecast.session import output_path, source_tag
+from tidecast.session import bounded_tasks, output_path, source_tag
 from tidecast.sources import sinks
 from tidecast.sources.sales import SALES_KEY, SALES_SCHEMA, current_records, quarantine_sales
 from tidecast.sources.tables import csv_scan, read_table, timeseries_scan
@@ -384,14 +384,20 @@ FROM cur c LEFT JOIN stores s ON c.store = s.store_id
 GROUP BY 1, 2, 3""")
 
 
+# A figure enters and leaves the mean, feeds two lags and may be a row of its own.
+FEATURE_CHANGES = 5
+
+
 def point_in_time_features(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                            out_dir: str | None = None) -> DataFrame:
     """Training rows with last week's, last year's and mean recent sales as they were known on each day.
 
     The table is saved as ``sales_features``."""
-    features = history_features.point_in_time_features(raw_sales(spark, data_dir), SERIES, "date", "sales", "arrived_at", cutoff)
+    raw = raw_sales(spark, data_dir)
+    features = history_features.point_in_time_features(raw, SERIES, "date", "sales", "arrived_at", cutoff)
     path = output_path(spark, "sales_features", out_dir, data_dir)
-    sinks.table_sink(features, "sales_features", path)
+    with bounded_tasks(spark, FEATURE_CHANGES * raw.count()):
+        sinks.table_sink(features, "sales_features", path)
     return spark.read.parquet(path).select(*features.columns)
 
 
