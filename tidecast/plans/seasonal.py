@@ -11,9 +11,9 @@ from tidecast.operators import forecasting as fc_ops
 from tidecast.operators import metrics, series
 from tidecast.operators import seasonal_index as si
 from tidecast.operators.hierarchy import aggregate_series
-from tidecast.plans.common import CUTOFF, SERIES, TRAINING_DAYS, sales_now, with_views
+from tidecast.plans.common import CUTOFF, SERIES, TRAINING_DAYS, raw_sales, sales_now, with_views
 from tidecast.plans.evaluation import training_shares
-from tidecast.session import output_path
+from tidecast.session import bounded_tasks, output_path, stored
 from tidecast.sources import sinks
 from tidecast.streaming.runner import path_exists
 
@@ -26,19 +26,24 @@ def _fit_rows(spark: SparkSession, data_dir: str, cutoff: str | None = CUTOFF) -
     return series.train_rows(rows, "date", cutoff) if cutoff else rows
 
 
+def _fitted(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+    return si.fit_seasonal_index(si.seasonal_cells(_fit_rows(spark, data_dir, cutoff), SERIES, "date", "sales"), SERIES)
+
+
 def forecast_seasonal_index(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                             horizon: int = 30) -> DataFrame:
     """Every store-item series forecast ``horizon`` days after its last training day."""
-    return si.forecast_seasonal_index(_fit_rows(spark, data_dir, cutoff), SERIES, "date", "sales", horizon)
+    with bounded_tasks(spark, raw_sales(spark, data_dir).count()):
+        model = stored(_fitted(spark, data_dir, cutoff))
+    return si.forecast_from_model(model, SERIES, horizon)
 
 
 def seasonal_index_model_table(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                                out_dir: str | None = None) -> DataFrame:
     """Stores one row of fitted coefficients per series for later scoring."""
-    cells = si.seasonal_cells(_fit_rows(spark, data_dir, cutoff), SERIES, "date", "sales")
-    model = si.fit_seasonal_index(cells, SERIES)
     path = output_path(spark, "seasonal_index_model", out_dir, data_dir)
-    sinks.parquet_export(model, path)
+    with bounded_tasks(spark, raw_sales(spark, data_dir).count()):
+        sinks.parquet_export(_fitted(spark, data_dir, cutoff), path)
     return spark.read.parquet(path).select("store", "item", "n_rows", "last_date", "intercept", "slope",
                                            "resid_sd", "weekday_index", "month_index")
 
