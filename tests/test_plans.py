@@ -45,3 +45,11 @@ def test_series_fit_shuffles_once(spark, data_dirs):
     rows = forecasting.training_rows(spark, data_dirs["sf0.001"], "2025-12-01")
     plan = _plan(ts.forecast_trend_seasonal(rows, ["store", "item"], "date", "sales", prepartitioned=True))
     assert plan.count("Exchange") == 1 and "FlatMapGroupsInPandas" in plan
+
+
+def test_many_simulated_steps_get_more_tasks(spark):
+    from tidecast.operators import montecarlo
+
+    params = spark.range(1).selectExpr(
+        "id AS instrument_id", "10D AS start_price", "0.1D AS mu", "0.2D AS sigma", "365 AS days", "60000 AS trials")
+    assert montecarlo.price_scenarios(params).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
