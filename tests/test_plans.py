@@ -53,3 +53,11 @@ def test_many_simulated_steps_get_more_tasks(spark):
     params = spark.range(1).selectExpr(
         "id AS instrument_id", "10D AS start_price", "0.1D AS mu", "0.2D AS sigma", "365 AS days", "60000 AS trials")
     assert montecarlo.price_scenarios(params).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_draws_of_final_prices_are_compiled(spark):
+    from tidecast.operators import montecarlo
+
+    params = spark.range(1).selectExpr(
+        "id AS instrument_id", "10D AS start_price", "0.1D AS mu", "0.2D AS sigma", "365 AS days", "60000 AS trials")
+    assert "lambda" not in _plan(montecarlo.final_prices(params))
