@@ -61,3 +61,18 @@ def test_draws_of_final_prices_are_compiled(spark):
     params = spark.range(1).selectExpr(
         "id AS instrument_id", "10D AS start_price", "0.1D AS mu", "0.2D AS sigma", "365 AS days", "60000 AS trials")
     assert "lambda" not in _plan(montecarlo.final_prices(params))
+
+
+def test_refits_do_not_deal_the_cells_of_each_origin(spark):
+    from tidecast.operators import seasonal_index as si
+
+    rows = spark.createDataFrame([(1, "2025-01-01", 5)], "k int, d string, y int").selectExpr("k", "date(d) AS d", "y")
+    plan = _plan(si.seasonal_index_backtest(rows, ["k"], "d", "y", ["2025-01-01", "2025-01-02"]))
+    assert "Exchange" in plan and "hashpartitioning(training_date" not in plan
+
+
+def test_current_records_are_dealt_once_for_their_months(spark):
+    from tidecast.sources.sales import SALES_SCHEMA, current_by_month
+
+    plan = _plan(current_by_month(spark.createDataFrame([], SALES_SCHEMA)))
+    assert plan.count("Exchange") == 1

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import days_since_epoch, weekday_mon0
+from tidecast.session import shuffle_partitions
 
 # Two-sided 95% normal quantile, the width of a nominal 95% interval.
 Z95 = 1.959963984540054
@@ -69,7 +70,9 @@ def seasonal_cells(df: DataFrame, keys: Sequence[str], time: str, value: str,
         F.max("_d").alias("last_date"), *latest)
     if not origins:
         return cells
-    spread = cells.withColumn(origin_col, F.explode(F.filter(arr, lambda o: o >= F.col("_bucket"))))
+    # Dealt by series before they are repeated for each origin: the sums below and the fit then stay where they are.
+    dealt = cells.repartition(shuffle_partitions(df.sparkSession), *keys)
+    spread = dealt.withColumn(origin_col, F.explode(F.filter(arr, lambda o: o >= F.col("_bucket"))))
     same = [origin_col, *keys, "_wd", "_mo"]
     parts = spread.groupBy(*same).agg(F.sort_array(F.collect_list(F.struct(*_STATS))).alias("_p"),
                                       F.max("last_date").alias("last_date"), *latest)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators.forecasting import rolling_backtest
+from tidecast.session import bounded_tasks
 from tidecast.sources.sinks import forecast_history_sink
 from tidecast.streaming.runner import path_exists, read_output, run_available
 from tidecast.streaming.sales import merge_batch_into_current, sales_stream
@@ -41,8 +42,10 @@ def stream_reforecast(spark: SparkSession, source: str, history: str, current: s
         if not refit:
             return
         cur = spark.read.parquet(current).filter(F.col("sales").isNotNull())
-        fc = rolling_backtest(cur, keys, "date", "sales", refit, 1, model)
-        forecast_history_sink(fc, forecasts)
+        # A series has up to 84 cells of weekday and month for each day refitted.
+        series = cur.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+        with bounded_tasks(spark, series * 84 * len(refit)):
+            forecast_history_sink(rolling_backtest(cur, keys, "date", "sales", refit, 1, model), forecasts)
 
     run_available(sales_stream(spark, source, files_per_trigger), checkpoint, batch, name="reforecast")
     schema = ("training_date date, " + ", ".join(f"{k} bigint" for k in keys) +
