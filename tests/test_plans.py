@@ -76,3 +76,10 @@ def test_current_records_are_dealt_once_for_their_months(spark):
 
     plan = _plan(current_by_month(spark.createDataFrame([], SALES_SCHEMA)))
     assert plan.count("Exchange") == 1
+
+
+def test_quarantine_judges_records_without_joining_them_to_themselves(spark):
+    from tidecast.sources.sales import SALES_SCHEMA, quarantine_sales
+
+    plan = _plan(quarantine_sales(spark.createDataFrame([], SALES_SCHEMA), spark.range(1).withColumnRenamed("id", "store_id")))
+    assert not re.search(r"Join \[date", plan)

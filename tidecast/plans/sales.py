@@ -12,7 +12,7 @@ from tidecast.operators.features import feature_lookup as lookup_features
 from tidecast.plans.common import CUTOFF, SERIES, raw_sales, sales_now, with_views
 from tidecast.session import bounded_tasks, output_path, source_tag
 from tidecast.sources import sinks
-from tidecast.sources.sales import SALES_KEY, SALES_SCHEMA, current_records, quarantine_sales
+from tidecast.sources.sales import SALES_KEY, SALES_SCHEMA, current_by_month, current_records, quarantine_sales
 from tidecast.sources.tables import csv_scan, read_table, timeseries_scan
 from tidecast.streaming.runner import read_output
 from tidecast.streaming.sales import CURRENT_COLUMNS, CURRENT_SCHEMA, merge_batch_into_current
@@ -96,10 +96,12 @@ def sales_quality_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     stores = read_table(spark, data_dir, "stores")
     rejected = quarantine_sales(raw, stores)
     q_path = output_path(spark, "sales_quarantine", out_dir, data_dir)
-    sinks.parquet_export(rejected, q_path)
     known = stores.select(F.col("store_id").alias("store"))
-    clean = current_records(raw.join(known, "store", "left_semi"), values=("sales", "source_file"))
-    sinks.partitioned_sink(with_sale_month(clean), output_path(spark, "sales_clean", out_dir, data_dir), ["sale_month"])
+    clean = current_by_month(raw.join(known, "store", "left_semi"), ("sales", "source_file"))
+    with bounded_tasks(spark, raw.count()):
+        sinks.parquet_export(rejected, q_path)
+        (clean.write.mode("overwrite").partitionBy("sale_month")
+         .parquet(output_path(spark, "sales_clean", out_dir, data_dir)))
     return spark.read.parquet(q_path)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.rows import replicate_rows
@@ -64,8 +64,8 @@ def quarantine_sales(raw: DataFrame, stores: DataFrame, store_key: str = "store_
     cols = raw.columns
     known = stores.select(F.col(store_key).alias("_sid")).dropDuplicates()
     copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    latest = raw.groupBy(*SALES_KEY).agg(F.max("arrived_at").alias("_latest"))
-    judged = copies.join(latest, list(SALES_KEY), "left").join(known, F.col("store") == F.col("_sid"), "left")
+    latest = F.max("arrived_at").over(Window.partitionBy(*SALES_KEY))
+    judged = copies.withColumn("_latest", latest).join(known, F.col("store") == F.col("_sid"), "left")
     early = (F.when(F.col("date").isNull(), "null_date").when(F.col("item").isNull(), "null_item")
              .when(F.col("_sid").isNull(), "unknown_store"))
     late = F.coalesce(F.col("arrived_at") < F.col("_latest"), F.lit(False))
