@@ -270,3 +270,13 @@ def test_daily_retrain_sees_rows_between_training_days(spark, data_dirs, scratch
     current = sales_now(spark, d).filter("date <= DATE'2025-12-02'")
     assert stored.count() == current.count()
     assert stored.filter("date = DATE'2025-12-01'").count() == current.filter("date = DATE'2025-12-01'").count()
+
+
+def test_origins_without_new_rows_are_not_fitted_again(monkeypatch):
+    fitted = []
+    fit_arrays = ts.fit_arrays
+    monkeypatch.setattr(ts, "fit_arrays", lambda days, *rest: fitted.append(len(days)) or fit_arrays(days, *rest))
+    days, y = np.arange(20_000, 20_100), np.arange(100.0)
+    fits = ts.fit_prefixes(days, y, [19_000, 20_049, 20_099, 20_100, 20_101])
+    assert fitted == [50, 100]
+    assert fits == [None, fit_arrays(days[:50], y[:50])] + [fit_arrays(days, y)] * 3

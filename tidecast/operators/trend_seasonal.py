@@ -62,13 +62,20 @@ def _ridge(a: np.ndarray, b: np.ndarray, penalty: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(lhs, rhs, rcond=None)[0]
 
 
-def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS) -> dict | None:
+def _season_terms(days: np.ndarray, settings: dict) -> np.ndarray:
+    """One row per seasonal term, one column per day."""
+    return np.hstack([_fourier(days, settings["weekly_period"], settings["weekly_order"]),
+                      _fourier(days, settings["yearly_period"], settings["yearly_order"])]).T.copy()
+
+
+def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS,
+               seasons: np.ndarray | None = None) -> dict | None:
     """Fits one series given days since the epoch and values; None below two rows.
 
     Every row counts and both seasonalities are always fitted; the yearly one is held back by a fixed
     penalty, so that short histories do not overfit it. Trend and seasonality are fitted in turn until the
     fitted values settle. Time runs in years from the median day, so one misdated record cannot flatten
-    the trend.
+    the trend. ``seasons`` are the seasonal terms of ``days``, if they are known from another fit.
     """
     order = np.argsort(days, kind="stable")
     days, y = days[order].astype(float), y[order].astype(float)
@@ -83,18 +90,19 @@ def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS) -> di
     n_cp = min(settings["n_changepoints"], max(hist - 1, 0))
     cps = np.unique(tau[np.linspace(0, max(hist - 1, 0), n_cp + 1).round().astype(int)[1:]])
     cps = cps[(cps > tau[0]) & (cps < tau[-1])]
-    xg = np.column_stack([np.ones(n), tau, np.maximum(tau[:, None] - cps[None, :], 0.0)])
+    g_terms = np.vstack([np.ones(n), tau, np.maximum(tau - cps[:, None], 0.0)])
     weekly, yearly = 2 * settings["weekly_order"], 2 * settings["yearly_order"]
-    s_mat = np.hstack([_fourier(days, settings["weekly_period"], settings["weekly_order"]),
-                       _fourier(days, settings["yearly_period"], settings["yearly_order"])])
+    s_terms = _season_terms(days, settings) if seasons is None else np.take(seasons, order, axis=1)
     pen_g = np.concatenate([[1e-9, 1e-9], np.full(len(cps), settings["changepoint_ridge"])])
     pen_s = np.concatenate([np.full(weekly, settings["weekly_ridge"]), np.full(yearly, settings["yearly_ridge"])])
     s, fitted = np.zeros(n), np.full(n, np.inf)
+    # The same memory for every turn: weighting the terms then costs little beside the fit.
+    weighted_g, weighted_s = np.empty_like(g_terms), np.empty_like(s_terms)
     while True:
-        beta = _ridge(xg * (1.0 + s)[:, None], ys, pen_g)
-        g = xg @ beta
-        gamma = _ridge(s_mat * g[:, None], ys - g, pen_s)
-        s = s_mat @ gamma
+        beta = _ridge(np.multiply(g_terms, 1.0 + s, out=weighted_g).T, ys, pen_g)
+        g = beta @ g_terms
+        gamma = _ridge(np.multiply(s_terms, g, out=weighted_s).T, ys - g, pen_s)
+        s = gamma @ s_terms
         before, fitted = fitted, g * (1.0 + s)
         if not np.max(np.abs(fitted - before)) > settings["tolerance"]:
             break
@@ -104,6 +112,18 @@ def fit_arrays(days: np.ndarray, y: np.ndarray, settings: dict = SETTINGS) -> di
             "resid_sd": float(np.std(ys - fitted)) * scale}
 
 
+def fit_prefixes(days: np.ndarray, y: np.ndarray, cuts: Sequence[int], settings: dict = SETTINGS) -> list[dict | None]:
+    """``fit_arrays`` of the rows up to each of the ascending days ``cuts``; a cut without new rows keeps the last fit."""
+    seasons = _season_terms(days.astype(float), settings)
+    fits, fit, n_fitted = [], None, 0
+    for cut in cuts:
+        seen = days <= cut
+        if (n_seen := np.count_nonzero(seen)) > n_fitted:
+            fit, n_fitted = fit_arrays(days[seen], y[seen], settings, seasons[:, seen]), n_seen
+        fits.append(fit)
+    return fits
+
+
 def _model_row(keys: tuple, fit: dict, extra: dict | None = None) -> dict:
     epoch = date(1970, 1, 1).toordinal()
     row = dict(zip(fit.keys(), fit.values()))
@@ -161,7 +181,8 @@ def fit_trend_seasonal_origins(df: DataFrame, keys: Sequence[str], time: str, va
     """One model per origin and series, each fitted on the series' rows up to the origin.
 
     A series' rows travel once; its group refits on each prefix, so no row is
-    copied per origin. Later rows never reach an earlier origin's fit.
+    copied per origin. Later rows never reach an earlier origin's fit. An origin
+    without new rows keeps the fit of the one before.
     """
     keys = list(keys)
     rows = _prepare(df, keys, time, value, num_partitions, prepartitioned)
@@ -170,14 +191,9 @@ def fit_trend_seasonal_origins(df: DataFrame, keys: Sequence[str], time: str, va
     cols = [origin_col] + keys + [f.split()[0] for f in MODEL_FIELDS.split(", ")]
 
     def fit_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        day = pdf["_day"].to_numpy()
-        y = pdf["_y"].to_numpy()
-        out = []
-        for origin, cut in cuts:
-            seen = day <= cut
-            fit = fit_arrays(day[seen], y[seen], settings)
-            if fit is not None:
-                out.append(_model_row(tuple(zip(keys, key)), fit, {origin_col: origin}))
+        fits = fit_prefixes(pdf["_day"].to_numpy(), pdf["_y"].to_numpy(), [cut for _, cut in cuts], settings)
+        out = [_model_row(tuple(zip(keys, key)), fit, {origin_col: origin})
+               for (origin, _), fit in zip(cuts, fits) if fit is not None]
         return pd.DataFrame(out, columns=cols)
 
     return rows.groupBy(*keys).applyInPandas(fit_group, f"{origin_col} date, " + _schema(df, keys))
