@@ -71,6 +71,14 @@ def test_refits_do_not_deal_the_cells_of_each_origin(spark):
     assert "Exchange" in plan and "hashpartitioning(training_date" not in plan
 
 
+def test_refits_deal_the_rows_of_each_series_once(spark):
+    from tidecast.operators import seasonal_index as si
+
+    rows = spark.createDataFrame([(1, "2025-01-01", 5)], "k int, d string, y int").selectExpr("k", "date(d) AS d", "y")
+    plan = _plan(si.seasonal_index_backtest(rows, ["k"], "d", "y", ["2025-01-01", "2025-01-02"]))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 2
+
+
 def test_current_records_are_dealt_once_for_their_months(spark):
     from tidecast.sources.sales import SALES_SCHEMA, current_by_month
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +57,22 @@ def test_kept_models_give_past_forecasts_after_corrections(spark, tmp_path):
     for (day, item), r in again.items():
         assert (r.slope == pytest.approx(first[day, item].slope, rel=1e-9)) == (item == 2)
     assert spark.read.parquet(f"{out}/training_day_models").filter("n_rows is not null").count() == 6
+
+
+def test_backtest_and_coverage_with_missing_and_repeated_records(spark, tmp_path):
+    data, days = str(tmp_path / "data"), ["2025-11-20", "2025-11-21"]
+    plain = [(f"2025-11-{d:02}", 1, item, 10 * item + d % 5, f"2025-11-{d:02} 20:00:00") for d in range(1, 23) for item in (1, 2)]
+    odd = [(None, 1, 1, 7, "2025-11-02 20:00:00"), ("2025-11-02", 1, None, 7, "2025-11-02 20:00:00"),
+           ("2025-11-03", 1, 1, None, "2025-11-04 20:00:00"), ("2025-11-22", 1, 2, None, "2025-11-23 20:00:00"),
+           ("2025-11-21", 1, 1, 900, "2025-11-23 20:00:00"), ("2025-11-20", 3, 1, 4, "2025-11-20 20:00:00")]
+    _land(spark, data, plain + plain[:9] + odd)
+    got = {(str(r.training_date), r.item): r.yhat
+           for r in seasonal.seasonal_index_backtest(spark, data, days, str(tmp_path / "out")).collect()}
+    for day in days:
+        cutoff = str(date.fromisoformat(day) + timedelta(days=1))
+        alone = seasonal.forecast_seasonal_index(spark, data, cutoff, 1).collect()
+        assert {r.item: pytest.approx(r.yhat, rel=1e-9) for r in alone} == {i: y for (d, i), y in got.items() if d == day}
+    report = {str(r.training_date): r for r in seasonal.seasonal_index_coverage_report(spark, data, days).collect()}
+    assert {day: r.n for day, r in report.items()} == {"2025-11-20": 2, "2025-11-21": 1}
+    assert report["2025-11-20"].mae == pytest.approx(
+        (abs(900 - got["2025-11-20", 1]) + abs(21 - got["2025-11-20", 2])) / 2)

seasonal_index_backtest: deal the rows of each series once for all refits

Symptom: The backtest shuffled 342 MB for 7.9 million sales records, more than twice the records themselves.
Evidence: 194 MB were half-summed weekday and month statistics, one for about two rows, and 18 MB the same statistics dealt again by series.
Fix: The rows are dealt by series once; statistics, refits and forecasts follow in the same tasks. Buckets of a cell meet before they are repeated for each training day, and one sort serves the sums of series and weekdays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1099 -> 877 s, shuffle 4.52 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 973 -> 671 MB; at 6 GB of input CPU 5081 -> 3697 s, shuffle 32.09 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.57 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 1152 -> 848 s, shuffle 4.52 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 973 -> 671 MB.

@@ -51,31 +51,34 @@ def seasonal_cells(df: DataFrame, keys: Sequence[str], time: str, value: str,
     With ``origins``, each origin gets the cells of the rows dated on or before
     it, keyed by ``origin_col`` in front of ``keys``.
     """
-    t = days_since_epoch(time).cast("double")
-    y = F.col(value).cast("double")
     rows = df.filter(F.col(value).isNotNull() & F.col(time).isNotNull()).select(
-        *keys, F.col(time).alias("_d"), t.alias("_t"), y.alias("_y"),
-        weekday_mon0(time).alias("_wd"), F.month(time).alias("_mo"),
-        *([F.col(version).alias("data_as_of")] if version else []))
+        *keys, F.col(time).alias("_d"), F.col(value).alias("_y"), *([F.col(version).alias("data_as_of")] if version else []))
     latest = [F.max("data_as_of").alias("data_as_of")] if version else []
     group = list(keys)
     if origins:
         arr = _date_array(origins)
-        rows = rows.withColumn("_bucket", F.array_min(F.filter(arr, lambda o: o >= F.col("_d")))) \
-                   .filter(F.col("_bucket").isNotNull())
+        # Dealt by series once: the cells, their sums for each origin and the fit then stay where they are. A task
+        # holds few rows of a cell before that, and the cell's statistics are wider than these rows.
+        rows = rows.filter(F.col("_d") <= F.array_max(arr)).repartition(shuffle_partitions(df.sparkSession), *keys) \
+                   .withColumn("_bucket", F.array_min(F.filter(arr, lambda o: o >= F.col("_d"))))
         group.append("_bucket")
-    cells = rows.groupBy(*group, "_wd", "_mo").agg(
+    cells = rows.withColumns({
+        "_t": days_since_epoch("_d").cast("double"), "_y": F.col("_y").cast("double"),
+        "_wd": weekday_mon0("_d"), "_mo": F.month("_d"),
+    }).groupBy(*group, "_wd", "_mo").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.avg("_t").alias("mt"), F.avg("_y").alias("my"),
         F.var_pop("_t").alias("vt"), F.var_pop("_y").alias("vy"), F.covar_pop("_t", "_y").alias("cty"),
         F.max("_d").alias("last_date"), *latest)
     if not origins:
         return cells
-    # Dealt by series before they are repeated for each origin: the sums below and the fit then stay where they are.
-    dealt = cells.repartition(shuffle_partitions(df.sparkSession), *keys)
-    spread = dealt.withColumn(origin_col, F.explode(F.filter(arr, lambda o: o >= F.col("_bucket"))))
+    # The buckets of a cell meet before they are repeated for each origin that sees them.
+    newest = ["last_date", *(["data_as_of"] if version else [])]
+    met = cells.groupBy(*keys, "_wd", "_mo").agg(
+        F.sort_array(F.collect_list(F.struct(*_STATS, "_bucket", *newest))).alias("_all"))
     same = [origin_col, *keys, "_wd", "_mo"]
-    parts = spread.groupBy(*same).agg(F.sort_array(F.collect_list(F.struct(*_STATS))).alias("_p"),
-                                      F.max("last_date").alias("last_date"), *latest)
+    parts = met.withColumn(origin_col, F.explode(F.filter(arr, lambda o: o >= F.array_min("_all._bucket")))).withColumn(
+        "_p", F.filter("_all", lambda x: x["_bucket"] <= F.col(origin_col)))
+    parts = parts.select(*same, "_p", *[F.array_max(f"_p.{c}").alias(c) for c in newest])
 
     def total(part) -> Column:
         return F.aggregate("_p", F.lit(0.0), lambda acc, x: acc + x["n"] * part(x))
@@ -85,7 +88,7 @@ def seasonal_cells(df: DataFrame, keys: Sequence[str], time: str, value: str,
         "my", total(lambda x: x["my"]) / F.col("n"))
     mt, my = F.col("mt"), F.col("my")
     return parts.select(
-        *same, "last_date", *(["data_as_of"] if version else []), "n", "mt", "my",
+        *same, *newest, "n", "mt", "my",
         (total(lambda x: x["vt"] + (x["mt"] - mt) * (x["mt"] - mt)) / F.col("n")).alias("vt"),
         (total(lambda x: x["vy"] + (x["my"] - my) * (x["my"] - my)) / F.col("n")).alias("vy"),
         (total(lambda x: x["cty"] + (x["mt"] - mt) * (x["my"] - my)) / F.col("n")).alias("cty"))
@@ -98,7 +101,9 @@ def fit_seasonal_index(cells: DataFrame, keys: Sequence[str], min_rows: int = 2)
     (Monday to Sunday), month_index (January to December) and, if the cells have
     it, data_as_of.
     """
-    ws = Window.partitionBy(*keys)
+    series = Window.partitionBy(*keys)
+    # Sums over whole series; their order lets the sums of each weekday use the same sort.
+    ws = series.orderBy("_wd").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wd = Window.partitionBy(*keys, "_wd")
     wm = Window.partitionBy(*keys, "_mo")
     n, mt, my, vt, vy, cty = (F.col(s) for s in _STATS)
@@ -115,7 +120,7 @@ def fit_seasonal_index(cells: DataFrame, keys: Sequence[str], min_rows: int = 2)
                                       F.lit(1.0)))
     k = F.col("_w") * F.col("_m")
     c = c.withColumn("_r", my - k * g)
-    c = c.withColumn("_mean_r", F.sum(n * F.col("_r")).over(ws) / F.col("_N"))
+    c = c.withColumn("_mean_r", F.sum(n * F.col("_r")).over(series) / F.col("_N"))
     within = vy - F.lit(2.0) * k * b * cty + k * k * b * b * vt
     # What is left of an exact fit is rounding error of the variance.
     within = F.when(within <= ROUNDING * vy, F.lit(0.0)).otherwise(within)
