@@ -79,6 +79,11 @@ def test_refits_deal_the_rows_of_each_series_once(spark):
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 2
 
 
+def test_coverage_merges_only_the_actuals_of_forecast_days(spark, data_dirs):
+    plan = _plan(seasonal.seasonal_index_coverage_report(spark, data_dirs["sf0.001"], ["2025-11-30", "2025-12-01"]))
+    assert "In(date, [2025-12-01,2025-12-02])" in plan
+
+
 def test_current_records_are_dealt_once_for_their_months(spark):
     from tidecast.sources.sales import SALES_SCHEMA, current_by_month
 

seasonal_index_coverage_report: merge only the actuals of the forecast days

Symptom: The report shuffled 474 MB for 7.9 million sales records and read the records twice in full.
Evidence: 131 MB were all current sales, merged a second time only to be compared with the forecasts of seven days.
Fix: The actuals are limited to the days after the training days before they are merged; the filter reaches the Parquet scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1508 -> 863 s, shuffle 5.95 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.78 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 973 -> 671 MB; at 6 GB of input CPU 6507 -> 3612 s, shuffle 40.70 -> 15.90 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 4.70 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 1327 -> 806 s, shuffle 5.95 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.78 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 973 -> 671 MB.

@@ -101,7 +101,8 @@ def seasonal_index_coverage_report(spark: SparkSession, data_dir: str,
     current = sales_now(spark, data_dir)
     rows = current.filter(F.col("sales").isNotNull())
     fc = si.seasonal_index_backtest(rows, SERIES, "date", "sales", training_days)
-    pairs = metrics.attach_actuals(fc, current, SERIES)
+    next_days = [F.date_add(F.lit(str(day)).cast("date"), 1) for day in training_days]
+    pairs = metrics.attach_actuals(fc, current.filter(F.col("date").isin(next_days)), SERIES)
     return metrics.coverage(pairs, ["training_date"], with_mae=True).select(
         "training_date", "n", "accuracy", "stocked", "mae")
 
