@@ -91,6 +91,23 @@ def test_current_records_are_dealt_once_for_their_months(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_months_of_known_size_are_dealt_without_reading_them_first(spark):
+    from tidecast.sources.sales import current_by_month, current_sales
+
+    # 400 series in January, each record delivered twice and corrected later; one in February; one without a store.
+    rows = spark.range(1200).selectExpr(
+        "date'2025-01-05' AS date", "id % 20 AS store", "id % 400 AS item", "int(if(id < 800, 1, null)) AS sales",
+        "timestamp'2025-01-06' + make_interval(0, 0, 0, int(id >= 800)) AS arrived_at", "'2025-01' AS sale_month")
+    rows = rows.union(spark.sql("SELECT date'2025-02-01', 1L, 1L, 5, timestamp'2025-02-02', '2025-02'")).union(
+        spark.sql("SELECT date'2025-02-01', CAST(null AS BIGINT), 1L, 5, timestamp'2025-02-02', '2025-02'"))
+    merged = current_by_month(rows, month_rows={"2025-01": 1200, "2025-02": 2})
+    plan = _plan(merged)
+    assert "rangepartitioning" not in plan and "ENSURE_REQUIREMENTS" not in plan
+    parts = merged.groupBy("sale_month").agg({"*": "count"}).collect()
+    assert {r[0]: r[1] for r in parts} == {"2025-01": 400, "2025-02": 1}
+    assert merged.select("date", "store", "item", "sales", "arrived_at").exceptAll(current_sales(rows)).count() == 0
+
+
 def test_quarantine_judges_records_without_joining_them_to_themselves(spark):
     from tidecast.sources.sales import SALES_SCHEMA, quarantine_sales
 

@@ -118,6 +118,20 @@ def test_stream_without_input_returns_empty_tables(spark, scratch):
     assert sales.stream_ingest(spark, folder, w + "/hist", w + "/ckpt2").count() == 0
 
 
+def test_merge_does_not_read_the_kept_records_to_deal_them(spark, data_dirs, scratch, monkeypatch):
+    known = []
+    deal = sales.current_by_month
+    monkeypatch.setattr(sales, "current_by_month", lambda raw, month_rows: known.append(month_rows) or deal(raw, month_rows=month_rows))
+    w = tempfile.mkdtemp(prefix="known-", dir=scratch)
+    raw = spark.createDataFrame([("2025-01-05", 1, 1, 3, None), ("2025-02-05", 1, 1, 4, None), (None, 1, 1, 4, None)],
+                                "d string, store long, item long, sales int, source_file string").selectExpr(
+        "date(d) AS date", "store", "item", "sales", "timestamp'2025-03-01' AS arrived_at", "source_file")
+    sales.merge_batch_into_current(spark, raw, w + "/cur", 0)
+    sales.merge_batch_into_current(spark, raw.filter("date < '2025-02-01'"), w + "/cur", 1)
+    assert known == [{"2025-01": 1, "2025-02": 1}, {"2025-01": 2}]
+    assert spark.read.parquet(w + "/cur").count() == 2
+
+
 def test_replay_repairs_a_damaged_month(spark, data_dirs, scratch):
     w = tempfile.mkdtemp(prefix="repair-", dir=scratch)
     raw = spark.read.parquet(data_dirs["odd"] + "/daily_sales.parquet")
